@@ -12,11 +12,6 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def rig_event_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """The milestone event table: one row per event id, subject trimmed."""
-    return ops.dedupe_events(_t(spark, root, "rig_events"))
-
-
 def workflow_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Per recorded session, the time of each workflow milestone and the total duration."""
     return ops.workflow_timeline(_t(spark, root, "rig_events"))
