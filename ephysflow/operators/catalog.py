@@ -448,3 +448,21 @@ SELECT folder, list_filter([CASE WHEN NOT ephys THEN 'not_ephys' END, CASE WHEN
        NOT ephys AND false OR (ephys AND complete AND valid AND NOT split AND NOT uploaded) AS ready
 FROM r
 """
+
+REGISTRY_ENTRIES_SQL = f"""
+WITH {_LATEST_FORMS_SQL}, d AS ({_DEFAULTED_SQL} FROM lf),
+v AS (SELECT * FROM d WHERE {_ERRORS_SQL} IS NULL)
+SELECT folder, session_type AS type, project, ephys_day, perturbation_day,
+       '{{' || concat_ws(',',
+         CASE WHEN NOT is_production THEN '"is_production":false' END,
+         CASE WHEN is_split_recording THEN '"is_split_recording":true' END,
+         CASE WHEN is_context_naive THEN '"is_context_naive":true' END,
+         CASE WHEN is_injection_perturbation THEN '"is_injection_perturbation":true' END,
+         CASE WHEN is_opto_perturbation THEN '"is_opto_perturbation":true' END,
+         CASE WHEN is_deep_insertion THEN '"is_deep_insertion":true' END,
+         CASE WHEN probe_letters_to_skip <> '' THEN '"probe_letters_to_skip":"' || probe_letters_to_skip || '"' END,
+         CASE WHEN surface_recording_probe_letters_to_skip <> ''
+              THEN '"surface_recording_probe_letters_to_skip":"' || surface_recording_probe_letters_to_skip || '"' END)
+       || '}}' AS kwargs_json
+FROM v
+"""

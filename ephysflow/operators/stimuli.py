@@ -151,3 +151,24 @@ SELECT session_id, stim_idx, regexp_replace(regexp_extract(stim_path, '[^/]*$'),
        total_frames AS n_frames
 FROM stim_blocks
 """
+
+_REBUILT_SQL = """
+r AS (SELECT session_id, stim_idx, sweep_frames, sweep_order, frame_list,
+             list_transform(range(c * greatest(runs, 0)), lambda s: [n * (s // c) + (s % c) * k, n * (s // c) + (s % c) * k + 1]) AS rf,
+             list_transform(range(c * greatest(runs, 0)), lambda s: CAST(trunc(fmod(s, n / k)) AS BIGINT)) AS ro,
+             list_concat(list_transform(range(greatest(s, 0)), lambda x: CAST(-1 AS BIGINT)),
+                         CASE WHEN k > 0 AND CAST(trunc(n / k) AS BIGINT) > 0
+                              THEN flatten(list_transform(range(CAST(trunc(n / k) AS BIGINT)),
+                                                          lambda i: list_transform(range(k), lambda j: i)))
+                              ELSE [] END) AS rl
+      FROM p)"""
+
+VERIFY_STIMULI_SQL = f"""
+WITH {_PARAMS_SQL}, {_REBUILT_SQL},
+f AS (SELECT session_id, stim_idx,
+             CASE WHEN sweep_frames IS NOT NULL THEN coalesce(sweep_frames = rf, false) END AS sweep_frames_ok,
+             CASE WHEN sweep_order IS NOT NULL THEN coalesce(sweep_order = ro, false) END AS sweep_order_ok,
+             CASE WHEN frame_list IS NOT NULL THEN coalesce(frame_list = rl, false) END AS frame_list_ok
+      FROM r)
+SELECT *, coalesce(sweep_frames_ok, false) AND coalesce(sweep_order_ok, false) AND coalesce(frame_list_ok, false) AS ok FROM f
+"""

@@ -49,6 +49,8 @@ def shared_root(spark: SparkSession) -> str:
     a test - a private folder is created and registered as checkpoint dir.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
