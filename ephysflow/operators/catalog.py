@@ -108,15 +108,23 @@ def registry_entries(forms: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- catalog
 
-def catalog_sessions(files: DataFrame) -> DataFrame:
-    """Working-store folders that start with a session name, with subject, date and ephys flag."""
-    npexp = files.where((F.col("store") == "npexp") & names.starts_with_session("folder"))
+def npexp_folders(files: DataFrame, folder_filter: Column) -> DataFrame:
+    """Working-store folders passing ``folder_filter``, with subject, date and ephys flag.
+
+    ``ephys``: some entry's last path component matches ``settings*.xml``.
+    """
+    npexp = files.where((F.col("store") == "npexp") & folder_filter)
     ephys = last_component("rel_path").rlike(SETTINGS_XML)
     return (npexp.groupBy("folder").agg(F.max(ephys).alias("ephys"))
             .select("folder", names.session_subject("folder").alias("subject"),
                     names.session_date("folder").alias("date"), F.col("ephys")))
 
 
+def catalog_sessions(files: DataFrame) -> DataFrame:
+    """Working-store folders that start with a session name (real date), with subject, date and ephys flag."""
+    return npexp_folders(files, names.starts_with_session("folder"))
+
+
 def with_ephys_day(catalog: DataFrame) -> DataFrame:
     """1-based ephys day per subject by date then folder, as text; null when not ephys."""
     w = Window.partitionBy("subject", "ephys").orderBy("date", "folder")
@@ -162,9 +170,8 @@ def _upload_folders(docs: DataFrame, pattern: str = UPLOAD_ANY) -> DataFrame:
 def select_sessions(files: DataFrame, docs: DataFrame, ephys_only: bool = True,
                     unstarted_only: bool = True, like: str = "") -> DataFrame:
     """Pilot sessions for the upload form, test mouse removed, optional filters."""
-    cat = catalog_sessions(files)
-    cat = cat.where(F.col("folder").rlike(names.PILOT_WHOLE)
-                    & (F.col("subject") != names.TEST_MOUSE))
+    cat = npexp_folders(files, F.col("folder").rlike(names.PILOT_WHOLE))
+    cat = cat.where(F.col("subject") != names.TEST_MOUSE)
     if ephys_only:
         cat = cat.where(F.col("ephys"))
     if unstarted_only:
@@ -208,7 +215,7 @@ def session_readiness(files: DataFrame, forms: DataFrame, docs: DataFrame) -> Da
     """Per session, the reasons it is not ready to upload (empty when ready)."""
     from ephysflow.operators.storage import folder_completeness
 
-    cat = catalog_sessions(files).where(names.is_session_name("folder"))
+    cat = npexp_folders(files, names.is_session_name("folder"))
     complete = folder_completeness(files).select("folder", "complete")
     cfg = config_intake(forms).select("folder", "valid", "is_split_recording")
     up = _upload_folders(docs).withColumn("uploaded", F.lit(True))
@@ -328,10 +335,12 @@ WITH {_CATALOG_CORE_SQL}
 SELECT subject, count(*) AS n_ephys, max(date) AS last_date, count(*) + 1 AS next_day FROM cat WHERE ephys GROUP BY subject
 """
 
-SELECT_SESSIONS_SQL = f"""
-WITH {_CATALOG_CORE_SQL}
-SELECT folder FROM cat
-WHERE regexp_full_match(folder, 'DRpilot_[0-9]{{6}}_[0-9]{{8}}') AND subject <> '366122' AND ephys
+SELECT_SESSIONS_SQL = """
+WITH cs AS (SELECT folder, bool_or(regexp_full_match(regexp_extract(rel_path, '[^/]*$'), 'settings.*\\.xml')) AS ephys
+            FROM file_inventory WHERE store = 'npexp' AND regexp_full_match(folder, 'DRpilot_[0-9]{6}_[0-9]{8}')
+            GROUP BY folder)
+SELECT folder FROM cs
+WHERE split_part(folder, '_', 2) <> '366122' AND ephys
   AND NOT EXISTS (SELECT 1 FROM share_docs d WHERE d.doc_path IN (
         'uploads/main/' || folder || '/upload.csv', 'uploads/main/' || folder || '/upload.json',
         'uploads/legacy/' || folder || '/upload.csv', 'uploads/legacy/' || folder || '/upload.json'))
