@@ -25,9 +25,15 @@ US_PER_S = 1_000_000
 
 
 def to_us(seconds: str | Column) -> Column:
-    """Seconds (double) to integer microseconds, rounded to nearest."""
+    """Seconds (double) to integer microseconds, rounded to nearest (halves away from zero).
+
+    Written with ``floor`` on doubles, which stays in generated code;
+    ``round`` on doubles goes through a decimal per row and is several times
+    slower on the spike table.
+    """
     col = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.round(col * F.lit(1e6)).cast("long")
+    us = col * F.lit(1e6)
+    return F.when(us >= 0, F.floor(us + F.lit(0.5))).otherwise(-F.floor(-us + F.lit(0.5))).cast("long")
 
 
 def _floor_div(value: Column, width: int | float) -> Column:
