@@ -23,6 +23,7 @@ from ephysflow.functions import names
 from ephysflow.functions.paths import (ancestors, depth, first_component, glob_regex,
                                        glob_to_regex, is_top_level, last_component,
                                        parent_dir, stem, suffix)
+from ephysflow.operators.running import running_total
 
 GB = 1 << 30
 MB = 1 << 20
@@ -87,6 +88,21 @@ def merge_manifests(expected: DataFrame) -> DataFrame:
                     F.col("w.type").alias("type")))
 
 
+# The expected-files template lists a few dozen items per manifest kind.  It
+# is broadcast, so its size is checked first; a template far beyond this is
+# not a template and is refused rather than copied to every task.
+MAX_TEMPLATE_ITEMS = 10_000
+
+
+def checked_template(items: DataFrame, limit: int = MAX_TEMPLATE_ITEMS) -> DataFrame:
+    """``items`` unchanged, after checking it has at most ``limit`` rows."""
+    n = items.limit(limit + 1).count()
+    if n > limit:
+        raise ValueError(f"expected-files template has more than {limit} items; "
+                         "it is broadcast and must stay a short fixed list")
+    return items
+
+
 def match_expected(entries: DataFrame, items: DataFrame) -> DataFrame:
     """Entries that match an expected item: glob matched in full, dir-ness equal to type.
 
@@ -94,7 +110,7 @@ def match_expected(entries: DataFrame, items: DataFrame) -> DataFrame:
     depth (and dir-ness) make an equi-join key against the broadcast template,
     and only the glob's regex is tested per candidate pair.
     """
-    tpl = (items.withColumn("pattern", glob_regex("glob"))
+    tpl = (checked_template(items).withColumn("pattern", glob_regex("glob"))
            .withColumn("depth", depth("glob"))
            .withColumn("is_dir", F.col("type") == "dir"))
     ent = entries.withColumn("depth", depth("rel_path"))
@@ -115,9 +131,11 @@ def missing_files(files: DataFrame, expected: DataFrame) -> DataFrame:
     items = expected.select("manifest", "name", "glob", "type").distinct()
     matches = (match_expected(_session_entries(files), items)
                .groupBy("folder", "manifest", "name").agg(F.count(F.lit(1)).alias("n")))
-    # The session x item grid: the template is a fixed, small list (no growth
-    # with the data), broadcast to every task holding session folders.
-    grid = npexp_sessions(files, whole=True).join(F.broadcast(items.select("manifest", "name")), how="cross")
+    # The session x item grid is the answer itself (one row per session and
+    # item).  The template is a short fixed list, checked by size before it
+    # is broadcast to every task holding session folders.
+    template = checked_template(items.select("manifest", "name"))
+    grid = npexp_sessions(files, whole=True).join(F.broadcast(template), how="cross")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return (grid.join(matches, ["folder", "manifest", "name"], "left")
             .select("folder", "manifest", "name", n.alias("n_matches"), (n == 0).alias("missing")))
@@ -268,10 +286,9 @@ def session_sizes(files: DataFrame, store: str) -> DataFrame:
 
 
 def _budget(df: DataFrame, order: list, budget_bytes: int | None) -> DataFrame:
-    # One row per session: the global running sum runs over session totals,
-    # never over files, so its single ordered partition stays small.
-    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("cum_bytes", F.sum("size_bytes").over(w).cast("long"))
+    # The running sum runs over one row per session (never over files), and
+    # it is spread over range partitions, so no single task holds every session.
+    df = running_total(df, order, "size_bytes", "cum_bytes")
     if budget_bytes is not None:
         df = df.where(F.col("cum_bytes") - F.col("size_bytes") < F.lit(budget_bytes))
     return df

@@ -48,14 +48,17 @@ def shared_root(spark: SparkSession) -> str:
     as the cluster configures it.  Only when neither is set - a local run or
     a test - a private folder is created and registered as checkpoint dir.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="ephysflow-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes below the context's folder.
+        sc.setCheckpointDir(root)
     return root
 
 

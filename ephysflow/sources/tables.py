@@ -29,35 +29,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables smaller than this are read as they come, whatever their split count.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def _size_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One lab table as a DataFrame.
 
-    A table stored as few large row groups scans in fewer tasks than the
-    cluster has cores, and everything up to the first shuffle would run in
-    those few tasks.  When that happens (and the table is not tiny) the scan
-    is hash-partitioned on all its columns across the default parallelism:
-    deterministic on retry and evenly spread even when one session holds a
-    large share of the rows.  Tables stored as many files, as at cluster
-    scale, already scan in parallel and are left as they are.
+    The scan is split by Parquet row groups and files; a table written as many
+    files (as at cluster scale) scans in as many tasks.  No repartition is
+    added here: the first join or aggregation of each job shuffles on its own
+    keys anyway.
     """
-    path = table_path(root, name)
-    df = spark.read.parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores and _size_bytes(spark, path) >= SPREAD_MIN_BYTES:
-            df = df.repartition(cores, *df.columns)
-    return df
+    return spark.read.parquet(table_path(root, name))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:

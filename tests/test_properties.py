@@ -42,3 +42,23 @@ def test_budget_matches_loop(spark, sizes, target):
             want.append(f"DRpilot_500000_202401{i + 1:02d}")
         total += gb
     assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(st.integers(0, 50), st.integers(-1000, 10**12)), min_size=0, max_size=40),
+       parts=st.integers(1, 6))
+def test_running_total_matches_cumsum(spark, values, parts):
+    from pyspark.sql import functions as F
+
+    from ephysflow.operators.running import running_total
+
+    # repeated order values are told apart by the row id, as the order must be total
+    rows = [(k, i, v) for i, (k, v) in enumerate(values)]
+    df = spark.createDataFrame(rows, "k int, id int, v long")
+    got = [(r.k, r.id, r.cum) for r in
+           running_total(df, [F.col("k"), F.col("id")], "v", "cum", partitions=parts).orderBy("k", "id").collect()]
+    want, total = [], 0
+    for k, i, v in sorted(rows):
+        total += v
+        want.append((k, i, total))
+    assert got == want
