@@ -303,6 +303,17 @@ def tiering_plan(files: DataFrame, min_gb: float = 1000, target_gb: float = 5120
     return plan.select("folder", "date", "size_bytes", "cum_bytes")
 
 
+def plan_folder_text(plan: DataFrame, order: str = "cum_bytes", prefix: str = "") -> DataFrame:
+    """One row: the plan's folders in plan order, as newline-joined paths (the job's manifest).
+
+    Meant for budgeted plans, whose row count the budget bounds; the single
+    text is one global aggregate over those rows.
+    """
+    rows = plan.select(F.struct(F.col(order).alias("o"), F.col("folder").alias("f")).alias("r"))
+    paths = F.transform(F.array_sort(F.collect_list("r")), lambda r: F.concat(F.lit(prefix), r.f))
+    return rows.agg(F.count(F.lit(1)).alias("n_folders"), F.array_join(paths, "\n").alias("text"))
+
+
 def restore_plan(files: DataFrame, max_tb: float | None = None) -> DataFrame:
     """Tier-store sessions to bring back, by folder name, optionally capped."""
     sizes = session_sizes(files, "vast").where(F.col("size_bytes") > 0)
@@ -334,11 +345,16 @@ def transfer_status(files: DataFrame) -> DataFrame:
             .withColumn("complete", F.col("n_arrived") == F.col("n_expected")))
 
 
+def trigger_record(sessions: DataFrame, root: str = "incoming") -> DataFrame:
+    """``folder``, ``file_name`` (``<folder>.ecp``) and the two-line trigger ``text`` per row."""
+    text = F.concat(F.lit("sessionid: "), F.col("folder"), F.lit("\nlocation: '"), F.lit(root), F.lit("'"))
+    return sessions.select("folder", F.concat(F.col("folder"), F.lit(".ecp")).alias("file_name"),
+                           text.alias("text"))
+
+
 def trigger_records(files: DataFrame, root: str = "incoming") -> DataFrame:
     """A trigger record (file name and text) per session whose transfer is complete."""
-    done = transfer_status(files).where(F.col("complete"))
-    text = F.concat(F.lit("sessionid: "), F.col("folder"), F.lit("\nlocation: '"), F.lit(root), F.lit("'"))
-    return done.select("folder", F.concat(F.col("folder"), F.lit(".ecp")).alias("file_name"), text.alias("text"))
+    return trigger_record(transfer_status(files).where(F.col("complete")), root)
 
 
 def latest_ccf_per_probe(files: DataFrame) -> DataFrame:

@@ -152,3 +152,40 @@ def run_catalog(spark: SparkSession, root: str, out: str) -> None:
     write_table(catalog.session_catalog(read_table(spark, root, "file_inventory"),
                                         read_table(spark, root, "share_docs")), out)
 
+
+
+def run_tiering_plan(spark: SparkSession, root: str, out: str, source_root: str = "") -> None:
+    """Write the tiering plan table and the plan's manifest: folder paths, one per line, in plan order.
+
+    ``source_root`` is put before each folder name (for example the working
+    store's mount point), so the transfer job can read the paths as they are.
+    """
+    plan = storage.tiering_plan(read_table(spark, root, "file_inventory")).persist()
+    write_table(plan, f"{out}/tiering_plan")
+    prefix = f"{source_root.rstrip('/')}/" if source_root else ""
+    text = storage.plan_folder_text(plan, prefix=prefix).where(F.col("n_folders") > 0)
+    write_text_files(text.select(F.lit("tiering_plan.txt").alias("name"), "text"), "name", "text",
+                     f"{out}/tiering_manifest")
+    plan.unpersist()
+
+
+def run_restore_plan(spark: SparkSession, root: str, out: str, max_tb: float | None = None) -> None:
+    """Write the restore plan table (optionally capped by ``max_tb``)."""
+    write_table(storage.restore_plan(read_table(spark, root, "file_inventory"), max_tb), f"{out}/restore_plan")
+
+
+def run_working_store_cleanup(spark: SparkSession, root: str, out: str, suffixes=(".dat",)) -> None:
+    """Write the working-store clean-up plan table."""
+    plan = storage.working_store_cleanup_plan(read_table(spark, root, "file_inventory"), suffixes)
+    write_table(plan, f"{out}/working_store_cleanup_plan")
+
+
+def run_session_readiness(spark: SparkSession, root: str, out: str, location: str = "incoming") -> None:
+    """Write every session's readiness with its reasons, and a trigger file per ready session."""
+    ready = catalog.session_readiness(read_table(spark, root, "file_inventory"),
+                                      read_table(spark, root, "session_forms"),
+                                      read_table(spark, root, "share_docs")).persist()
+    write_table(ready, f"{out}/session_readiness")
+    triggers = storage.trigger_record(ready.where(F.col("ready")), location)
+    write_text_files(triggers, "file_name", "text", f"{out}/ready_triggers")
+    ready.unpersist()

@@ -73,3 +73,47 @@ def test_rejected_registration_writes_nothing(spark, work):
     accepted = outputs.run_session_registration(spark, data_root("sf0.01"), f"{work}/registry")
     assert accepted is False
     assert not os.path.exists(f"{work}/registry")
+
+
+def _write_inventory(spark, root, rows):
+    schema = ("store string, folder string, rel_path string, size long, mtime timestamp, "
+              "ctime timestamp, is_dir boolean, is_symlink boolean")
+    spark.createDataFrame(rows, schema).write.parquet(f"{root}/file_inventory.parquet")
+
+
+def test_tiering_outputs(spark, work):
+    ts = dt.datetime(2024, 1, 1)
+    gb = 1 << 30
+    rows = [("npexp", f"DRpilot_500000_2024010{i}", "a.dat", size * gb, ts, ts, False, False)
+            for i, size in ((3, 3000), (1, 2500), (2, 1200), (4, 1100), (5, 999))]
+    rows.append(rows[0])  # listed twice
+    tables = f"{work}/tables"
+    _write_inventory(spark, tables, rows)
+    outputs.run_tiering_plan(spark, tables, f"{work}/out", source_root="/stores/npexp/")
+    plan = spark.read.parquet(f"{work}/out/tiering_plan").orderBy("cum_bytes").collect()
+    assert [r.folder for r in plan] == ["DRpilot_500000_20240101", "DRpilot_500000_20240102",
+                                        "DRpilot_500000_20240103"]
+    text = open(f"{work}/out/tiering_manifest/tiering_plan.txt").read()
+    assert text == "\n".join(f"/stores/npexp/{r.folder}" for r in plan)
+
+
+def test_restore_and_working_store_plans(spark, work):
+    root = data_root("sf0.01")
+    outputs.run_restore_plan(spark, root, work, max_tb=1)
+    outputs.run_working_store_cleanup(spark, root, work)
+    restore = spark.read.parquet(f"{work}/restore_plan")
+    assert restore.where(F.col("cum_bytes") - F.col("size_bytes") >= 1 << 40).count() == 0
+    cleanup = spark.read.parquet(f"{work}/working_store_cleanup_plan")
+    assert set(cleanup.columns) == {"folder", "rel_path", "size", "reason"}
+    assert cleanup.groupBy("folder", "rel_path").count().where("count > 1").count() == 0
+
+
+def test_session_readiness_outputs(spark, work):
+    outputs.run_session_readiness(spark, data_root("sf0.01"), work)
+    ready = spark.read.parquet(f"{work}/session_readiness")
+    want = sorted(f"{r.folder}.ecp" for r in ready.where("ready").collect())
+    got = sorted(os.listdir(f"{work}/ready_triggers")) if os.path.exists(f"{work}/ready_triggers") else []
+    assert got == want
+    for name in got:
+        assert open(f"{work}/ready_triggers/{name}").read() == \
+            f"sessionid: {name[:-4]}\nlocation: 'incoming'"
