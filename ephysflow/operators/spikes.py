@@ -104,20 +104,26 @@ def extract_times(spikes: DataFrame, start: float = 1000.0, stop: float = 1100.0
 
 # --------------------------------------------------------------------------- range joins
 
-def trial_onsets(trials: DataFrame) -> DataFrame:
-    """Stimulus onsets in microseconds (aborted trials without onset left out)."""
+def trial_onsets(trials: DataFrame, carry: dict[str, Column] | None = None) -> DataFrame:
+    """Stimulus onsets in microseconds (aborted trials without onset left out).
+
+    ``carry`` adds trial-level columns (such as condition labels) that then
+    travel with every aligned spike, so no later join back to the trials is needed.
+    """
+    extra = [c.alias(name) for name, c in (carry or {}).items()]
     return (trials.where(F.col("stim_start_time").isNotNull())
-            .select("session_id", "trial_index", to_us("stim_start_time").alias("onset_us")))
+            .select("session_id", "trial_index", to_us("stim_start_time").alias("onset_us"), *extra))
 
 
 def align_spikes(spikes: DataFrame, trials: DataFrame, pre_us: int = 500_000,
-                 post_us: int = 1_000_000, bucket_us: int | None = None) -> DataFrame:
+                 post_us: int = 1_000_000, bucket_us: int | None = None,
+                 carry: dict[str, Column] | None = None) -> DataFrame:
     """Every (spike row, trial) with ``-pre <= spike - onset < post``.
 
     Overlapping trials each get the spike; repeated spike rows stay repeated.
     """
     width = bucket_us or (pre_us + post_us)
-    onsets = trial_onsets(trials)
+    onsets = trial_onsets(trials, carry)
     # the exclusive end is onset + post, so the last bucket is floor((onset + post - 1) / w)
     windows = onsets.withColumn(
         "bucket", F.explode(F.sequence(_floor_div(F.col("onset_us") - pre_us, width),
@@ -127,7 +133,7 @@ def align_spikes(spikes: DataFrame, trials: DataFrame, pre_us: int = 500_000,
     offset = F.col("t_us") - F.col("onset_us")
     return (points.join(windows, ["session_id", "bucket"])
             .where((offset >= -pre_us) & (offset < post_us))
-            .select("session_id", "unit_name", "trial_index", offset.alias("offset_us")))
+            .select("session_id", "unit_name", "trial_index", offset.alias("offset_us"), *(carry or {})))
 
 
 def trial_psth(units: DataFrame, spikes: DataFrame, trials: DataFrame, pre_us: int = 500_000,
@@ -157,6 +163,46 @@ def trial_psth(units: DataFrame, spikes: DataFrame, trials: DataFrame, pre_us: i
                     .alias("rate")))
 
 
+# Trial conditions for split PSTHs: stimulus modality, target and response.
+def trial_conditions() -> dict[str, Column]:
+    vis, aud = F.col("is_vis_stim"), F.col("is_aud_stim")
+    modality = (F.when(vis & aud, "both").when(vis, "vis").when(aud, "aud").otherwise("none"))
+    return {"modality": modality, "is_target": F.col("is_vis_target"), "is_response": F.col("is_response")}
+
+
+def psth_by_condition(units: DataFrame, spikes: DataFrame, trials: DataFrame, pre_us: int = 500_000,
+                      post_us: int = 1_000_000, bin_us: int = 50_000) -> DataFrame:
+    """Trial PSTH per unit, split by trial condition (modality, target, response), zeros included.
+
+    Windows, bins and rates are those of :func:`trial_psth`; ``n_trials``
+    counts the session's onsets of that condition.  The condition labels ride
+    on the trial side of the range join, so spikes are still shuffled once.
+    A null response flag is a condition of its own.
+    """
+    conds = trial_conditions()
+    keys = list(conds)
+    lo_bin = -((pre_us + bin_us - 1) // bin_us)
+    hi_bin = (post_us - 1) // bin_us
+    aligned = align_spikes(spikes, trials, pre_us, post_us, carry=conds)
+    counts = (aligned.groupBy("session_id", "unit_name", *keys,
+                              _floor_div(F.col("offset_us"), bin_us).cast("int").alias("bin"))
+              .agg(F.count(F.lit(1)).alias("spike_count")))
+    n_trials = (trial_onsets(trials, conds).groupBy("session_id", *keys)
+                .agg(F.count(F.lit(1)).alias("n_trials")))
+    grid = (units.select("session_id", "unit_name").join(n_trials, "session_id")
+            .withColumn("bin", F.explode(F.sequence(F.lit(lo_bin), F.lit(hi_bin)))))
+    c = counts.select(*[F.col(k).alias(f"c_{k}") for k in ["session_id", "unit_name", *keys, "bin"]],
+                      "spike_count")
+    same = [grid[k].eqNullSafe(c[f"c_{k}"]) for k in ["session_id", "unit_name", *keys, "bin"]]
+    bin_s = bin_us / US_PER_S
+    count = F.coalesce(F.col("spike_count"), F.lit(0)).cast("long")
+    return (grid.join(c, same, "left")
+            .select("session_id", "unit_name", *keys, "bin",
+                    (F.col("bin") * F.lit(bin_s)).alias("bin_start"),
+                    count.alias("spike_count"), F.col("n_trials").cast("long").alias("n_trials"),
+                    (count / (F.col("n_trials") * F.lit(bin_s))).alias("rate")))
+
+
 # --------------------------------------------------------------------------- opto-tagging
 
 def qc_unit_letters(units: DataFrame) -> DataFrame:
@@ -242,6 +288,38 @@ def opto_psth(units: DataFrame, spikes: DataFrame, opto: DataFrame, pre_us: int
                     (count / (F.col("n_trials") * F.lit(bin_s))).alias("rate")))
 
 
+def opto_tagged_units(units: DataFrame, spikes: DataFrame, opto: DataFrame, evoked_us: int = 10_000,
+                      factor: float = 2.0, bucket_us: int = 1_000_000) -> DataFrame:
+    """Per QC unit and opto block: is the light-evoked rate at least ``factor`` x the unit's firing rate?
+
+    The evoked window is ``[onset, onset + evoked_us)`` in integer
+    microseconds, over every trial of the block aimed at the unit's probe (all
+    pulse durations together).  ``evoked_rate`` = evoked spikes / (trials x
+    window length).  A unit is tagged when it fired in the window at all and
+    its evoked rate reaches ``factor`` times its overall ``firing_rate``.
+    """
+    start_us = to_us("start_time")
+    windows = (_unit_trial_windows(units, opto, start_us, start_us + F.lit(evoked_us - 1), bucket_us, False)
+               .withColumn("start_us", start_us))
+    points = (spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
+              .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)))
+    rel = F.col("t_us") - F.col("start_us")
+    evoked = (points.join(windows, ["session_id", "unit_name", "bucket"])
+              .where((rel >= 0) & (rel < evoked_us))
+              .groupBy("session_id", "unit_name", "block").agg(F.count(F.lit(1)).alias("evoked_spikes")))
+    trials = (opto_trial_letters(opto, False).groupBy("session_id", "block", "letter")
+              .agg(F.count(F.lit(1)).alias("n_trials")))
+    rates = (units.where(F.col("default_qc"))
+             .select("session_id", "unit_name", "firing_rate", probe_letter("device_name").alias("letter")))
+    n = F.coalesce(F.col("evoked_spikes"), F.lit(0)).cast("long")
+    rate = n / (F.col("n_trials") * F.lit(evoked_us / US_PER_S))
+    return (rates.join(trials, ["session_id", "letter"])
+            .join(evoked, ["session_id", "unit_name", "block"], "left")
+            .select("session_id", "unit_name", "block", F.col("n_trials").cast("long").alias("n_trials"),
+                    n.alias("evoked_spikes"), rate.alias("evoked_rate"), "firing_rate",
+                    ((n > 0) & (rate >= F.lit(factor) * F.col("firing_rate"))).alias("tagged")))
+
+
 def opto_durations(opto: DataFrame) -> DataFrame:
     """Per session, the sorted distinct pulse durations (4 decimals) and trial count."""
     dur = F.round(F.col("stop_time") - F.col("start_time"), 4)
@@ -557,3 +635,45 @@ SELECT structure_acronym, count(*) AS n_units, count(*) FILTER (WHERE default_qc
        count(*) FILTER (WHERE default_qc) / count(*) AS qc_fraction, avg(firing_rate) AS mean_firing_rate
 FROM probe_units GROUP BY structure_acronym
 """
+
+PSTH_BY_CONDITION_SQL = """
+WITH o AS (SELECT session_id, CAST(round(stim_start_time * 1e6) AS BIGINT) AS onset_us,
+                  CASE WHEN is_vis_stim AND is_aud_stim THEN 'both' WHEN is_vis_stim THEN 'vis'
+                       WHEN is_aud_stim THEN 'aud' ELSE 'none' END AS modality,
+                  is_vis_target AS is_target, is_response
+           FROM task_trials WHERE stim_start_time IS NOT NULL),
+n AS (SELECT session_id, modality, is_target, is_response, count(*) AS n_trials FROM o GROUP BY ALL),
+s AS (SELECT session_id, unit_name, CAST(round(spike_time * 1e6) AS BIGINT) AS t_us FROM spike_events),
+c AS (SELECT s.session_id, s.unit_name, o.modality, o.is_target, o.is_response,
+             CAST(floor((s.t_us - o.onset_us) / 50000.0) AS INTEGER) AS bin, count(*) AS spike_count
+      FROM s JOIN o ON s.session_id = o.session_id
+       AND s.t_us - o.onset_us >= -500000 AND s.t_us - o.onset_us < 1000000
+      GROUP BY ALL),
+g AS (SELECT u.session_id, u.unit_name, n.modality, n.is_target, n.is_response, n.n_trials, b.bin
+      FROM probe_units u JOIN n USING (session_id)
+      CROSS JOIN (SELECT CAST(range AS INTEGER) AS bin FROM range(-10, 20)) b)
+SELECT g.session_id, g.unit_name, g.modality, g.is_target, g.is_response, g.bin,
+       g.bin * 0.05::DOUBLE AS bin_start, coalesce(c.spike_count, 0) AS spike_count, g.n_trials,
+       coalesce(c.spike_count, 0) / (g.n_trials * 0.05::DOUBLE) AS rate
+FROM g LEFT JOIN c ON g.session_id = c.session_id AND g.unit_name = c.unit_name AND g.bin = c.bin
+ AND g.modality = c.modality AND g.is_target = c.is_target AND g.is_response IS NOT DISTINCT FROM c.is_response
+"""
+
+OPTO_TAGGED_UNITS_SQL = """
+WITH u AS (SELECT session_id, unit_name, firing_rate, right(device_name, 1) AS letter
+           FROM probe_units WHERE default_qc),
+t AS (SELECT session_id, block, location, CAST(round(start_time * 1e6) AS BIGINT) AS start_us FROM opto_trials),
+ut AS (SELECT u.session_id, u.unit_name, u.firing_rate, t.block, t.start_us
+       FROM u JOIN t ON t.session_id = u.session_id AND contains(t.location, u.letter)),
+s AS (SELECT session_id, unit_name, CAST(round(spike_time * 1e6) AS BIGINT) AS t_us FROM spike_events),
+e AS (SELECT ut.session_id, ut.unit_name, ut.block, count(*) AS n
+      FROM s JOIN ut ON s.session_id = ut.session_id AND s.unit_name = ut.unit_name
+       AND s.t_us - ut.start_us >= 0 AND s.t_us - ut.start_us < 10000
+      GROUP BY ALL),
+g AS (SELECT session_id, unit_name, block, any_value(firing_rate) AS firing_rate, count(*) AS n_trials
+      FROM ut GROUP BY session_id, unit_name, block)
+SELECT g.session_id, g.unit_name, g.block, g.n_trials, coalesce(e.n, 0) AS evoked_spikes,
+       coalesce(e.n, 0) / (g.n_trials * 0.01::DOUBLE) AS evoked_rate, g.firing_rate,
+       coalesce(e.n, 0) > 0 AND coalesce(e.n, 0) / (g.n_trials * 0.01::DOUBLE) >= 2.0 * g.firing_rate AS tagged
+FROM g LEFT JOIN e USING (session_id, unit_name, block)
+"""

@@ -345,6 +345,34 @@ def transfer_status(files: DataFrame) -> DataFrame:
             .withColumn("complete", F.col("n_arrived") == F.col("n_expected")))
 
 
+def session_storage_summary(files: DataFrame) -> DataFrame:
+    """Per store and session folder: files, bytes, and how much of it the archive already holds.
+
+    Session folders are those starting with a session name (so surface-channel
+    folders count); the archive itself is left out.  An entry counts as
+    archived when the archive lists the same folder and rel_path with the
+    same size.  Sessions with the most ``unarchived_bytes`` need upload
+    before their space can be freed; those with ``archived_share`` 1 can be
+    cleaned up first.  One shuffle per side on ``(folder, rel_path)``, then a
+    partially aggregated group-by, so a folder holding a large share of all
+    files adds one partial row per task.
+    """
+    entries = (files.where((F.col("store") != "archive") & ~F.col("is_dir") & names.starts_with_session("folder"))
+               .select("store", "folder", "rel_path", "size").distinct())
+    archived = (files.where((F.col("store") == "archive") & ~F.col("is_dir"))
+                .select("folder", "rel_path", "size").distinct().withColumn("archived", F.lit(True)))
+    j = entries.join(archived, ["folder", "rel_path", "size"], "left")
+    is_arch = F.col("archived").isNotNull()
+    out = (j.groupBy("store", "folder")
+           .agg(F.count(F.lit(1)).alias("n_files"), F.sum("size").cast("long").alias("total_bytes"),
+                F.count_if(is_arch).alias("n_archived"),
+                F.coalesce(F.sum(F.when(is_arch, F.col("size"))), F.lit(0)).cast("long").alias("archived_bytes")))
+    return out.select("store", "folder", "n_files", "total_bytes", "n_archived", "archived_bytes",
+                      (F.col("total_bytes") - F.col("archived_bytes")).alias("unarchived_bytes"),
+                      F.when(F.col("total_bytes") > 0, F.col("archived_bytes") / F.col("total_bytes"))
+                      .alias("archived_share"))
+
+
 def trigger_record(sessions: DataFrame, root: str = "incoming") -> DataFrame:
     """``folder``, ``file_name`` (``<folder>.ecp``) and the two-line trigger ``text`` per row."""
     text = F.concat(F.lit("sessionid: "), F.col("folder"), F.lit("\nlocation: '"), F.lit(root), F.lit("'"))
@@ -783,3 +811,15 @@ SELECT folder, list_filter(req, lambda x: NOT list_contains(present, x)) AS miss
        len(list_filter(req, lambda x: NOT list_contains(present, x))) = 0 AS complete
 FROM r
 """
+
+SESSION_STORAGE_SUMMARY_SQL = f"""
+WITH e AS (SELECT DISTINCT store, folder, rel_path, size FROM file_inventory
+           WHERE store <> 'archive' AND NOT is_dir AND {_SESSION_START_SQL}),
+a AS (SELECT DISTINCT folder, rel_path, size FROM file_inventory WHERE store = 'archive' AND NOT is_dir),
+j AS (SELECT e.*, a.folder IS NOT NULL AS archived FROM e LEFT JOIN a USING (folder, rel_path, size))
+SELECT store, folder, count(*) AS n_files, sum(size) AS total_bytes, count(*) FILTER (WHERE archived) AS n_archived,
+       coalesce(sum(size) FILTER (WHERE archived), 0) AS archived_bytes,
+       sum(size) - coalesce(sum(size) FILTER (WHERE archived), 0) AS unarchived_bytes,
+       CASE WHEN sum(size) > 0 THEN coalesce(sum(size) FILTER (WHERE archived), 0) / sum(size) END AS archived_share
+FROM j GROUP BY store, folder
+"""

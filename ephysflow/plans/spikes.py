@@ -29,6 +29,18 @@ def trial_psth(spark: SparkSession, root: str) -> DataFrame:
                           _t(spark, root, "task_trials"))
 
 
+def psth_by_condition(spark: SparkSession, root: str) -> DataFrame:
+    """Trial PSTH per unit split by stimulus modality, target and response."""
+    return ops.psth_by_condition(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"),
+                                 _t(spark, root, "task_trials"))
+
+
+def opto_tagged_units(spark: SparkSession, root: str) -> DataFrame:
+    """Per QC unit and opto block, whether light drives the unit well above its firing rate."""
+    return ops.opto_tagged_units(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"),
+                                 _t(spark, root, "opto_trials"))
+
+
 def opto_raster(spark: SparkSession, root: str) -> DataFrame:
     """QC units' spikes aligned to the opto trials aimed at their probe."""
     return ops.opto_raster(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"),

@@ -144,3 +144,8 @@ def folder_contents(spark: SparkSession, root: str) -> DataFrame:
 def folder_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per session folder, which required kinds are missing."""
     return ops.folder_completeness(_files(spark, root))
+
+
+def session_storage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and session folder: files and bytes, and the share already archived."""
+    return ops.session_storage_summary(_files(spark, root))

@@ -170,3 +170,60 @@ def test_session_configs_key_presence(spark):
     r = got[0]
     assert r.keys == ["ephys_day", "is_production", "project"]
     assert r.project is None and r.ephys_day is None and r.is_production is False
+
+
+def _units(spark, rows):
+    schema = ("unit_id long, session_id string, unit_name string, device_name string, peak_channel long, "
+              "structure_acronym string, default_qc boolean, firing_rate double")
+    return spark.createDataFrame(rows, schema)
+
+
+def test_opto_tagged_units(spark):
+    units = _units(spark, [
+        (1, "s", "A-1", "ProbeA", 10, "VISp", True, 5.0),     # driven by light: tagged
+        (2, "s", "A-2", "ProbeA", 11, "VISp", True, 500.0),   # same spikes, but fires fast anyway
+        (3, "s", "B-1", "ProbeB", 12, "VISp", True, 1.0),     # its probe is never lit
+        (4, "s", "A-3", "ProbeA", 13, "VISp", False, 1.0),    # fails QC: no row
+    ])
+    opto = spark.createDataFrame(
+        [("s", "b1", i, 10.0 * i, 10.0 * i + 0.01, "AC") for i in range(1, 5)],
+        "session_id string, block string, trial_index long, start_time double, stop_time double, location string")
+    # one spike 2 ms after each onset, one 20 ms after (outside the 10 ms window), one just before
+    times = [t for i in range(1, 5) for t in (10.0 * i + 0.002, 10.0 * i + 0.02, 10.0 * i - 0.001)]
+    sp = spark.createDataFrame([(u, t) for u in ("A-1", "A-2", "A-3", "B-1") for t in times],
+                               "unit_name string, spike_time double").withColumn("session_id", F.lit("s"))
+    got = {r.unit_name: r for r in spikes.opto_tagged_units(units, sp, opto).collect()}
+    assert set(got) == {"A-1", "A-2"}
+    assert got["A-1"].n_trials == 4 and got["A-1"].evoked_spikes == 4
+    assert got["A-1"].evoked_rate == 4 / (4 * 0.01)
+    assert got["A-1"].tagged and not got["A-2"].tagged
+
+
+def test_psth_by_condition_keeps_null_response_apart(spark):
+    units = _units(spark, [(1, "s", "A-1", "ProbeA", 10, "VISp", True, 5.0)])
+    trials = spark.createDataFrame(
+        [("s", 0, 1.0, True, False, True, True), ("s", 1, 3.0, True, False, True, None),
+         ("s", 2, 5.0, False, True, False, None)],
+        "session_id string, trial_index long, stim_start_time double, is_vis_stim boolean, "
+        "is_aud_stim boolean, is_vis_target boolean, is_response boolean")
+    sp = spark.createDataFrame([("s", "A-1", t) for t in (1.01, 3.01, 3.02, 5.01)],
+                               "session_id string, unit_name string, spike_time double")
+    rows = spikes.psth_by_condition(units, sp, trials).where("bin = 0").collect()
+    got = {(r.modality, r.is_target, r.is_response): (r.spike_count, r.n_trials) for r in rows}
+    assert got == {("vis", True, True): (1, 1), ("vis", True, None): (2, 1), ("aud", False, None): (1, 1)}
+
+
+def test_session_storage_summary_needs_equal_size(spark):
+    rows = [("npexp", "DRpilot_500000_20240101", "a.dat", 100, TS, TS, False, False),
+            ("npexp", "DRpilot_500000_20240101", "a.dat", 100, TS, TS, False, False),  # listed twice
+            ("npexp", "DRpilot_500000_20240101", "b.dat", 50, TS, TS, False, False),
+            ("npexp", "DRpilot_500000_20240101", "d", 0, TS, TS, True, False),
+            ("archive", "DRpilot_500000_20240101", "a.dat", 100, TS, TS, False, False),
+            ("archive", "DRpilot_500000_20240101", "b.dat", 49, TS, TS, False, False),  # size differs
+            ("npexp", "scratch", "x.dat", 7, TS, TS, False, False)]
+    got = storage.session_storage_summary(_files(spark, rows)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.store, r.n_files, r.total_bytes, r.n_archived, r.archived_bytes, r.unarchived_bytes) == \
+        ("npexp", 2, 150, 1, 100, 50)
+    assert abs(r.archived_share - 100 / 150) < 1e-12
