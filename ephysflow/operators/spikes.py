@@ -320,12 +320,16 @@ def opto_tagged_units(units: DataFrame, spikes: DataFrame, opto: DataFrame, evok
                     ((n > 0) & (rate >= F.lit(factor) * F.col("firing_rate"))).alias("tagged")))
 
 
+def trial_durations(trials: DataFrame) -> DataFrame:
+    """Trials with ``duration`` = stop - start, rounded to 4 decimals (halves away from zero)."""
+    return trials.withColumn("duration", F.round(F.col("stop_time") - F.col("start_time"), 4))
+
+
 def opto_durations(opto: DataFrame) -> DataFrame:
     """Per session, the sorted distinct pulse durations (4 decimals) and trial count."""
-    dur = F.round(F.col("stop_time") - F.col("start_time"), 4)
-    return (opto.groupBy("session_id")
+    return (trial_durations(opto).groupBy("session_id")
             .agg(F.count(F.lit(1)).alias("n_trials"),
-                 F.array_sort(F.collect_set(dur)).alias("durations")))
+                 F.array_sort(F.collect_set("duration")).alias("durations")))
 
 
 def opto_conditions(opto: DataFrame) -> DataFrame:

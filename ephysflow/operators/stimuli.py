@@ -57,6 +57,47 @@ def stimulus_sweep_table(stim: DataFrame) -> DataFrame:
                     _sweep_order(F.col("sweep")).alias("sweep_order"))
 
 
+# Nesting of the grating sweep grid, outermost first: position, temporal
+# frequency, spatial frequency, orientation, contrast.
+GRATING_NESTING = ("pos", "tf", "sf", "ori", "contrast")
+
+
+def grating_orientations(step: Column) -> Column:
+    """Orientations ``0, step, ...`` below ``360 - step`` (degrees); empty when ``step <= 0``.
+
+    The upper bound leaves out the last orientation before a full turn (a
+    step of 60 gives 0..240), as the rig's grating form builds it.
+    """
+    hi = F.lit(360) - step
+    return F.when((step > 0) & (hi > 0), F.sequence(F.lit(0), hi - 1, step)) \
+        .otherwise(F.array().cast("array<int>"))
+
+
+def sweep_grid(params: DataFrame) -> DataFrame:
+    """Every grating sweep of every stimulus: the product of its parameter lists, per run.
+
+    ``params`` holds one row per stimulus: ``stim_id``, ``pos``, ``tf``,
+    ``sf`` and ``contrast`` as arrays (a list of values to sweep), the
+    orientation step ``ori_step`` in degrees, and ``runs``.  Output: one row
+    per (stimulus, run, sweep) with the parameter values; ``sweep`` numbers
+    the product within a run, nested as :data:`GRATING_NESTING`.  The grid
+    is generated with chained ``posexplode`` inside the task holding the
+    stimulus row; its size is the product of the list lengths times runs.
+    """
+    p = params.withColumn("ori", grating_orientations(F.col("ori_step").cast("int")))
+    sizes = {name: F.size(name) for name in GRATING_NESTING}
+    runs = F.col("runs").cast("int")
+    run_ids = F.when(runs > 0, F.sequence(F.lit(0), runs - 1)).otherwise(F.array().cast("array<int>"))
+    out = p.select("stim_id", *GRATING_NESTING, F.explode(run_ids).alias("run"))
+    for name in GRATING_NESTING:
+        out = out.select("*", F.posexplode(name).alias(f"{name}_i", f"{name}_v"))
+    sweep = F.lit(0).cast("long")
+    for name in GRATING_NESTING:
+        sweep = sweep * sizes[name] + F.col(f"{name}_i")
+    return out.select("stim_id", "run", sweep.alias("sweep"),
+                      *[F.col(f"{n}_v").alias(n) for n in GRATING_NESTING])
+
+
 def _frame_list() -> Column:
     blanks = F.array_repeat(F.lit(-1).cast("long"), F.greatest(F.col("p_s"), F.lit(0)).cast("int"))
     m = F.when(F.col("p_k") > 0, (F.col("p_n") / F.col("p_k")).cast("long")).otherwise(F.lit(0))

@@ -189,3 +189,31 @@ def run_session_readiness(spark: SparkSession, root: str, out: str, location: st
     triggers = storage.trigger_record(ready.where(F.col("ready")), location)
     write_text_files(triggers, "file_name", "text", f"{out}/ready_triggers")
     ready.unpersist()
+
+
+# Keys of a saved session config document, in the order they are written.
+CONFIG_KEYS = ("folder", "project", "session_type", "ephys_day", "is_production", "probe_letters_to_skip")
+
+
+def session_config_json(configs: DataFrame) -> DataFrame:
+    """``folder`` and the JSON ``text`` of its saved config document.
+
+    When ``configs`` has a ``keys`` column (as read back by the config reader),
+    exactly those keys are written, explicit nulls included; otherwise every
+    config key is written.
+    """
+    has_keys = "keys" in configs.columns
+    parts = []
+    for key in CONFIG_KEYS:
+        pair = F.regexp_extract(F.to_json(F.struct(F.col(key).alias(key)), {"ignoreNullFields": "false"}),
+                                r"^\{(.*)\}$", 1)
+        keep = F.coalesce(F.array_contains("keys", key), F.lit(False)) if has_keys else F.lit(True)
+        parts.append(F.when(keep, pair))
+    text = F.concat(F.lit("{"), F.array_join(F.array_compact(F.array(*parts)), ","), F.lit("}"))
+    return configs.select("folder", text.alias("text"))
+
+
+def write_session_configs(configs: DataFrame, path: str) -> None:
+    """Write one ``<folder>.json`` config document per session below ``path``."""
+    docs = session_config_json(configs).select(F.concat("folder", F.lit(".json")).alias("name"), "text")
+    write_text_files(docs, "name", "text", path)

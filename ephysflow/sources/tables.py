@@ -8,6 +8,7 @@ the scan of whatever the calling job uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAB_TABLES = (
     "probe_units", "spike_events", "task_trials", "opto_trials", "sync_frames",
@@ -40,6 +41,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spikes_from_trains(trains: DataFrame, times: str = "spike_times") -> DataFrame:
+    """Per-unit spike-time arrays (as analysis code stores them) to the long spike table.
+
+    One output row per array element: ``session_id``, ``unit_name``,
+    ``spike_time``.  The explode runs per row inside each task; a unit with
+    an empty or null array yields no rows.
+    """
+    return trains.select("session_id", "unit_name", F.explode(times).alias("spike_time"))
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

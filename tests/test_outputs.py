@@ -117,3 +117,17 @@ def test_session_readiness_outputs(spark, work):
     for name in got:
         assert open(f"{work}/ready_triggers/{name}").read() == \
             f"sessionid: {name[:-4]}\nlocation: 'incoming'"
+
+
+def test_session_configs_round_trip(spark, work):
+    from ephysflow.sources import docs as sdocs
+
+    share = spark.read.parquet(f"{data_root('sf0.01')}/share_docs.parquet")
+    configs = sdocs.read_session_configs(share)
+    assert configs.count() > 0
+    outputs.write_session_configs(configs, f"{work}/configs")
+    written = (spark.read.text(f"{work}/configs", wholetext=True)
+               .select(F.concat(F.lit("configs/"), F.regexp_extract("_metadata.file_path", r"([^/]+)$", 1))
+                       .alias("doc_path"), F.col("value").alias("body")))
+    again = sdocs.read_session_configs(written)
+    assert configs.exceptAll(again).count() == 0 and again.exceptAll(configs).count() == 0

@@ -62,3 +62,39 @@ def test_running_total_matches_cumsum(spark, values, parts):
         total += v
         want.append((k, i, total))
     assert got == want
+
+
+def test_spike_arrays_round_trip(spark):
+    from ephysflow.sources.tables import spikes_from_trains
+    from oracle import data_root
+
+    root = data_root("sf0.01")
+    units = spark.read.parquet(f"{root}/probe_units.parquet")
+    raw = spark.read.parquet(f"{root}/spike_events.parquet")
+    known = raw.join(units.select("session_id", "unit_name"), ["session_id", "unit_name"], "left_semi")
+    back = spikes_from_trains(spikes.unit_spike_trains(units, raw))
+    # repeated spike rows must survive the trip as repeats
+    assert known.exceptAll(back).count() == 0 and back.exceptAll(known).count() == 0
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pos=st.lists(st.integers(-20, 20), min_size=0, max_size=3),
+       tf=st.lists(st.floats(0.5, 8), min_size=1, max_size=2),
+       sf=st.lists(st.floats(0.01, 0.5), min_size=1, max_size=2),
+       contrast=st.lists(st.floats(0, 1), min_size=1, max_size=2),
+       step=st.integers(-30, 400), runs=st.integers(-1, 3))
+def test_sweep_grid_matches_product(spark, pos, tf, sf, contrast, step, runs):
+    import itertools
+
+    from ephysflow.operators import stimuli
+
+    params = spark.createDataFrame(
+        [("g", pos, tf, sf, contrast, step, runs)],
+        "stim_id string, pos array<int>, tf array<double>, sf array<double>, contrast array<double>, "
+        "ori_step int, runs int")
+    got = [(r.run, r.sweep, r.pos, r.tf, r.sf, r.ori, r.contrast)
+           for r in stimuli.sweep_grid(params).orderBy("run", "sweep").collect()]
+    oris = list(range(0, 360 - step, step)) if step > 0 else []
+    want = [(run, i, *combo) for run in range(max(runs, 0))
+            for i, combo in enumerate(itertools.product(pos, tf, sf, oris, contrast))]
+    assert got == want
