@@ -45,8 +45,10 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder)
-    as the cluster configures it.  Only when neither is set - a local run or
-    a test - a private folder is created and registered as checkpoint dir.
+    as the cluster configures it.  Only when neither is set in a local run -
+    a test, say - a private folder is created and registered as checkpoint
+    dir.  A cluster run without the setting stops with an error: a folder
+    on one machine is not visible to the executors of another.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -55,6 +57,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach "
+                               "(for example on HDFS or an object store)")
         root = tempfile.mkdtemp(prefix="ephysflow-")
     if not sc.getCheckpointDir():
         # DataFrame.checkpoint() writes below the context's folder.
