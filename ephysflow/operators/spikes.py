@@ -16,7 +16,7 @@ microseconds where the analysis calls for it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ephysflow.functions.names import probe_letter
@@ -381,13 +381,20 @@ def spike_histogram(units: DataFrame, spikes: DataFrame, bin_s: float = 1.0,
     u = u.select("session_id", "unit_name", probe_letter("device_name").alias("probe"))
     counts = (spikes.join(u, ["session_id", "unit_name"])
               .groupBy("session_id", "probe", F.floor(F.col("spike_time") / F.lit(bin_s)).alias("bin"))
-              .agg(F.count(F.lit(1)).alias("n_spikes")))
-    spans = counts.groupBy("session_id", "probe").agg(F.max("bin").alias("max_bin"))
-    grid = (spans.where(F.col("max_bin") >= 0)
-            .select("session_id", "probe", F.explode(F.sequence(F.lit(0).cast("long"), F.col("max_bin"))).alias("bin")))
-    return (grid.join(counts, ["session_id", "probe", "bin"], "left")
-            .select("session_id", "probe", "bin",
-                    F.coalesce(F.col("n_spikes"), F.lit(0)).cast("long").alias("n_spikes")))
+              .agg(F.count(F.lit(1)).alias("n_spikes"))
+              .where(F.col("bin") >= 0))
+    # Empty bins: each non-empty bin also emits the empty ones since the
+    # previous non-empty bin (or since 0).  The window runs over one row per
+    # probe and second, so spikes are scanned and shuffled once, and no grid
+    # is joined back to the counts.
+    order = Window.partitionBy("session_id", "probe").orderBy("bin")
+    prev = F.coalesce(F.lag("bin").over(order), F.lit(-1).cast("long"))
+    filled = (counts.withColumn("prev", prev)
+              .select("session_id", "probe", "bin", "n_spikes",
+                      F.explode(F.sequence(F.col("prev") + 1, F.col("bin"))).alias("b")))
+    return filled.select("session_id", "probe", F.col("b").alias("bin"),
+                         F.when(F.col("b") == F.col("bin"), F.col("n_spikes")).otherwise(F.lit(0))
+                         .cast("long").alias("n_spikes"))
 
 
 METRICS = ("drift_ptp", "isi_violations_ratio", "amplitude", "amplitude_cutoff", "presence_ratio")

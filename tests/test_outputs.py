@@ -131,3 +131,38 @@ def test_session_configs_round_trip(spark, work):
                        .alias("doc_path"), F.col("value").alias("body")))
     again = sdocs.read_session_configs(written)
     assert configs.exceptAll(again).count() == 0 and again.exceptAll(configs).count() == 0
+
+
+FORMS_SCHEMA = ("folder string, project string, session_type string, ephys_day int, perturbation_day int, "
+                "is_production boolean, is_split_recording boolean, is_context_naive boolean, "
+                "is_injection_perturbation boolean, is_opto_perturbation boolean, is_deep_insertion boolean, "
+                "probe_letters_to_skip string, surface_recording_probe_letters_to_skip string, "
+                "submitted_at timestamp")
+
+
+def test_ready_session_gets_a_trigger_file(spark, work):
+    ts = dt.datetime(2024, 1, 5)
+    ready, split, uploaded = "DRpilot_500000_20240105", "DRpilot_500000_20240106", "DRpilot_500000_20240107"
+    rows = []
+    for folder in (ready, split, uploaded):
+        rows += [("npexp", folder, "Record Node 101", 0, ts, ts, True, False),
+                 ("npexp", folder, "Record Node 101/settings.xml", 10, ts, ts, False, False),
+                 ("npexp", folder, f"{folder}.h5", 10, ts, ts, False, False),
+                 ("npexp", folder, f"{folder}.hdf5", 10, ts, ts, False, False),
+                 ("npexp", folder, f"{folder}.behavior.mp4", 10, ts, ts, False, False)]
+    rows.append(("npexp", "DRpilot_500000_20240108", "x.h5", 10, ts, ts, False, False))  # no ephys data
+    tables = f"{work}/tables"
+    _write_inventory(spark, tables, rows)
+    forms = [(f, "DynamicRouting", "ephys", None, None, None, f == split, None, None, None, None, "", "", ts)
+             for f in (ready, split, uploaded)]
+    spark.createDataFrame(forms, FORMS_SCHEMA).write.parquet(f"{tables}/session_forms.parquet")
+    spark.createDataFrame([(f"uploads/main/{uploaded}/upload.csv", "acq-datetime\n2024-01-07 10:00:00")],
+                          "doc_path string, body string").write.parquet(f"{tables}/share_docs.parquet")
+    outputs.run_session_readiness(spark, tables, f"{work}/out")
+    got = {r.folder: (r.ready, r.reasons) for r in spark.read.parquet(f"{work}/out/session_readiness").collect()}
+    assert got[ready] == (True, [])
+    assert got[split] == (False, ["split"])
+    assert got[uploaded] == (False, ["uploaded"])
+    assert got["DRpilot_500000_20240108"][0] is False
+    assert os.listdir(f"{work}/out/ready_triggers") == [f"{ready}.ecp"]
+    assert open(f"{work}/out/ready_triggers/{ready}.ecp").read() == f"sessionid: {ready}\nlocation: 'incoming'"
