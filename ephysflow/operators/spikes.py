@@ -325,6 +325,55 @@ def trial_durations(trials: DataFrame) -> DataFrame:
     return trials.withColumn("duration", F.round(F.col("stop_time") - F.col("start_time"), 4))
 
 
+def opto_first_spike_latency(units: DataFrame, spikes: DataFrame, opto: DataFrame, window_us: int = 50_000,
+                             bucket_us: int = 1_000_000) -> DataFrame:
+    """Per QC unit and opto block: how soon after light onset the unit fires.
+
+    For each trial aimed at the unit's probe, the latency is the first spike
+    in ``[onset, onset + window_us)`` (integer microseconds).  Per unit and
+    block: ``n_trials``, ``n_responding`` (trials with such a spike), and the
+    median and minimum latency in milliseconds over responding trials (null
+    when none responds).  Short, consistent latencies point to units driven
+    by the light directly.  The first spike per trial is a ``min`` that
+    aggregates map-side after the bucketed range join; the exact median then
+    runs over one value per trial.
+    """
+    start_us = to_us("start_time")
+    windows = (_unit_trial_windows(units, opto, start_us, start_us + F.lit(window_us - 1), bucket_us, False)
+               .withColumn("start_us", start_us))
+    points = (spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
+              .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)))
+    rel = F.col("t_us") - F.col("start_us")
+    first = (points.join(windows, ["session_id", "unit_name", "bucket"])
+             .where((rel >= 0) & (rel < window_us))
+             .groupBy("session_id", "unit_name", "block", "trial_index").agg(F.min(rel).alias("first_us")))
+    per_block = (first.groupBy("session_id", "unit_name", "block")
+                 .agg(F.count(F.lit(1)).alias("n_responding"),
+                      F.median(F.col("first_us") / F.lit(1000.0)).alias("median_latency_ms"),
+                      F.min(F.col("first_us") / F.lit(1000.0)).alias("min_latency_ms")))
+    trials = (qc_unit_letters(units).join(opto_trial_letters(opto, False), ["session_id", "letter"])
+              .groupBy("session_id", "unit_name", "block").agg(F.count(F.lit(1)).alias("n_trials")))
+    return (trials.join(per_block, ["session_id", "unit_name", "block"], "left")
+            .select("session_id", "unit_name", "block", F.col("n_trials").cast("long").alias("n_trials"),
+                    F.coalesce(F.col("n_responding"), F.lit(0)).cast("long").alias("n_responding"),
+                    "median_latency_ms", "min_latency_ms"))
+
+
+def probe_unit_yield(units: DataFrame) -> DataFrame:
+    """Per session and probe: units, QC-passing units, their structures and channel span.
+
+    The structure list is sorted and distinct (bounded by the atlas, not by
+    the data); a partial aggregate per task keeps a probe with very many
+    units cheap.
+    """
+    qc = F.col("default_qc")
+    return (units.groupBy("session_id", probe_letter("device_name").alias("probe"))
+            .agg(F.count(F.lit(1)).alias("n_units"), F.count_if(qc).alias("n_qc_units"),
+                 F.array_sort(F.collect_set(F.when(qc, F.col("structure_acronym")))).alias("qc_structures"),
+                 F.min(F.when(qc, F.col("peak_channel"))).alias("qc_min_channel"),
+                 F.max(F.when(qc, F.col("peak_channel"))).alias("qc_max_channel")))
+
+
 def opto_durations(opto: DataFrame) -> DataFrame:
     """Per session, the sorted distinct pulse durations (4 decimals) and trial count."""
     return (trial_durations(opto).groupBy("session_id")
@@ -688,3 +737,33 @@ SELECT g.session_id, g.unit_name, g.block, g.n_trials, coalesce(e.n, 0) AS evoke
        coalesce(e.n, 0) > 0 AND coalesce(e.n, 0) / (g.n_trials * 0.01::DOUBLE) >= 2.0 * g.firing_rate AS tagged
 FROM g LEFT JOIN e USING (session_id, unit_name, block)
 """
+
+OPTO_FIRST_SPIKE_LATENCY_SQL = """
+WITH u AS (SELECT session_id, unit_name, right(device_name, 1) AS letter FROM probe_units WHERE default_qc),
+t AS (SELECT session_id, block, trial_index, location, CAST(round(start_time * 1e6) AS BIGINT) AS start_us
+      FROM opto_trials),
+ut AS (SELECT u.session_id, u.unit_name, t.block, t.trial_index, t.start_us
+       FROM u JOIN t ON t.session_id = u.session_id AND contains(t.location, u.letter)),
+s AS (SELECT session_id, unit_name, CAST(round(spike_time * 1e6) AS BIGINT) AS t_us FROM spike_events),
+f AS (SELECT ut.session_id, ut.unit_name, ut.block, ut.trial_index, min(s.t_us - ut.start_us) AS first_us
+      FROM s JOIN ut ON s.session_id = ut.session_id AND s.unit_name = ut.unit_name
+       AND s.t_us - ut.start_us >= 0 AND s.t_us - ut.start_us < 50000
+      GROUP BY ALL),
+b AS (SELECT session_id, unit_name, block, count(*) AS n_responding,
+             median(first_us / 1000.0) AS median_latency_ms, min(first_us / 1000.0) AS min_latency_ms
+      FROM f GROUP BY ALL),
+n AS (SELECT session_id, unit_name, block, count(*) AS n_trials FROM ut GROUP BY ALL)
+SELECT n.session_id, n.unit_name, n.block, n.n_trials, coalesce(b.n_responding, 0) AS n_responding,
+       b.median_latency_ms, b.min_latency_ms
+FROM n LEFT JOIN b USING (session_id, unit_name, block)
+"""
+
+PROBE_UNIT_YIELD_SQL = """
+SELECT session_id, right(device_name, 1) AS probe, count(*) AS n_units,
+       count(*) FILTER (WHERE default_qc) AS n_qc_units,
+       list_sort(coalesce(list(DISTINCT structure_acronym) FILTER (WHERE default_qc AND structure_acronym IS NOT NULL), []))
+         AS qc_structures,
+       min(peak_channel) FILTER (WHERE default_qc) AS qc_min_channel,
+       max(peak_channel) FILTER (WHERE default_qc) AS qc_max_channel
+FROM probe_units GROUP BY ALL
+"""

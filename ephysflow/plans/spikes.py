@@ -41,6 +41,17 @@ def opto_tagged_units(spark: SparkSession, root: str) -> DataFrame:
                                  _t(spark, root, "opto_trials"))
 
 
+def opto_first_spike_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per QC unit and opto block, responding trials and first-spike latency after light onset."""
+    return ops.opto_first_spike_latency(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"),
+                                        _t(spark, root, "opto_trials"))
+
+
+def probe_unit_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Per session and probe, units and QC units with their structures and channel span."""
+    return ops.probe_unit_yield(_t(spark, root, "probe_units"))
+
+
 def opto_raster(spark: SparkSession, root: str) -> DataFrame:
     """QC units' spikes aligned to the opto trials aimed at their probe."""
     return ops.opto_raster(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"),

@@ -227,3 +227,30 @@ def test_session_storage_summary_needs_equal_size(spark):
     assert (r.store, r.n_files, r.total_bytes, r.n_archived, r.archived_bytes, r.unarchived_bytes) == \
         ("npexp", 2, 150, 1, 100, 50)
     assert abs(r.archived_share - 100 / 150) < 1e-12
+
+
+def test_opto_first_spike_latency(spark):
+    units = _units(spark, [(1, "s", "A-1", "ProbeA", 10, "VISp", True, 5.0)])
+    opto = spark.createDataFrame(
+        [("s", "b1", i, 10.0 * i, 10.0 * i + 0.01, "A") for i in range(1, 5)],
+        "session_id string, block string, trial_index long, start_time double, stop_time double, location string")
+    # trial 1: spikes 4 ms and 2 ms after onset (first counts); trial 2: 10 ms; trial 3: 60 ms (outside
+    # the 50 ms window) and one before onset; trial 4: 30 ms
+    times = [10.004, 10.002, 20.010, 30.060, 29.999, 40.030]
+    sp = spark.createDataFrame([("s", "A-1", t) for t in times], "session_id string, unit_name string, spike_time double")
+    (r,) = spikes.opto_first_spike_latency(units, sp, opto).collect()
+    assert (r.n_trials, r.n_responding) == (4, 3)
+    assert abs(r.median_latency_ms - 10.0) < 1e-9 and abs(r.min_latency_ms - 2.0) < 1e-9
+
+
+def test_probe_unit_yield(spark):
+    units = _units(spark, [(1, "s", "A-1", "ProbeA", 10, "VISp", True, 5.0),
+                           (2, "s", "A-2", "ProbeA", 300, "CA1", True, 5.0),
+                           (3, "s", "A-3", "ProbeA", 500, "VISp", False, 5.0),
+                           (4, "s", "A-4", "ProbeA", 20, None, True, 5.0),
+                           (5, "s", "B-1", "ProbeB", 7, "LGd", False, 5.0)])
+    got = {r.probe: r for r in spikes.probe_unit_yield(units).collect()}
+    a, b = got["A"], got["B"]
+    assert (a.n_units, a.n_qc_units, a.qc_structures, a.qc_min_channel, a.qc_max_channel) == \
+        (4, 3, ["CA1", "VISp"], 10, 300)
+    assert (b.n_units, b.n_qc_units, b.qc_structures, b.qc_min_channel) == (1, 0, [], None)
