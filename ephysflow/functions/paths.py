@@ -81,3 +81,18 @@ def glob_to_regex(glob: str, star: str = "[^/]*", question: str = "[^/]") -> str
         else:
             out.append(ch)
     return "^" + "".join(out) + "\\z"
+
+
+def rebase(root: str | Column, rel_path: str | Column) -> Column:
+    """``rel_path`` placed under another store's ``root`` (one ``/`` between them).
+
+    A file's destination on another store keeps its path relative to the
+    session folder.
+    """
+    r = F.lit(root) if isinstance(root, str) else root
+    return F.concat(F.regexp_replace(r, "/+$", ""), F.lit("/"), F.regexp_replace(_c(rel_path), "^/+", ""))
+
+
+def timestamped_name(stem: str | Column, ts: Column, suffix: str = ".txt") -> Column:
+    """``<stem>_<yyyy-MM-dd_HHmm><suffix>``: the name a session's transfer list is saved under."""
+    return F.concat(_c(stem), F.lit("_"), F.date_format(ts, "yyyy-MM-dd_HHmm"), F.lit(suffix))

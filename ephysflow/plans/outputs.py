@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ephysflow.functions import paths
 from ephysflow.operators import catalog, history, spikes, stimuli, storage
 from ephysflow.session import exists
 from ephysflow.sources.tables import read_table
@@ -98,11 +99,18 @@ def run_log_ingest(spark: SparkSession, root: str, out: str) -> None:
     write_table(bad, f"{out}/rig_logs_quarantine")
 
 
-def run_upload_manifests(spark: SparkSession, root: str, out: str) -> None:
-    """Write the manifest table, one manifest text per session, and missing expected items."""
+def run_upload_manifests(spark: SparkSession, root: str, out: str, stamp=None) -> None:
+    """Write the manifest table, one manifest text per session, and missing expected items.
+
+    Texts are named ``<folder>.txt``, or ``<folder>_<yyyy-MM-dd_HHmm>.txt`` when a
+    ``stamp`` (a datetime) is given.  The stamp is a literal fixed when the job
+    is built, so a retried task writes the same name.
+    """
     files, expected = read_table(spark, root, "file_inventory"), read_table(spark, root, "expected_files")
     write_table(storage.upload_manifest(files, expected), f"{out}/upload_manifest")
-    texts = storage.manifest_text(files, expected).select(F.concat("folder", F.lit(".txt")).alias("name"), "text")
+    name = (F.concat("folder", F.lit(".txt")) if stamp is None
+            else paths.timestamped_name("folder", F.lit(stamp).cast("timestamp")))
+    texts = storage.manifest_text(files, expected).select(name.alias("name"), "text")
     write_text_files(texts, "name", "text", f"{out}/manifest_text")
     write_table(storage.missing_files(files, expected).where(F.col("missing")), f"{out}/missing_items")
 

@@ -254,3 +254,14 @@ def test_probe_unit_yield(spark):
     assert (a.n_units, a.n_qc_units, a.qc_structures, a.qc_min_channel, a.qc_max_channel) == \
         (4, 3, ["CA1", "VISp"], 10, 300)
     assert (b.n_units, b.n_qc_units, b.qc_structures, b.qc_min_channel) == (1, 0, [], None)
+
+
+def test_rebase_and_timestamped_name(spark):
+    from ephysflow.functions.paths import rebase, timestamped_name
+
+    df = spark.createDataFrame([("DRpilot_500000_20240101/a/b.dat", dt.datetime(2024, 3, 5, 7, 9, 59))],
+                               "rel_path string, ts timestamp")
+    r = df.select(rebase("/stores/incoming/", "rel_path").alias("dest"),
+                  timestamped_name(F.lit("DRpilot_500000_20240101"), F.col("ts")).alias("name")).first()
+    assert r.dest == "/stores/incoming/DRpilot_500000_20240101/a/b.dat"
+    assert r.name == "DRpilot_500000_20240101_2024-03-05_0709.txt"

@@ -166,3 +166,9 @@ def test_ready_session_gets_a_trigger_file(spark, work):
     assert got["DRpilot_500000_20240108"][0] is False
     assert os.listdir(f"{work}/out/ready_triggers") == [f"{ready}.ecp"]
     assert open(f"{work}/out/ready_triggers/{ready}.ecp").read() == f"sessionid: {ready}\nlocation: 'incoming'"
+
+
+def test_upload_manifest_texts_with_stamp(spark, work):
+    outputs.run_upload_manifests(spark, data_root("sf0.01"), work, stamp=dt.datetime(2024, 3, 5, 7, 9))
+    names = os.listdir(f"{work}/manifest_text")
+    assert names and all(n.endswith("_2024-03-05_0709.txt") for n in names)
