@@ -41,6 +41,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_tables_matching(spark: SparkSession, root: str, pattern: str) -> dict[str, DataFrame]:
+    """Every ``<name>.parquet`` table below ``root`` whose name contains ``pattern``.
+
+    For example ``"trials"`` gives the behavior and the opto-tagging trial
+    tables.  Only the folder listing is read on the driver (names, not rows);
+    each table comes back as a lazy DataFrame.
+    """
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*{pattern}*.parquet")) or []
+    names = sorted(st.getPath().getName()[:-len(".parquet")] for st in found)
+    return {name: read_table(spark, root, name) for name in names}
+
+
 def spikes_from_trains(trains: DataFrame, times: str = "spike_times") -> DataFrame:
     """Per-unit spike-time arrays (as analysis code stores them) to the long spike table.
 

@@ -98,3 +98,13 @@ def test_sweep_grid_matches_product(spark, pos, tf, sf, contrast, step, runs):
     want = [(run, i, *combo) for run in range(max(runs, 0))
             for i, combo in enumerate(itertools.product(pos, tf, sf, oris, contrast))]
     assert got == want
+
+
+def test_tables_by_name_pattern(spark):
+    from ephysflow.sources.tables import read_tables_matching
+    from oracle import data_root
+
+    tables = read_tables_matching(spark, data_root("sf0.01"), "trials")
+    assert sorted(tables) == ["opto_trials", "task_trials"]
+    assert "trial_index" in tables["task_trials"].columns
+    assert read_tables_matching(spark, data_root("sf0.01"), "no_such_table") == {}
