@@ -41,6 +41,30 @@ def _floor_div(value: Column, width: int | float) -> Column:
     return F.floor(value / F.lit(width)).cast("long")
 
 
+# Opto-tagging blocks cover a small part of each recording, so the opto jobs
+# semi-join spikes against the (session, bucket) keys of their windows before
+# the range join: only spikes near some light pulse are shuffled.  The key set
+# is broadcast; it is counted first and used only below this many keys (a few
+# tens of MB on every executor).  Above it the range join runs on all spikes,
+# as it would without the filter.  Behavior trials follow each other through
+# most of a session, so trial alignment skips the filter: there it would
+# remove little and cost a job.
+MAX_PREFILTER_KEYS = 2_000_000
+
+
+def keep_window_buckets(points: DataFrame, windows: DataFrame, limit: int = MAX_PREFILTER_KEYS) -> DataFrame:
+    """``points`` restricted to the ``(session_id, bucket)`` keys that some window touches.
+
+    The semi join runs map-side against a broadcast key set, before any
+    shuffle of the points.  It changes no result: the range join needs
+    equal keys anyway.
+    """
+    keys = windows.select("session_id", "bucket").distinct()
+    if keys.limit(limit + 1).count() > limit:
+        return points
+    return points.join(F.broadcast(keys), ["session_id", "bucket"], "left_semi")
+
+
 # --------------------------------------------------------------------------- ingest
 
 def spike_ingest(spikes: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -249,7 +273,7 @@ def opto_raster(units: DataFrame, spikes: DataFrame, opto: DataFrame,
     lo = F.col("start_time") - F.lit(pre_s)
     hi = F.col("stop_time") + F.lit(post_s) - F.col("duration")
     windows = _unit_trial_windows(units, opto, lo, hi, bucket_s, True)
-    points = spikes.withColumn("bucket", _floor_div(F.col("spike_time"), bucket_s))
+    points = keep_window_buckets(spikes.withColumn("bucket", _floor_div(F.col("spike_time"), bucket_s)), windows)
     return (points.join(windows, ["session_id", "unit_name", "bucket"])
             .where((F.col("spike_time") >= F.col("lo")) & (F.col("spike_time") < F.col("hi")))
             .select("session_id", "unit_name", "block", "trial_index", "duration",
@@ -264,8 +288,8 @@ def opto_psth(units: DataFrame, spikes: DataFrame, opto: DataFrame, pre_us: int
     hi = start_us + F.lit(post_us - 1)
     windows = (_unit_trial_windows(units, opto, lo, hi, bucket_us, False)
                .withColumn("start_us", start_us))
-    points = (spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
-              .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)))
+    points = keep_window_buckets(spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
+                                 .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), windows)
     rel = F.col("t_us") - F.col("start_us")
     counts = (points.join(windows, ["session_id", "unit_name", "bucket"])
               .where((rel >= -pre_us) & (rel < post_us))
@@ -301,8 +325,8 @@ def opto_tagged_units(units: DataFrame, spikes: DataFrame, opto: DataFrame, evok
     start_us = to_us("start_time")
     windows = (_unit_trial_windows(units, opto, start_us, start_us + F.lit(evoked_us - 1), bucket_us, False)
                .withColumn("start_us", start_us))
-    points = (spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
-              .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)))
+    points = keep_window_buckets(spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
+                                 .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), windows)
     rel = F.col("t_us") - F.col("start_us")
     evoked = (points.join(windows, ["session_id", "unit_name", "bucket"])
               .where((rel >= 0) & (rel < evoked_us))
@@ -341,8 +365,8 @@ def opto_first_spike_latency(units: DataFrame, spikes: DataFrame, opto: DataFram
     start_us = to_us("start_time")
     windows = (_unit_trial_windows(units, opto, start_us, start_us + F.lit(window_us - 1), bucket_us, False)
                .withColumn("start_us", start_us))
-    points = (spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
-              .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)))
+    points = keep_window_buckets(spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
+                                 .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), windows)
     rel = F.col("t_us") - F.col("start_us")
     first = (points.join(windows, ["session_id", "unit_name", "bucket"])
              .where((rel >= 0) & (rel < window_us))

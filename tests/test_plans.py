@@ -30,3 +30,17 @@ def test_population_histogram_scans_spikes_once(spark):
     plan = _plan(spikes.spike_histogram(spark, data_root("sf0.01")))
     assert plan.count("spike_events.parquet") == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_opto_spikes_filtered_before_the_shuffle(spark):
+    plan = _plan(spikes.opto_psth(spark, data_root("sf0.01")))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_prefilter_skipped_above_the_key_limit(spark):
+    from ephysflow.operators.spikes import keep_window_buckets
+
+    points = spark.createDataFrame([("s", 1, 1)], "session_id string, bucket long, t_us long")
+    windows = spark.createDataFrame([("s", 2)], "session_id string, bucket long")
+    assert keep_window_buckets(points, windows, limit=0) is points
+    assert keep_window_buckets(points, windows).count() == 0
