@@ -124,25 +124,49 @@ def subject_state_stream(spark: SparkSession, root: str, work: str) -> DataFrame
 
 # --------------------------------------------------------------------------- spike histogram
 
+def spike_count_rows(spikes: DataFrame) -> DataFrame:
+    """Spike rows counted per (session, probe, second); probe = first character of the unit name."""
+    return (spikes.groupBy("session_id", F.substring("unit_name", 1, 1).alias("probe"),
+                           F.floor("spike_time").cast("long").alias("second"))
+            .agg(F.count(F.lit(1)).alias("n_spikes")))
+
+
+def write_partial_counts(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Write one micro-batch's counts as the ``batch_id`` partition of ``table``.
+
+    Only that partition is replaced (dynamic partition overwrite), so a batch
+    replayed after a failure rewrites its own counts and nothing is counted
+    twice.
+    """
+    (spike_count_rows(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(table))
+
+
 def track_spike_counts(spark: SparkSession, root: str, table: str, checkpoint: str) -> None:
-    """Running spike counts per (session, probe, second), updated as spike rows arrive.
+    """Spike counts per (session, probe, second), extended as spike rows arrive.
 
-    Counts are partial-aggregated per micro-batch and merged in the state
-    store; no row is dropped for arriving late.
+    No streaming state is kept: each micro-batch counts its own rows
+    (partially aggregated per task, one shuffle) and writes them as its own
+    partition of ``table``.  The current count of a bin is the sum over all
+    partitions, so rows arriving late for an old bin simply add to it, and
+    the state store does not grow with every second of every recording.
     """
     spikes = read_stream(spark, root, "spike_events")
-    counts = (spikes.groupBy("session_id", F.substring("unit_name", 1, 1).alias("probe"),
-                             F.floor("spike_time").cast("long").alias("second"))
-              .agg(F.count(F.lit(1)).alias("n_spikes")))
-    _run(counts, lambda b, i: _append_versioned(b, i, table), checkpoint)
+    _run(spikes, lambda b, i: write_partial_counts(b, i, table), checkpoint, "append")
+
+
+def current_spike_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Counts per (session, probe, second) over every batch written so far."""
+    return (spark.read.parquet(table).groupBy("session_id", "probe", "second")
+            .agg(F.sum("n_spikes").cast("long").alias("n_spikes")))
 
 
 def spike_histogram_stream(spark: SparkSession, root: str, work: str) -> DataFrame:
     """Run the spike counter into ``work`` and return the counts per bin."""
     table = f"{work}/spike_counts"
     track_spike_counts(spark, root, table, f"{work}/_checkpoints/spike_counts")
-    return (spark.read.parquet(table).groupBy("session_id", "probe", "second")
-            .agg(F.max("n_spikes").alias("n_spikes")))
+    return current_spike_counts(spark, table)
 
 
 # --------------------------------------------------------------------------- reference SQL

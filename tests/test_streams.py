@@ -50,3 +50,32 @@ def test_rig_event_ingest_survives_restart(spark):
         assert table.where(F.col("subject") != F.trim("subject")).count() == 0
     finally:
         shutil.rmtree(work)
+
+
+def test_spike_counts_survive_restart_and_replay(spark):
+    """Spikes arriving in two files, a restart, a rerun, and one batch written twice: exact counts."""
+    work = tempfile.mkdtemp(prefix="ephysflow-test-")
+    try:
+        src = os.path.join(data_root("sf0.01"), "spike_events.parquet")
+        root = os.path.join(work, "in")
+        table_dir = os.path.join(root, "spike_events.parquet")
+        os.makedirs(table_dir)
+        con = duckdb.connect()
+        # the first file holds the spikes before 1000 s, the second the rest, late rows for early bins included
+        con.execute(f"COPY (SELECT * FROM read_parquet('{src}') WHERE spike_time < 1000) "
+                    f"TO '{table_dir}/part-0.parquet' (FORMAT parquet)")
+        out, ckpt = os.path.join(work, "counts"), os.path.join(work, "ckpt")
+        jobs.track_spike_counts(spark, root, out, ckpt)
+        con.execute(f"COPY (SELECT * FROM read_parquet('{src}') WHERE spike_time >= 1000 "
+                    f"UNION ALL SELECT * FROM read_parquet('{src}') WHERE spike_time < 1000 LIMIT 50) "
+                    f"TO '{table_dir}/part-1.parquet' (FORMAT parquet)")
+        jobs.track_spike_counts(spark, root, out, ckpt)
+        jobs.track_spike_counts(spark, root, out, ckpt)
+        # a replayed batch rewrites its own partition
+        replay = spark.read.parquet(f"{table_dir}/part-1.parquet")
+        jobs.write_partial_counts(replay, 1, out)
+        got = jobs.current_spike_counts(spark, out)
+        want = duckdb_frame(root, jobs.SPIKE_HISTOGRAM_STREAM_SQL)
+        assert_same(got, want)
+    finally:
+        shutil.rmtree(work)
