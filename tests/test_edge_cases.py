@@ -265,3 +265,40 @@ def test_rebase_and_timestamped_name(spark):
                   timestamped_name(F.lit("DRpilot_500000_20240101"), F.col("ts")).alias("name")).first()
     assert r.dest == "/stores/incoming/DRpilot_500000_20240101/a/b.dat"
     assert r.name == "DRpilot_500000_20240101_2024-03-05_0709.txt"
+
+
+def test_canonical_name_rules(spark):
+    folder = "DRpilot_500000_20240101"
+    names_in = ["rig.h5", "Behavior_2024.mp4", "EYE_cam.json", "Face_a.avi", "motor_locs_x.csv",
+                "x_brain_surface_image_left.png", "notes.txt", "Behavior_motor.csv"]
+    rows = [("npexp", folder, n, 1, TS, TS, False, False) for n in names_in]
+    rows += [("npexp", folder, "sub/rig.h5", 1, TS, TS, False, False),   # not top level
+             ("npexp", folder, "rig.h5", 1, TS, TS, False, False)]       # listed twice
+    got = {r.rel_path: (r.canonical_name, r.rule) for r in rig.canonical_name(_files(spark, rows)).collect()}
+    assert got == {
+        "rig.h5": (f"{folder}.sync", "sync"),
+        "Behavior_2024.mp4": (f"{folder}.behavior.mp4", "camera"),
+        "EYE_cam.json": (f"{folder}.eye.json", "camera"),
+        "Face_a.avi": ("Face_a.avi", None),
+        "motor_locs_x.csv": (f"{folder}.motor-locs.csv", "motor_log"),
+        "x_brain_surface_image_left.png": (f"{folder}_surface-image2-left.png", "surface_image"),
+        "notes.txt": ("notes.txt", None),
+        "Behavior_motor.csv": (f"{folder}.motor-locs.csv", "motor_log"),
+    }
+
+
+def test_script_params_per_workflow(spark):
+    import json
+
+    sessions = spark.createDataFrame([("500000", "s_hab", "hab"), ("500000", "s_pre", "pretest"),
+                                      ("500000", "s_eph", "ephys")],
+                                     "subject string, session_id string, workflow string")
+    got = {(r.session_id, r.script): json.loads(r.params_json) for r in rig.script_params(sessions).collect()}
+    assert sorted(s for (sid, s) in got if sid == "s_hab") == ["behavior", "mapping", "replay"]
+    assert sorted(s for (sid, s) in got if sid == "s_eph") == ["behavior", "mapping", "optotagging", "replay"]
+    assert got[("s_pre", "behavior")]["max_task_duration_min"] == 1
+    assert got[("s_pre", "mapping")]["max_mapping_duration_min"] == 1
+    assert got[("s_pre", "optotagging")]["operation_mode"] == "pretest"
+    assert got[("s_eph", "optotagging")] == {"mouseID": "500000", "level_list": [1.0, 1.2, 1.3]}
+    assert "max_task_duration_min" not in got[("s_eph", "behavior")]
+    assert got[("s_eph", "behavior")]["task"] == {"id": "replay", "sub_id": "behavior"}
