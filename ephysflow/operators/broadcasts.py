@@ -1,0 +1,26 @@
+"""Broadcast joins behind a row-count check.
+
+Adaptive execution broadcasts a join side only below a byte threshold
+(10 MB by default).  The unit table of a large lab is bigger than that, yet
+it is tiny next to the spike table.  When it is broadcast, spikes meet their
+units inside each scan task and are never shuffled for that join.  The side
+is counted first, up to the bound, and the hint is given only below it.
+Above the bound the join is left to the shuffled plan, where adaptive
+execution still splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Unit keys (session id, unit name, a short label) take well under 100 bytes
+# each in a broadcast hash table: two million of them stay within about 200 MB.
+MAX_BROADCAST_UNITS = 2_000_000
+
+
+def broadcast_if_at_most(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    if df.limit(max_rows + 1).count() > max_rows:
+        return df
+    return F.broadcast(df)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ephysflow.functions.names import probe_letter
+from ephysflow.operators.broadcasts import MAX_BROADCAST_UNITS, broadcast_if_at_most
 
 US_PER_S = 1_000_000
 
@@ -73,10 +74,11 @@ def spike_ingest(spikes: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFr
     Returns ``(clean, quarantine)``.  ``clean`` holds one row per distinct
     ``(session_id, unit_name, t_us)`` of a unit listed in ``units``; exact
     repeats collapse.  ``quarantine`` holds the raw rows of unknown units.
-    The known-unit test is a semi join against the unit keys (a small side
-    that adaptive execution broadcasts once its runtime size is known).
+    The known-unit test is a semi join against the unit keys, broadcast when
+    their count is within :data:`MAX_BROADCAST_UNITS`, so spikes are filtered
+    inside the scan tasks and shuffled only once, for the distinct.
     """
-    keys = units.select("session_id", "unit_name").distinct()
+    keys = broadcast_if_at_most(units.select("session_id", "unit_name").distinct(), MAX_BROADCAST_UNITS)
     longs = spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
     clean = longs.join(keys, ["session_id", "unit_name"], "left_semi").distinct()
     quarantine = spikes.join(keys, ["session_id", "unit_name"], "left_anti")
@@ -451,7 +453,8 @@ def spike_histogram(units: DataFrame, spikes: DataFrame, bin_s: float = 1.0,
     u = units
     if channels is not None:
         u = u.where(F.col("peak_channel").between(channels[0], channels[1]))
-    u = u.select("session_id", "unit_name", probe_letter("device_name").alias("probe"))
+    u = broadcast_if_at_most(u.select("session_id", "unit_name", probe_letter("device_name").alias("probe")),
+                             MAX_BROADCAST_UNITS)
     counts = (spikes.join(u, ["session_id", "unit_name"])
               .groupBy("session_id", "probe", F.floor(F.col("spike_time") / F.lit(bin_s)).alias("bin"))
               .agg(F.count(F.lit(1)).alias("n_spikes"))

@@ -44,3 +44,17 @@ def test_prefilter_skipped_above_the_key_limit(spark):
     windows = spark.createDataFrame([("s", 2)], "session_id string, bucket long")
     assert keep_window_buckets(points, windows, limit=0) is points
     assert keep_window_buckets(points, windows).count() == 0
+
+
+def test_unit_side_broadcast_behind_a_count(spark):
+    from ephysflow.operators.broadcasts import broadcast_if_at_most
+
+    units = spark.createDataFrame([("s", "A-1"), ("s", "A-2")], "session_id string, unit_name string")
+    assert broadcast_if_at_most(units, 1) is units
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(spikes.spike_ingest(spark, data_root("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
