@@ -537,6 +537,43 @@ def session_qc_summary(units: DataFrame, spikes: DataFrame) -> DataFrame:
     return out.withColumn("consistent", (F.col("n_silent_units") == 0) & (F.col("n_unknown_units") == 0))
 
 
+def unit_isi_violations(units: DataFrame, spikes: DataFrame, refractory_us: int = 1_500,
+                        bucket_us: int = 10_000_000) -> DataFrame:
+    """Per unit: distinct spike times, consecutive intervals shorter than ``refractory_us``, and their share.
+
+    A check of spike sorting against the stored ``isi_violations_ratio``.
+    Spike times are integer microseconds, repeats collapse.  No task ever
+    orders a whole unit's spikes: times are gathered per unit and time bucket
+    into sorted distinct arrays (``collect_set`` merges map-side, so repeated
+    rows collapse before the shuffle; an array is bounded by one bucket's
+    duration), intervals inside a bucket come from neighbouring array
+    elements, and the one interval across each bucket edge comes from a
+    ``lag`` over one summary row per bucket.
+    """
+    t_us = to_us("spike_time")
+    per_bucket = (spikes.select("session_id", "unit_name", t_us.alias("t_us"))
+                  .groupBy("session_id", "unit_name", _floor_div(F.col("t_us"), bucket_us).alias("bucket"))
+                  .agg(F.array_sort(F.collect_set("t_us")).alias("ts")))
+    n = F.size("ts")
+    gaps = F.zip_with(F.slice("ts", 2, F.greatest(n - 1, F.lit(1))), F.slice("ts", 1, F.greatest(n - 1, F.lit(1))),
+                      lambda later, earlier: later - earlier)
+    inner = F.size(F.filter(gaps, lambda g: g < refractory_us))
+    summary = per_bucket.select("session_id", "unit_name", "bucket", n.alias("n"),
+                                F.when(n > 1, inner).otherwise(F.lit(0)).alias("inner"),
+                                F.element_at("ts", 1).alias("first_us"), F.element_at("ts", -1).alias("last_us"))
+    edge = F.col("first_us") - F.lag("last_us").over(Window.partitionBy("session_id", "unit_name").orderBy("bucket"))
+    counts = (summary.withColumn("edge_violation", F.coalesce((edge < refractory_us).cast("int"), F.lit(0)))
+              .groupBy("session_id", "unit_name")
+              .agg(F.sum("n").alias("n_spikes"), (F.sum("inner") + F.sum("edge_violation")).alias("n_violations")))
+    n_spikes = F.coalesce(F.col("n_spikes"), F.lit(0)).cast("long")
+    n_viol = F.coalesce(F.col("n_violations"), F.lit(0)).cast("long")
+    return (units.select("session_id", "unit_name", "isi_violations_ratio")
+            .join(counts, ["session_id", "unit_name"], "left")
+            .select("session_id", "unit_name", n_spikes.alias("n_spikes"), n_viol.alias("n_violations"),
+                    F.when(n_spikes > 1, n_viol / (n_spikes - 1)).alias("violation_fraction"),
+                    "isi_violations_ratio"))
+
+
 def structure_unit_summary(units: DataFrame) -> DataFrame:
     """Per structure acronym (null its own group): units, QC units, fraction, mean rate."""
     return (units.groupBy("structure_acronym")
@@ -794,3 +831,15 @@ SELECT session_id, right(device_name, 1) AS probe, count(*) AS n_units,
        max(peak_channel) FILTER (WHERE default_qc) AS qc_max_channel
 FROM probe_units GROUP BY ALL
 """
+
+UNIT_ISI_VIOLATIONS_SQL = """
+WITH s AS (SELECT DISTINCT session_id, unit_name, CAST(round(spike_time * 1e6) AS BIGINT) AS t_us FROM spike_events),
+d AS (SELECT session_id, unit_name,
+             t_us - lag(t_us) OVER (PARTITION BY session_id, unit_name ORDER BY t_us) AS dt FROM s),
+c AS (SELECT session_id, unit_name, count(*) AS n_spikes, count(*) FILTER (WHERE dt < 1500) AS n_violations
+      FROM d GROUP BY ALL)
+SELECT u.session_id, u.unit_name, coalesce(c.n_spikes, 0) AS n_spikes, coalesce(c.n_violations, 0) AS n_violations,
+       CASE WHEN coalesce(c.n_spikes, 0) > 1 THEN c.n_violations / (c.n_spikes - 1) END AS violation_fraction,
+       u.isi_violations_ratio
+FROM probe_units u LEFT JOIN c USING (session_id, unit_name)
+"""

@@ -127,3 +127,8 @@ def session_qc_summary(spark: SparkSession, root: str) -> DataFrame:
 def structure_unit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per brain structure: units, QC units and mean firing rate."""
     return ops.structure_unit_summary(_t(spark, root, "probe_units"))
+
+
+def unit_isi_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Per unit, refractory-period violations recomputed from spikes, beside the stored ratio."""
+    return ops.unit_isi_violations(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"))

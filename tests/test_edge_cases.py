@@ -302,3 +302,17 @@ def test_script_params_per_workflow(spark):
     assert got[("s_eph", "optotagging")] == {"mouseID": "500000", "level_list": [1.0, 1.2, 1.3]}
     assert "max_task_duration_min" not in got[("s_eph", "behavior")]
     assert got[("s_eph", "behavior")]["task"] == {"id": "replay", "sub_id": "behavior"}
+
+
+def test_isi_violations_across_bucket_edges(spark):
+    units = spark.createDataFrame(
+        [("s", "A-1", 0.1), ("s", "A-2", 0.0), ("s", "A-3", 0.0)],
+        "session_id string, unit_name string, isi_violations_ratio double")
+    # A-1: 9.9995 and 10.0005 straddle a 10 s bucket edge 1 ms apart (a violation); 10.0005 repeats
+    # exactly (collapses); 10.0030 is 2.5 ms later (no violation); 25.0 sits alone in a later bucket.
+    # A-2 fires once, A-3 never.
+    times = [("A-1", 9.9995), ("A-1", 10.0005), ("A-1", 10.0005), ("A-1", 10.0030), ("A-1", 25.0), ("A-2", 3.0)]
+    sp = spark.createDataFrame([("s", u, t) for u, t in times], "session_id string, unit_name string, spike_time double")
+    got = {r.unit_name: (r.n_spikes, r.n_violations, r.violation_fraction)
+           for r in spikes.unit_isi_violations(units, sp).collect()}
+    assert got == {"A-1": (4, 1, 1 / 3), "A-2": (1, 0, None), "A-3": (0, 0, None)}
