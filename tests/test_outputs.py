@@ -172,3 +172,33 @@ def test_upload_manifest_texts_with_stamp(spark, work):
     outputs.run_upload_manifests(spark, data_root("sf0.01"), work, stamp=dt.datetime(2024, 3, 5, 7, 9))
     names = os.listdir(f"{work}/manifest_text")
     assert names and all(n.endswith("_2024-03-05_0709.txt") for n in names)
+
+
+def test_log_cleanup_stimulus_queue_and_catalog_outputs(spark, work):
+    root = data_root("sf0.01")
+    read = spark.read.parquet
+
+    outputs.run_log_ingest(spark, root, work)
+    n_lines = read(f"{root}/rig_logs.parquet").count()
+    n_parsed, n_bad = read(f"{work}/rig_logs").count(), read(f"{work}/rig_logs_quarantine").count()
+    assert n_parsed > 0 and n_parsed + n_bad == n_lines
+
+    outputs.run_incoming_cleanup(spark, root, work)
+    plan = read(f"{work}/incoming_cleanup_plan")
+    per_folder = read(f"{work}/reclaimable")
+    assert plan.count() > 0
+    assert per_folder.agg(F.sum("bytes")).first()[0] == plan.agg(F.sum("size")).first()[0]
+
+    outputs.run_stimulus_outputs(spark, root, work)
+    assert glob.glob(f"{work}/sweeps/session_id=*")
+    assert read(f"{work}/frame_lists").count() == read(f"{root}/stim_blocks.parquet").count()
+
+    outputs.run_job_queue(spark, root, None, f"{work}/queue1")
+    outputs.run_job_queue(spark, root, f"{work}/queue1", f"{work}/queue2")
+    q1, q2 = read(f"{work}/queue1"), read(f"{work}/queue2")
+    assert q1.count() > 0 and q1.exceptAll(q2).count() == 0 and q2.exceptAll(q1).count() == 0
+    assert q2.groupBy("queue", "session_id").count().where("count > 1").count() == 0
+
+    outputs.run_catalog(spark, root, f"{work}/catalog")
+    cat = read(f"{work}/catalog")
+    assert cat.count() > 0 and cat.groupBy("folder").count().where("count > 1").count() == 0
