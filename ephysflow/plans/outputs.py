@@ -78,6 +78,13 @@ def run_spike_ingest(spark: SparkSession, root: str, out: str) -> int:
     """
     raw = read_table(spark, root, "spike_events")
     clean, quarantine = spikes.spike_ingest(raw, read_table(spark, root, "probe_units"))
+    # Range partitions over (session, unit, time): each task writes a contiguous
+    # key range, so a session lands in as many files as its size needs (not one
+    # file per task and session), a very large session still spreads over many
+    # tasks, and sorted files give tight min/max statistics per unit.
+    keys = ["session_id", "unit_name", "t_us"]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clean = clean.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     write_table(clean, f"{out}/spikes", partition_by="session_id")
     write_table(quarantine, f"{out}/spikes_quarantine")
     return spikes.repeated_spike_rows(raw).first()["repeated_rows"]

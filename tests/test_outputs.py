@@ -33,6 +33,10 @@ def test_spike_ingest_outputs(spark, work):
     assert clean.count() + repeated <= raw.count()
     assert quarantine.count() > 0
     assert clean.groupBy("session_id", "unit_name", "t_us").count().where("count > 1").count() == 0
+    # range-partitioned writes: no session is scattered over every task's files
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_session = [len(glob.glob(f"{d}/*.parquet")) for d in glob.glob(f"{work}/spikes/session_id=*")]
+    assert per_session and sum(per_session) <= len(per_session) + n_tasks
 
 
 def test_text_files_have_no_trailing_newline(spark, work):
