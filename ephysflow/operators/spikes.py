@@ -538,7 +538,7 @@ def session_qc_summary(units: DataFrame, spikes: DataFrame) -> DataFrame:
 
 
 def unit_isi_violations(units: DataFrame, spikes: DataFrame, refractory_us: int = 1_500,
-                        bucket_us: int = 10_000_000) -> DataFrame:
+                        bucket_us: int = 60_000_000) -> DataFrame:
     """Per unit: distinct spike times, consecutive intervals shorter than ``refractory_us``, and their share.
 
     A check of spike sorting against the stored ``isi_violations_ratio``.

@@ -314,5 +314,5 @@ def test_isi_violations_across_bucket_edges(spark):
     times = [("A-1", 9.9995), ("A-1", 10.0005), ("A-1", 10.0005), ("A-1", 10.0030), ("A-1", 25.0), ("A-2", 3.0)]
     sp = spark.createDataFrame([("s", u, t) for u, t in times], "session_id string, unit_name string, spike_time double")
     got = {r.unit_name: (r.n_spikes, r.n_violations, r.violation_fraction)
-           for r in spikes.unit_isi_violations(units, sp).collect()}
+           for r in spikes.unit_isi_violations(units, sp, bucket_us=10_000_000).collect()}
     assert got == {"A-1": (4, 1, 1 / 3), "A-2": (1, 0, None), "A-3": (0, 0, None)}
