@@ -53,6 +53,25 @@ def workflow_timeline(events: DataFrame) -> DataFrame:
     return out.withColumn("total_s", total)
 
 
+def workflow_stage_durations(events: DataFrame) -> DataFrame:
+    """One row per recorded session and stage between consecutive milestones, with its length.
+
+    Stage ``i`` runs from milestone ``i`` to milestone ``i + 1`` of the
+    timeline (start, head-frame entry, cartridge lowered, probe insertion,
+    head-frame exit, completion).  ``seconds`` is null when either milestone
+    is missing; a negative value flags milestones recorded out of order.
+    Built from the timeline's one row per session with narrow operations only.
+    """
+    cols = [c for _, c in MILESTONES]
+    stages = F.array(*[
+        F.struct(F.lit(i + 1).alias("stage_index"), F.lit(cols[i]).alias("from_milestone"),
+                 F.lit(cols[i + 1]).alias("to_milestone"),
+                 _seconds_between(F.col(cols[i]), F.col(cols[i + 1])).alias("seconds"))
+        for i in range(len(cols) - 1)])
+    return (workflow_timeline(events)
+            .select("session_id", "subject", "workflow", F.inline(stages)))
+
+
 def session_times(events: DataFrame) -> DataFrame:
     """Latest event time per (subject, project, session, workflow), pretests and test mouse excluded."""
     ev = clean_events(events).where(F.col("session_id").isNotNull() & (F.col("workflow") != "pretest")
@@ -247,3 +266,18 @@ LOG_LEVEL_COUNTS_SQL = f"""
 WITH {_LOG_PARSE_SQL}
 SELECT date_trunc('hour', ts) AS hour, logger, level, count(*) AS n FROM r WHERE ok GROUP BY ALL
 """
+
+WORKFLOW_STAGE_DURATIONS_SQL = f"""
+WITH t AS ({WORKFLOW_TIMELINE_SQL})
+SELECT session_id, subject, workflow, 1 AS stage_index, 'workflow_start_time' AS from_milestone,
+       'head_frame_entry_time' AS to_milestone,
+       (epoch_us(head_frame_entry_time) - epoch_us(workflow_start_time)) / 1e6 AS seconds FROM t
+UNION ALL SELECT session_id, subject, workflow, 2, 'head_frame_entry_time', 'cartridge_lower_time',
+       (epoch_us(cartridge_lower_time) - epoch_us(head_frame_entry_time)) / 1e6 FROM t
+UNION ALL SELECT session_id, subject, workflow, 3, 'cartridge_lower_time', 'probe_insertion_start_time',
+       (epoch_us(probe_insertion_start_time) - epoch_us(cartridge_lower_time)) / 1e6 FROM t
+UNION ALL SELECT session_id, subject, workflow, 4, 'probe_insertion_start_time', 'head_frame_exit_time',
+       (epoch_us(head_frame_exit_time) - epoch_us(probe_insertion_start_time)) / 1e6 FROM t
+UNION ALL SELECT session_id, subject, workflow, 5, 'head_frame_exit_time', 'workflow_complete_time',
+       (epoch_us(workflow_complete_time) - epoch_us(head_frame_exit_time)) / 1e6 FROM t
+"""

@@ -46,3 +46,8 @@ def log_ingest(spark: SparkSession, root: str) -> DataFrame:
 def log_level_counts(spark: SparkSession, root: str) -> DataFrame:
     """Parsed rig log records per hour, logger and level."""
     return ops.log_level_counts(_t(spark, root, "rig_logs"))
+
+
+def workflow_stage_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Per recorded session, the length of each stage between consecutive workflow milestones."""
+    return ops.workflow_stage_durations(read_table(spark, root, "rig_events"))
