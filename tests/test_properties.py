@@ -108,3 +108,38 @@ def test_tables_by_name_pattern(spark):
     assert sorted(tables) == ["opto_trials", "task_trials"]
     assert "trial_index" in tables["task_trials"].columns
     assert read_tables_matching(spark, data_root("sf0.01"), "no_such_table") == {}
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(spike_us=st.lists(st.tuples(st.sampled_from(["A-1", "A-2"]), st.integers(0, 60_000)), max_size=40),
+       bucket_us=st.integers(500, 20_000), refractory_us=st.integers(1, 3_000))
+def test_isi_violations_match_brute_force(spark, spike_us, bucket_us, refractory_us):
+    units = spark.createDataFrame([("s", "A-1", 0.0), ("s", "A-2", 0.0)],
+                                  "session_id string, unit_name string, isi_violations_ratio double")
+    sp = spark.createDataFrame([("s", u, t / 1e6) for u, t in spike_us],
+                               "session_id string, unit_name string, spike_time double")
+    got = {r.unit_name: (r.n_spikes, r.n_violations) for r in
+           spikes.unit_isi_violations(units, sp, refractory_us=refractory_us, bucket_us=bucket_us).collect()}
+    want = {}
+    for unit in ("A-1", "A-2"):
+        ts = sorted({t for u, t in spike_us if u == unit})
+        want[unit] = (len(ts), sum(1 for a, b in zip(ts, ts[1:]) if b - a < refractory_us))
+    assert got == want
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seconds=st.lists(st.tuples(st.sampled_from(["A-1", "B-1"]), st.floats(-5, 40)), max_size=40))
+def test_population_histogram_matches_brute_force(spark, seconds):
+    import math
+
+    units = spark.createDataFrame([("s", "A-1", "ProbeA"), ("s", "B-1", "ProbeB")],
+                                  "session_id string, unit_name string, device_name string")
+    sp = spark.createDataFrame([("s", u, t) for u, t in seconds],
+                               "session_id string, unit_name string, spike_time double")
+    got = sorted((r.probe, r.bin, r.n_spikes) for r in spikes.spike_histogram(units, sp).collect())
+    want = []
+    for probe, unit in (("A", "A-1"), ("B", "B-1")):
+        bins = [math.floor(t) for u, t in seconds if u == unit]
+        top = max(bins, default=-1)
+        want += [(probe, b, bins.count(b)) for b in range(0, top + 1)]
+    assert got == sorted(want)
