@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # Unit keys (session id, unit name, a short label) take well under 100 bytes
 # each in a broadcast hash table: two million of them stay within about 200 MB.
 MAX_BROADCAST_UNITS = 2_000_000
+# Behavior-trial windows (session, trial, onset, bucket and a few condition
+# labels) are of the same size per row.
+MAX_BROADCAST_WINDOWS = 2_000_000
 
 
 def broadcast_if_at_most(df: DataFrame, max_rows: int) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ephysflow.functions.names import probe_letter
-from ephysflow.operators.broadcasts import MAX_BROADCAST_UNITS, broadcast_if_at_most
+from ephysflow.operators.broadcasts import MAX_BROADCAST_UNITS, MAX_BROADCAST_WINDOWS, broadcast_if_at_most
 
 US_PER_S = 1_000_000
 
@@ -154,6 +154,9 @@ def align_spikes(spikes: DataFrame, trials: DataFrame, pre_us: int = 500_000,
     windows = onsets.withColumn(
         "bucket", F.explode(F.sequence(_floor_div(F.col("onset_us") - pre_us, width),
                                        _floor_div(F.col("onset_us") + post_us - 1, width))))
+    # At most two or three rows per trial: counted, then broadcast below the
+    # bound, so spikes are matched inside their scan tasks.
+    windows = broadcast_if_at_most(windows, MAX_BROADCAST_WINDOWS)
     points = (spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
               .withColumn("bucket", _floor_div(F.col("t_us"), width)))
     offset = F.col("t_us") - F.col("onset_us")
