@@ -168,7 +168,12 @@ def upload_manifest(files: DataFrame, expected: DataFrame) -> DataFrame:
 
 def manifest_text(files: DataFrame, expected: DataFrame) -> DataFrame:
     """Per session, the manifest text: sorted paths, platform JSON last, newline-joined."""
-    paths = (upload_manifest(files, expected).select("folder", "rel_path").distinct()
+    return manifest_texts(upload_manifest(files, expected))
+
+
+def manifest_texts(manifest: DataFrame) -> DataFrame:
+    """The manifest text of each session of an already built upload manifest."""
+    paths = (manifest.select("folder", "rel_path").distinct()
              .groupBy("folder").agg(F.sort_array(F.collect_list("rel_path")).alias("paths")))
     platform = F.concat(F.col("folder"), F.lit("_platformD1.json"))
     ordered = F.concat(F.filter("paths", lambda p: p != platform), F.filter("paths", lambda p: p == platform))

@@ -114,11 +114,15 @@ def run_upload_manifests(spark: SparkSession, root: str, out: str, stamp=None) -
     is built, so a retried task writes the same name.
     """
     files, expected = read_table(spark, root, "file_inventory"), read_table(spark, root, "expected_files")
-    write_table(storage.upload_manifest(files, expected), f"{out}/upload_manifest")
+    # The manifest feeds both the table and the texts: built once, kept
+    # (memory, spilling to disk) for the second write.
+    manifest = storage.upload_manifest(files, expected).persist()
+    write_table(manifest, f"{out}/upload_manifest")
     name = (F.concat("folder", F.lit(".txt")) if stamp is None
             else paths.timestamped_name("folder", F.lit(stamp).cast("timestamp")))
-    texts = storage.manifest_text(files, expected).select(name.alias("name"), "text")
+    texts = storage.manifest_texts(manifest).select(name.alias("name"), "text")
     write_text_files(texts, "name", "text", f"{out}/manifest_text")
+    manifest.unpersist()
     write_table(storage.missing_files(files, expected).where(F.col("missing")), f"{out}/missing_items")
 
 

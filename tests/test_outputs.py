@@ -176,6 +176,11 @@ def test_upload_manifest_texts_with_stamp(spark, work):
     outputs.run_upload_manifests(spark, data_root("sf0.01"), work, stamp=dt.datetime(2024, 3, 5, 7, 9))
     names = os.listdir(f"{work}/manifest_text")
     assert names and all(n.endswith("_2024-03-05_0709.txt") for n in names)
+    from ephysflow.plans import storage as storage_jobs
+
+    want = {r.folder: r.text for r in storage_jobs.manifest_text(spark, data_root("sf0.01")).collect()}
+    got = {n[:-len("_2024-03-05_0709.txt")]: open(f"{work}/manifest_text/{n}").read() for n in names}
+    assert got == want
 
 
 def test_log_cleanup_stimulus_queue_and_catalog_outputs(spark, work):
