@@ -236,3 +236,20 @@ def write_session_configs(configs: DataFrame, path: str) -> None:
     """Write one ``<folder>.json`` config document per session below ``path``."""
     docs = session_config_json(configs).select(F.concat("folder", F.lit(".json")).alias("name"), "text")
     write_text_files(docs, "name", "text", path)
+
+
+def write_inventory_by_store(spark: SparkSession, root: str, out: str) -> None:
+    """Rewrite the file inventory as ``out/file_inventory.parquet`` partitioned by store.
+
+    Every storage job filters the inventory by store (working store against
+    archive, incoming against archive).  Stored this way, each of those scans
+    reads only its own store's files: the ``store`` filter becomes a
+    partition filter.  Rows within a store are range-partitioned on
+    ``(folder, rel_path)``, so a folder lands in few files and joins on
+    ``(folder, rel_path)`` read sorted, tightly bounded row groups.
+    """
+    inv = read_table(spark, root, "file_inventory")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["store", "folder", "rel_path"]
+    write_table(inv.repartitionByRange(n, *keys).sortWithinPartitions(*keys),
+                f"{out}/file_inventory.parquet", partition_by="store")

@@ -211,3 +211,19 @@ def test_log_cleanup_stimulus_queue_and_catalog_outputs(spark, work):
     outputs.run_catalog(spark, root, f"{work}/catalog")
     cat = read(f"{work}/catalog")
     assert cat.count() > 0 and cat.groupBy("folder").count().where("count > 1").count() == 0
+
+
+def test_inventory_partitioned_by_store_gives_the_same_answers(spark, work):
+    from ephysflow.plans import storage as storage_jobs
+
+    root = data_root("sf0.01")
+    outputs.write_inventory_by_store(spark, root, work)
+    stores = {d for d in os.listdir(f"{work}/file_inventory.parquet") if d.startswith("store=")}
+    assert {"store=npexp", "store=archive", "store=incoming"} <= stores
+    for job in (storage_jobs.transfer_status, storage_jobs.incoming_cleanup_plan, storage_jobs.tiering_plan):
+        a, b = job(spark, root), job(spark, work)
+        cols = sorted(a.columns)
+        assert a.select(cols).exceptAll(b.select(cols)).count() == 0
+        assert b.select(cols).exceptAll(a.select(cols)).count() == 0
+    plan = storage_jobs.transfer_status(spark, work)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(store" in plan
