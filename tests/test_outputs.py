@@ -227,3 +227,10 @@ def test_inventory_partitioned_by_store_gives_the_same_answers(spark, work):
         assert b.select(cols).exceptAll(a.select(cols)).count() == 0
     plan = storage_jobs.transfer_status(spark, work)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(store" in plan
+    # the streaming file source reads the partitioned folder too
+    from ephysflow.plans import streams
+
+    cols = ["folder", "n_expected", "n_arrived", "complete"]
+    streamed = streams.transfer_status_stream(spark, work).select(cols)
+    batch = storage_jobs.transfer_status(spark, root).select(cols)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
