@@ -412,12 +412,19 @@ def latest_output(files: DataFrame, kind: str = "*.pkl") -> DataFrame:
             .select("folder", F.col("b.rel_path").alias("rel_path"), F.col("b.mtime").alias("mtime")))
 
 
+# Salt groups of the first top-k step (see previous_photodocs).
+TOP_K_SALTS = 16
+
+
 def previous_photodocs(files: DataFrame, k: int = 4) -> DataFrame:
     """Per mouse, the first ``k`` surface-image photos by stem across its sessions.
 
-    Top-k in two steps: first per (mouse, folder), then per mouse over at most
-    ``k`` rows of each folder, so a prolific mouse never sorts all its files
-    in one task.
+    Top-k in two steps, salted: first per (mouse, salt), where the salt
+    deals a mouse's photos into :data:`TOP_K_SALTS` groups by a hash of
+    their path, then per mouse over at most ``TOP_K_SALTS * k`` survivors.
+    The first ``k`` of the whole set are among the first ``k`` of every
+    part, so the answer is exact, and neither a prolific mouse nor one huge
+    folder is ever ordered in a single task.
     """
     ents = (files.where((F.col("store") == "npexp") & ~F.col("is_dir") & is_top_level("rel_path")
                         & F.col("rel_path").contains("surface-image") & F.col("rel_path").endswith(".png")
@@ -425,8 +432,9 @@ def previous_photodocs(files: DataFrame, k: int = 4) -> DataFrame:
             .select("folder", "rel_path").distinct()
             .withColumn("subject", names.session_subject("folder"))
             .withColumn("stem", F.expr("substring(rel_path, 1, length(rel_path) - 4)")))
-    w1 = Window.partitionBy("subject", "folder").orderBy("stem")
-    local = ents.withColumn("r", F.row_number().over(w1)).where(F.col("r") <= k)
+    salt = F.pmod(F.xxhash64("folder", "rel_path"), F.lit(TOP_K_SALTS))
+    w1 = Window.partitionBy("subject", "salt").orderBy("stem", "folder")
+    local = ents.withColumn("salt", salt).withColumn("r", F.row_number().over(w1)).where(F.col("r") <= k)
     w2 = Window.partitionBy("subject").orderBy("stem", "folder")
     return (local.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k)
             .select("subject", "rank", "folder", "rel_path"))

@@ -316,3 +316,23 @@ def test_isi_violations_across_bucket_edges(spark):
     got = {r.unit_name: (r.n_spikes, r.n_violations, r.violation_fraction)
            for r in spikes.unit_isi_violations(units, sp, bucket_us=10_000_000).collect()}
     assert got == {"A-1": (4, 1, 1 / 3), "A-2": (1, 0, None), "A-3": (0, 0, None)}
+
+
+def test_previous_photodocs_exact_with_one_crowded_folder(spark):
+    import random
+
+    rng = random.Random(7)
+    rows, photos = [], []
+    for folder, n in (("DRpilot_500000_20240101", 60), ("DRpilot_500000_20240102", 3),
+                      ("DRpilot_500001_20240103", 5)):
+        for i in range(n):
+            stem = f"{folder}_surface-image{rng.randint(1, 9)}-{i:03d}"
+            rows.append(("npexp", folder, f"{stem}.png", 1, TS, TS, False, False))
+            photos.append((folder[8:14], stem, folder))
+    got = [(r.subject, r.rank, r.folder, r.rel_path)
+           for r in storage.previous_photodocs(_files(spark, rows)).orderBy("subject", "rank").collect()]
+    want = []
+    for subject in sorted({p[0] for p in photos}):
+        mine = sorted((stem, folder) for s, stem, folder in photos if s == subject)[:4]
+        want += [(subject, i + 1, folder, f"{stem}.png") for i, (stem, folder) in enumerate(mine)]
+    assert got == want
