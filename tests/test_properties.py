@@ -143,3 +143,37 @@ def test_population_histogram_matches_brute_force(spark, seconds):
         top = max(bins, default=-1)
         want += [(probe, b, bins.count(b)) for b in range(0, top + 1)]
     assert got == sorted(want)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(spans=st.lists(st.tuples(st.integers(0, 4 * 86_400), st.one_of(st.none(), st.integers(0, 2 * 86_400))),
+                      max_size=4),
+       ctimes=st.lists(st.integers(0, 7 * 86_400), max_size=12))
+def test_files_created_between_matches_brute_force(spark, spans, ctimes):
+    import datetime as dt
+
+    from ephysflow.operators import history
+
+    t0 = dt.datetime(2024, 1, 1)
+    as_of = t0 + dt.timedelta(days=6)
+    events = []
+    for i, (start, length) in enumerate(spans):
+        events.append((i, f"s{i}", "500000", "p", "ephys", "workflow_start_time", t0 + dt.timedelta(seconds=start)))
+        if length is not None:
+            events.append((100 + i, f"s{i}", "500000", "p", "ephys", "workflow_complete_time",
+                           t0 + dt.timedelta(seconds=start + length)))
+    ev = spark.createDataFrame(
+        [(*e, e[-1]) for e in events],
+        "event_id long, session_id string, subject string, project string, workflow string, event string, "
+        "ts timestamp, received_at timestamp")
+    files = spark.createDataFrame(
+        [("npexp", "f", f"x{j}", 1, t0, t0 + dt.timedelta(seconds=c), False, False) for j, c in enumerate(ctimes)],
+        "store string, folder string, rel_path string, size long, mtime timestamp, ctime timestamp, "
+        "is_dir boolean, is_symlink boolean")
+    got = sorted((r.session_id, r.rel_path) for r in
+                 history.files_created_between(ev, files, as_of.strftime("%Y-%m-%d %H:%M:%S")).collect())
+    want = []
+    for i, (start, length) in enumerate(spans):
+        end = start + length if length is not None else 6 * 86_400
+        want += [(f"s{i}", f"x{j}") for j, c in enumerate(ctimes) if start <= c <= end]
+    assert got == sorted(want)
