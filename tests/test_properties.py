@@ -177,3 +177,32 @@ def test_files_created_between_matches_brute_force(spark, spans, ctimes):
         end = start + length if length is not None else 6 * 86_400
         want += [(f"s{i}", f"x{j}") for j, c in enumerate(ctimes) if start <= c <= end]
     assert got == sorted(want)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(trials=st.lists(st.tuples(st.integers(0, 4_000), st.sampled_from([10, 20]), st.sampled_from(["A", "B", "AB"])),
+                       min_size=1, max_size=5),
+       spike_ms=st.lists(st.tuples(st.sampled_from(["A-1", "B-1"]), st.integers(0, 5_000)), max_size=30),
+       bucket_ms=st.sampled_from([7, 50, 1000]))
+def test_opto_psth_matches_brute_force(spark, trials, spike_ms, bucket_ms):
+    units = spark.createDataFrame(
+        [(1, "s", "A-1", "ProbeA", 1, "VISp", True, 1.0), (2, "s", "B-1", "ProbeB", 2, "VISp", True, 1.0)],
+        "unit_id long, session_id string, unit_name string, device_name string, peak_channel long, "
+        "structure_acronym string, default_qc boolean, firing_rate double")
+    opto = spark.createDataFrame(
+        [("s", "b1", i, start / 1000, (start + dur) / 1000, loc) for i, (start, dur, loc) in enumerate(trials)],
+        "session_id string, block string, trial_index long, start_time double, stop_time double, location string")
+    sp = spark.createDataFrame([("s", u, t / 1000) for u, t in spike_ms],
+                               "session_id string, unit_name string, spike_time double")
+    got = {(r.unit_name, r.duration, r.bin): (r.n_trials, r.spike_count)
+           for r in spikes.opto_psth(units, sp, opto, bucket_us=bucket_ms * 1000).collect()}
+    want = {}
+    for unit, letter in (("A-1", "A"), ("B-1", "B")):
+        mine = [(start, dur) for start, dur, loc in trials if letter in loc]
+        for dur in {d for _, d in mine}:
+            starts = [s for s, d in mine if d == dur]
+            for b in range(-3, 60):
+                n = sum(1 for u, t in spike_ms if u == unit for s in starts
+                        if -30 <= t - s < 600 and (t - s) // 10 == b)
+                want[(unit, dur / 1000, b)] = (len(starts), n)
+    assert got == want
