@@ -255,16 +255,20 @@ def opto_trial_letters(opto: DataFrame, half_even: bool = True) -> DataFrame:
 
 
 def _unit_trial_windows(units: DataFrame, opto: DataFrame, lo: Column, hi: Column,
-                        width: float, half_even: bool) -> DataFrame:
-    """(unit, trial, bucket) rows: each QC unit against its probe's trials.
-
-    Joining the small unit and trial tables first means spikes are shuffled
-    only once, on ``(session, unit, bucket)``.
+                        width: float, half_even: bool) -> tuple[DataFrame, DataFrame]:
+    """``(windows, trial_buckets)`` for the opto range joins.
+
+    ``windows`` has one (unit, trial, bucket) row per QC unit, trial aimed at
+    its probe, and bucket the trial's window touches: joining the small unit
+    and trial tables first means spikes are shuffled only once, on
+    ``(session, unit, bucket)``.  ``trial_buckets`` holds the same buckets
+    per trial before the unit join (a few rows per trial), the cheap source
+    of the ``(session, bucket)`` keys that pre-filter spikes.
     """
-    trials = opto_trial_letters(opto, half_even).withColumn("lo", lo).withColumn("hi", hi)
-    pairs = qc_unit_letters(units).join(trials, ["session_id", "letter"])
-    return pairs.withColumn("bucket", F.explode(
-        F.sequence(_floor_div(F.col("lo"), width), _floor_div(F.col("hi"), width))))
+    trials = (opto_trial_letters(opto, half_even).withColumn("lo", lo).withColumn("hi", hi)
+              .withColumn("bucket", F.explode(F.sequence(_floor_div(F.col("lo"), width),
+                                                         _floor_div(F.col("hi"), width)))))
+    return qc_unit_letters(units).join(trials, ["session_id", "letter"]), trials
 
 
 def opto_raster(units: DataFrame, spikes: DataFrame, opto: DataFrame,
@@ -277,8 +281,9 @@ def opto_raster(units: DataFrame, spikes: DataFrame, opto: DataFrame,
     """
     lo = F.col("start_time") - F.lit(pre_s)
     hi = F.col("stop_time") + F.lit(post_s) - F.col("duration")
-    windows = _unit_trial_windows(units, opto, lo, hi, bucket_s, True)
-    points = keep_window_buckets(spikes.withColumn("bucket", _floor_div(F.col("spike_time"), bucket_s)), windows)
+    windows, trial_buckets = _unit_trial_windows(units, opto, lo, hi, bucket_s, True)
+    points = keep_window_buckets(spikes.withColumn("bucket", _floor_div(F.col("spike_time"), bucket_s)),
+                                 trial_buckets)
     return (points.join(windows, ["session_id", "unit_name", "bucket"])
             .where((F.col("spike_time") >= F.col("lo")) & (F.col("spike_time") < F.col("hi")))
             .select("session_id", "unit_name", "block", "trial_index", "duration",
@@ -291,10 +296,10 @@ def opto_psth(units: DataFrame, spikes: DataFrame, opto: DataFrame, pre_us: int
     start_us = to_us("start_time")
     lo = start_us - F.lit(pre_us)
     hi = start_us + F.lit(post_us - 1)
-    windows = (_unit_trial_windows(units, opto, lo, hi, bucket_us, False)
-               .withColumn("start_us", start_us))
+    windows, trial_buckets = _unit_trial_windows(units, opto, lo, hi, bucket_us, False)
+    windows = windows.withColumn("start_us", start_us)
     points = keep_window_buckets(spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
-                                 .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), windows)
+                                 .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), trial_buckets)
     rel = F.col("t_us") - F.col("start_us")
     counts = (points.join(windows, ["session_id", "unit_name", "bucket"])
               .where((rel >= -pre_us) & (rel < post_us))
@@ -328,10 +333,11 @@ def opto_tagged_units(units: DataFrame, spikes: DataFrame, opto: DataFrame, evok
     its evoked rate reaches ``factor`` times its overall ``firing_rate``.
     """
     start_us = to_us("start_time")
-    windows = (_unit_trial_windows(units, opto, start_us, start_us + F.lit(evoked_us - 1), bucket_us, False)
-               .withColumn("start_us", start_us))
+    windows, trial_buckets = _unit_trial_windows(units, opto, start_us, start_us + F.lit(evoked_us - 1),
+                                                 bucket_us, False)
+    windows = windows.withColumn("start_us", start_us)
     points = keep_window_buckets(spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
-                                 .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), windows)
+                                 .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), trial_buckets)
     rel = F.col("t_us") - F.col("start_us")
     evoked = (points.join(windows, ["session_id", "unit_name", "bucket"])
               .where((rel >= 0) & (rel < evoked_us))
@@ -368,10 +374,11 @@ def opto_first_spike_latency(units: DataFrame, spikes: DataFrame, opto: DataFram
     runs over one value per trial.
     """
     start_us = to_us("start_time")
-    windows = (_unit_trial_windows(units, opto, start_us, start_us + F.lit(window_us - 1), bucket_us, False)
-               .withColumn("start_us", start_us))
+    windows, trial_buckets = _unit_trial_windows(units, opto, start_us, start_us + F.lit(window_us - 1),
+                                                 bucket_us, False)
+    windows = windows.withColumn("start_us", start_us)
     points = keep_window_buckets(spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
-                                 .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), windows)
+                                 .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), trial_buckets)
     rel = F.col("t_us") - F.col("start_us")
     first = (points.join(windows, ["session_id", "unit_name", "bucket"])
              .where((rel >= 0) & (rel < window_us))
