@@ -234,3 +234,20 @@ def test_inventory_partitioned_by_store_gives_the_same_answers(spark, work):
     streamed = streams.transfer_status_stream(spark, work).select(cols)
     batch = storage_jobs.transfer_status(spark, root).select(cols)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_command_line_runs_a_job(spark, work):
+    import pytest as _pytest
+
+    from ephysflow.__main__ import find_job, main
+    from ephysflow.plans import spikes as spike_jobs
+
+    root = data_root("sf0.01")
+    main(["spikes.opto_durations", root, f"{work}/durations"])
+    written = spark.read.parquet(f"{work}/durations")
+    assert written.exceptAll(spike_jobs.opto_durations(spark, root)).count() == 0
+    assert written.count() == spike_jobs.opto_durations(spark, root).count()
+    with _pytest.raises(ValueError):
+        find_job("spikes.no_such_job")
+    with _pytest.raises(ValueError):
+        find_job("nowhere.trial_psth")
