@@ -5,9 +5,12 @@
 
 The job is named ``<family>.<job>`` after the modules of :mod:`ephysflow.plans`
 (``spikes``, ``catalog``, ``storage``, ``stimuli``, ``history``, ``rig``,
-``streams``).  The session comes from :func:`ephysflow.session.build_session`,
-so settings given to ``spark-submit`` (master, ``spark.checkpoint.dir``,
-shuffle partitions) apply.
+``streams``).  Output steps that write several tables or text files at once
+run as ``outputs.<step>`` (for example ``outputs.run_spike_ingest``): every
+step of :mod:`ephysflow.plans.outputs` taking ``(spark, root, out)``, with
+its other parameters at their defaults.  The session comes from
+:func:`ephysflow.session.build_session`, so settings given to
+``spark-submit`` (master, ``spark.checkpoint.dir``, shuffle partitions) apply.
 """
 
 from __future__ import annotations
@@ -20,6 +23,20 @@ import sys
 FAMILIES = ("spikes", "catalog", "storage", "stimuli", "history", "rig", "streams")
 
 
+def find_step(name: str):
+    """The output step for ``outputs.<step>``: a function of ``(spark, root, out)``."""
+    from ephysflow.plans import outputs
+
+    step = name.partition(".")[2]
+    fn = getattr(outputs, step, None)
+    params = list(inspect.signature(fn).parameters.values()) if inspect.isfunction(fn) else []
+    takes = [p.name for p in params[:3]] == ["spark", "root", "out"] and all(
+        p.default is not inspect.Parameter.empty for p in params[3:])
+    if step.startswith("_") or not takes:
+        raise ValueError(f"unknown output step {name!r}")
+    return fn
+
+
 def find_job(name: str):
     """The job function for ``<family>.<job>``, or a ValueError naming the choices."""
     family, _, job = name.partition(".")
@@ -41,8 +58,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--partition-by", action="append", default=None,
                         help="partition the written table by this column (repeatable)")
     args = parser.parse_args(argv)
+    is_step = args.job.startswith("outputs.")
     try:
-        job = find_job(args.job)
+        job = find_step(args.job) if is_step else find_job(args.job)
     except ValueError as exc:
         parser.error(str(exc))
 
@@ -50,7 +68,10 @@ def main(argv: list[str] | None = None) -> None:
     from ephysflow.session import build_session
 
     spark = build_session(app=f"ephysflow {args.job}")
-    write_table(job(spark, args.root), args.out, args.partition_by)
+    if is_step:
+        job(spark, args.root, args.out)
+    else:
+        write_table(job(spark, args.root), args.out, args.partition_by)
 
 
 if __name__ == "__main__":

@@ -251,3 +251,12 @@ def test_command_line_runs_a_job(spark, work):
         find_job("spikes.no_such_job")
     with _pytest.raises(ValueError):
         find_job("nowhere.trial_psth")
+
+    from ephysflow.__main__ import find_step
+
+    main(["outputs.run_log_ingest", root, f"{work}/logs"])
+    n_lines = spark.read.parquet(f"{root}/rig_logs.parquet").count()
+    assert (spark.read.parquet(f"{work}/logs/rig_logs").count()
+            + spark.read.parquet(f"{work}/logs/rig_logs_quarantine").count()) == n_lines
+    with _pytest.raises(ValueError):
+        find_step("outputs.run_config_intake")  # needs the current config table as well
