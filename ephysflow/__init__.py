@@ -11,7 +11,8 @@ session of every store is processed at once:
 plus rig history (:mod:`ephysflow.operators.history`), readers of raw text
 sources (:mod:`ephysflow.sources`), writers of plan tables and text files
 (:mod:`ephysflow.plans`) and Structured Streaming jobs
-(:mod:`ephysflow.streaming`).
+(:mod:`ephysflow.streaming`).  ``python -m ephysflow <family>.<job> <root> <out>``
+runs any job from the command line.
 """
 
 __version__ = "0.1.0"
