@@ -206,3 +206,30 @@ def test_opto_psth_matches_brute_force(spark, trials, spike_ms, bucket_ms):
                         if -30 <= t - s < 600 and (t - s) // 10 == b)
                 want[(unit, dur / 1000, b)] = (len(starts), n)
     assert got == want
+
+
+def _glob_matches(glob: str, path: str) -> bool:
+    """Reference matcher: ``*`` any run without ``/``, ``?`` one such character, the rest literal."""
+    if not glob:
+        return not path
+    head, rest = glob[0], glob[1:]
+    if head == "*":
+        return any(_glob_matches(rest, path[i:]) for i in range(len(path) + 1) if "/" not in path[:i])
+    if head == "?":
+        return bool(path) and path[0] != "/" and _glob_matches(rest, path[1:])
+    return bool(path) and path[0] == head and _glob_matches(rest, path[1:])
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(globs=st.lists(st.text(alphabet="ab./*?+(]$\\", min_size=1, max_size=6), min_size=1, max_size=4, unique=True),
+       paths=st.lists(st.text(alphabet="ab./+(]$\\", min_size=1, max_size=6), min_size=1, max_size=8, unique=True))
+def test_glob_matching_matches_reference(spark, globs, paths):
+    from ephysflow.operators import storage
+
+    entries = spark.createDataFrame([("f", p, False, 1) for p in paths],
+                                    "folder string, rel_path string, is_dir boolean, size long")
+    items = spark.createDataFrame([("D1", f"item{i}", g, "file") for i, g in enumerate(globs)],
+                                  "manifest string, name string, glob string, type string")
+    got = sorted((r.rel_path, r.name) for r in storage.match_expected(entries, items).collect())
+    want = sorted((p, f"item{i}") for i, g in enumerate(globs) for p in paths if _glob_matches(g, p))
+    assert got == want
