@@ -233,3 +233,26 @@ def test_glob_matching_matches_reference(spark, globs, paths):
     got = sorted((r.rel_path, r.name) for r in storage.match_expected(entries, items).collect())
     want = sorted((p, f"item{i}") for i, g in enumerate(globs) for p in paths if _glob_matches(g, p))
     assert got == want
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(start=st.sampled_from([0.0, 0.5, 1.0, 2.25]), length=st.sampled_from([0.0, 0.3, 1.0, 2.5]),
+       fps=st.sampled_from([4.0, 30.0, 60.0]), frame_length=st.sampled_from([0.01, 0.05, 0.25, 0.5, 1.0]),
+       runs=st.integers(0, 3))
+def test_stimulus_expansion_matches_reference_arithmetic(spark, start, length, fps, frame_length, runs):
+    from pyspark.sql import Row
+
+    from ephysflow.operators import stimuli
+
+    stim = spark.createDataFrame([Row(session_id="s", stim_idx=0, display_sequence=[[start, start + length]],
+                                      fps=fps, frame_length=frame_length, runs=runs, stim_path="x.stim.pkl",
+                                      total_frames=0)])
+    n = int(((start + length) - start) * fps)
+    k = int(fps * frame_length)
+    frames = [f for r in range(runs) for f in range(n * r, n * (r + 1), k)] if k > 0 else []
+    order = [int(i % (n / k)) for i in range(len(frames))] if k > 0 and n > 0 else []
+    frame_list = [-1] * int(start * fps) + ([o for o in range(int(n / k)) for _ in range(k)] if k > 0 else [])
+    got = stimuli.stimulus_sweep_table(stim).orderBy("sweep").collect()
+    assert [(r.start_frame, r.stop_frame) for r in got] == [(f, f + 1) for f in frames]
+    assert [r.sweep_order for r in got] == order
+    assert stimuli.stimulus_frame_list(stim).first().frame_list == frame_list
