@@ -336,3 +336,24 @@ def test_previous_photodocs_exact_with_one_crowded_folder(spark):
         mine = sorted((stem, folder) for s, stem, folder in photos if s == subject)[:4]
         want += [(subject, i + 1, folder, f"{stem}.png") for i, (stem, folder) in enumerate(mine)]
     assert got == want
+
+
+def test_workflow_stage_durations(spark):
+    from ephysflow.operators import history
+
+    t0 = dt.datetime(2024, 1, 1, 10, 0, 0)
+    at = {"workflow_start_time": 0, "HeadFrameEntryTime": 60, "CartridgeLowerTime": 90,
+          "HeadFrameExitTime": 4000, "workflow_complete_time": 4100}  # no probe insertion recorded
+    rows = [(i, "s", " 500000 ", "p", "ephys", ev, t0 + dt.timedelta(seconds=sec), t0)
+            for i, (ev, sec) in enumerate(at.items())]
+    rows.append((99, "s", "500000", "p", "ephys", "HeadFrameEntryTime", t0 + dt.timedelta(seconds=30), t0))
+    ev = spark.createDataFrame(rows, "event_id long, session_id string, subject string, project string, "
+                                     "workflow string, event string, ts timestamp, received_at timestamp")
+    got = {r.stage_index: (r.from_milestone, r.to_milestone, r.seconds)
+           for r in history.workflow_stage_durations(ev).collect()}
+    # the latest head-frame entry (60 s) counts; both stages next to the missing milestone are null
+    assert got == {1: ("workflow_start_time", "head_frame_entry_time", 60.0),
+                   2: ("head_frame_entry_time", "cartridge_lower_time", 30.0),
+                   3: ("cartridge_lower_time", "probe_insertion_start_time", None),
+                   4: ("probe_insertion_start_time", "head_frame_exit_time", None),
+                   5: ("head_frame_exit_time", "workflow_complete_time", 100.0)}
