@@ -25,6 +25,12 @@ from ephysflow.session import shared_root
 
 PART = "_range_part"
 
+# Budget plans run over one row per session.  A cluster's shuffle partition
+# count (often thousands) would spread those rows thinly and checkpoint
+# mostly empty files; this many range partitions already keep any realistic
+# session table off a single task.
+MAX_RANGE_PARTITIONS = 64
+
 
 def running_total(df: DataFrame, order: list[Column], value: str, out: str,
                   partitions: int | None = None) -> DataFrame:
@@ -35,7 +41,7 @@ def running_total(df: DataFrame, order: list[Column], value: str, out: str,
     """
     spark = df.sparkSession
     shared_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_RANGE_PARTITIONS)
     ranged = (df.repartitionByRange(n, *order)
               .withColumn(PART, F.spark_partition_id())
               .checkpoint())
