@@ -92,7 +92,7 @@ def best_pieces(words: DataFrame, table: PieceTable) -> DataFrame:
             .select("unit", F.aggregate("edges", start, step, lambda paths: F.element_at(paths, -1).ids).alias("ids")))
 
 
-def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 16_000_000) -> DataFrame:
+def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_000) -> DataFrame:
     """``documents`` with ``pieces``, the ids of each whole text.
 
     Each distinct word is encoded once, however often it occurs.  Documents are
@@ -106,17 +106,18 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 16_000_0
     column stays; ``pieces`` is replaced if there.
     """
     documents = documents.drop("pieces")
-    chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
-    # Neighbouring ids share a bucket, as they mostly share a file.
-    near = F.coalesce(F.floor(F.col("doc_id") / 500), F.xxhash64("text"))
-    bucketed = documents.withColumn("bucket", F.pmod(near, F.lit(chars // bucket_chars + 1)).cast("int"))
+    rows, chars = documents.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    buckets = chars // bucket_chars + 1
+    # Neighbouring ids share a bucket, as they mostly share a file and so send its words once.
+    near = F.coalesce(F.floor(F.col("doc_id") / (rows // buckets + 1)), F.xxhash64("text"))
+    bucketed = documents.withColumn("bucket", F.pmod(near, F.lit(buckets)).cast("int"))
 
     def distinct_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, set[str]] = {}
         for batch in batches:
             for bucket, text in zip(batch.column("bucket").to_pylist(), batch.column("text"), strict=True):
                 seen.setdefault(bucket, set()).update(units(text.as_py()))
-            if sum(map(len, seen.values())) > 500_000:
+            if sum(map(len, seen.values())) > 1_000_000:
                 yield from as_batches(seen)
                 seen = {}
         yield from as_batches(seen)
@@ -126,7 +127,9 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 16_000_0
             yield pa.RecordBatch.from_arrays([pa.array([bucket] * len(found), pa.int32()),
                                               pa.array(list(found), pa.string())], ["bucket", "unit"])
 
-    found = bucketed.select("bucket", "text").mapInArrow(distinct_units, "bucket int, unit string").distinct()
+    # Dealt out by unit once, for the two distincts, the lattice and the join alike.
+    found = (bucketed.select("bucket", "text").mapInArrow(distinct_units, "bucket int, unit string")
+             .repartition("unit").distinct())
     encoded = found.join(best_pieces(found.select("unit").distinct(), table), "unit")
 
     def look_up(texts: pa.Table, words: pa.Table) -> pa.Table:
