@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from ephysflow.llm.text import stored
 from ephysflow.sources.tables import read_table
 
 SPACE = "▁"
@@ -92,7 +93,8 @@ def best_pieces(words: DataFrame, table: PieceTable) -> DataFrame:
             .select("unit", F.aggregate("edges", start, step, lambda paths: F.element_at(paths, -1).ids).alias("ids")))
 
 
-def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_000) -> DataFrame:
+def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_000,
+           lattice_chars: int = 2_000_000) -> DataFrame:
     """``documents`` with ``pieces``, the ids of each whole text.
 
     Each distinct word is encoded once, however often it occurs.  Documents are
@@ -127,10 +129,11 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_0
             yield pa.RecordBatch.from_arrays([pa.array([bucket] * len(found), pa.int32()),
                                               pa.array(list(found), pa.string())], ["bucket", "unit"])
 
-    # Dealt out by unit once, for the two distincts, the lattice and the join alike.
-    found = (bucketed.select("bucket", "text").mapInArrow(distinct_units, "bucket int, unit string")
-             .repartition("unit").distinct())
-    encoded = found.join(best_pieces(found.select("unit").distinct(), table), "unit")
+    # Lattices hold many edges for each word, so words are dealt out finely.
+    found = stored(bucketed.select("bucket", "text").mapInArrow(distinct_units, "bucket int, unit string").distinct(),
+                   "distinct-words")
+    distinct = found.select("unit").distinct().repartition(chars // lattice_chars + 1, "unit")
+    encoded = found.join(best_pieces(distinct, table), "unit")
 
     def look_up(texts: pa.Table, words: pa.Table) -> pa.Table:
         flat = pc.list_flatten(words["ids"]).to_numpy().astype("<i4").tobytes()
