@@ -19,6 +19,11 @@ SURFACE_SUFFIX = "_surface_channels"
 TEST_MOUSE = "366122"
 
 
+def trimmed(text: str | Column) -> Column:
+    """``text`` without white space around it, tabs and line breaks included."""
+    return F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\n\r\x0b\x0c\u00a0"))
+
+
 def _date8(text: Column) -> Column:
     return F.to_date(F.try_to_timestamp(text, F.lit("yyyyMMdd")))
 

@@ -78,7 +78,7 @@ def latest_forms(forms: DataFrame) -> DataFrame:
     """
     others = [c for c in FORM_COLUMNS if c != "folder"]
     latest = F.max_by(F.struct(*others), F.col("submitted_at"))
-    return (forms.withColumn("folder", F.trim("folder")).groupBy("folder").agg(latest.alias("f"))
+    return (forms.withColumn("folder", names.trimmed("folder")).groupBy("folder").agg(latest.alias("f"))
             .select("folder", *[F.col(f"f.{c}").alias(c) for c in others]))
 
 
@@ -222,7 +222,7 @@ def session_readiness(files: DataFrame, forms: DataFrame, docs: DataFrame) -> Da
     j = cat.join(complete, "folder", "left").join(cfg, "folder", "left").join(up, "folder", "left")
     reasons = F.array_compact(F.array(
         F.when(~F.col("ephys"), F.lit("not_ephys")),
-        F.when(~F.coalesce(F.col("complete"), F.lit(False)), F.lit("incomplete")),
+        F.when(~F.coalesce(F.col("complete"), F.lit(True)), F.lit("incomplete")),
         F.when(~F.coalesce(F.col("valid"), F.lit(False)), F.lit("no_valid_config")),
         F.when(F.coalesce(F.col("is_split_recording"), F.lit(False)), F.lit("split")),
         F.when(F.col("uploaded").isNotNull(), F.lit("uploaded"))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ephysflow.functions.names import TEST_MOUSE
+from ephysflow.functions.names import TEST_MOUSE, trimmed
 from ephysflow.functions.paths import is_top_level
 
 # The six workflow milestones in the order a session passes them, with the
@@ -30,7 +30,7 @@ DAY_US = 86_400 * 1_000_000
 
 def clean_events(events: DataFrame) -> DataFrame:
     """Events with the subject trimmed of surrounding white space."""
-    return events.withColumn("subject", F.trim("subject"))
+    return events.withColumn("subject", trimmed("subject"))
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
@@ -120,13 +120,13 @@ def stale_outputs(events: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def workflow_spans(events: DataFrame, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
-    """Per session: first workflow start to last completion (``as_of`` when not complete)."""
+    """Per session: first workflow start to last completion (``as_of``, in UTC, when not complete)."""
     ev = events.where(F.col("session_id").isNotNull())
     spans = ev.groupBy("session_id").agg(
         F.min(F.when(F.col("event") == "workflow_start_time", F.col("ts"))).alias("start"),
         F.max(F.when(F.col("event") == "workflow_complete_time", F.col("ts"))).alias("end"))
     return (spans.where(F.col("start").isNotNull())
-            .withColumn("end", F.coalesce(F.col("end"), F.to_timestamp(F.lit(as_of)))))
+            .withColumn("end", F.coalesce(F.col("end"), F.to_timestamp(F.lit(f"{as_of}+00:00")))))
 
 
 def files_created_between(events: DataFrame, files: DataFrame,
@@ -162,7 +162,7 @@ def parse_log_lines(logs: DataFrame) -> DataFrame:
     v = F.col("value")
     part = [F.regexp_extract(v, LOG_LINE, i) for i in range(1, 6)]
     loc = part[3]
-    ts = F.try_to_timestamp(part[0], F.lit("yyyy-MM-dd HH:mm:ss"))
+    ts = F.try_to_timestamp(F.concat(part[0], F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssxxx"))
     line = F.regexp_extract(loc, LOG_LOCATION, 2).try_cast("int")
     ok = (v.rlike(LOG_LINE) & part[0].rlike(LOG_TIME) & ts.isNotNull()
           & loc.rlike(LOG_LOCATION) & line.isNotNull())
@@ -187,7 +187,7 @@ def log_ingest(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def log_level_counts(logs: DataFrame) -> DataFrame:
     """Parsed log records per hour, logger and level."""
     records, _ = log_ingest(logs)
-    return (records.groupBy(F.date_trunc("hour", "ts").alias("hour"), "logger", "level")
+    return (records.groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600).alias("hour"), "logger", "level")
             .agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -101,7 +101,7 @@ def script_params(sessions: DataFrame) -> DataFrame:
     """Per session and script, the parameter overlay of its workflow as JSON.
 
     ``sessions`` holds ``subject``, ``session_id`` and ``workflow``.  Pretests
-    cap behavior and mapping at one minute and run optotagging in pretest
+    cap behavior, its replay and mapping at one minute and run optotagging in pretest
     mode; optotagging gets default levels; habituation has no optotagging.
     """
     wf = F.col("workflow")
@@ -115,7 +115,7 @@ def script_params(sessions: DataFrame) -> DataFrame:
     params = F.struct(
         F.col("subject").alias("mouseID"),
         task.alias("task"),
-        F.when((s == "behavior") & pretest, F.lit(PRETEST_DURATION_MIN)).alias("max_task_duration_min"),
+        F.when(s.isin("behavior", "replay") & pretest, F.lit(PRETEST_DURATION_MIN)).alias("max_task_duration_min"),
         F.when((s == "mapping") & pretest, F.lit(PRETEST_DURATION_MIN)).alias("max_mapping_duration_min"),
         F.when(s == "optotagging", F.array(*[F.lit(v) for v in DEFAULT_OPTO_LEVELS])).alias("level_list"),
         F.when((s == "optotagging") & pretest, F.lit("pretest")).alias("operation_mode"))

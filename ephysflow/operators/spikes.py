@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ephysflow.functions.names import probe_letter
-from ephysflow.operators.broadcasts import MAX_BROADCAST_UNITS, MAX_BROADCAST_WINDOWS, broadcast_if_at_most
 
 US_PER_S = 1_000_000
 
@@ -42,30 +41,6 @@ def _floor_div(value: Column, width: int | float) -> Column:
     return F.floor(value / F.lit(width)).cast("long")
 
 
-# Opto-tagging blocks cover a small part of each recording, so the opto jobs
-# semi-join spikes against the (session, bucket) keys of their windows before
-# the range join: only spikes near some light pulse are shuffled.  The key set
-# is broadcast; it is counted first and used only below this many keys (a few
-# tens of MB on every executor).  Above it the range join runs on all spikes,
-# as it would without the filter.  Behavior trials follow each other through
-# most of a session, so trial alignment skips the filter: there it would
-# remove little and cost a job.
-MAX_PREFILTER_KEYS = 2_000_000
-
-
-def keep_window_buckets(points: DataFrame, windows: DataFrame, limit: int = MAX_PREFILTER_KEYS) -> DataFrame:
-    """``points`` restricted to the ``(session_id, bucket)`` keys that some window touches.
-
-    The semi join runs map-side against a broadcast key set, before any
-    shuffle of the points.  It changes no result: the range join needs
-    equal keys anyway.
-    """
-    keys = windows.select("session_id", "bucket").distinct()
-    if keys.limit(limit + 1).count() > limit:
-        return points
-    return points.join(F.broadcast(keys), ["session_id", "bucket"], "left_semi")
-
-
 # --------------------------------------------------------------------------- ingest
 
 def spike_ingest(spikes: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,11 +49,10 @@ def spike_ingest(spikes: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFr
     Returns ``(clean, quarantine)``.  ``clean`` holds one row per distinct
     ``(session_id, unit_name, t_us)`` of a unit listed in ``units``; exact
     repeats collapse.  ``quarantine`` holds the raw rows of unknown units.
-    The known-unit test is a semi join against the unit keys, broadcast when
-    their count is within :data:`MAX_BROADCAST_UNITS`, so spikes are filtered
+    The known-unit test is a semi join against the unit keys, so spikes are filtered
     inside the scan tasks and shuffled only once, for the distinct.
     """
-    keys = broadcast_if_at_most(units.select("session_id", "unit_name").distinct(), MAX_BROADCAST_UNITS)
+    keys = units.select("session_id", "unit_name").distinct()
     longs = spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
     clean = longs.join(keys, ["session_id", "unit_name"], "left_semi").distinct()
     quarantine = spikes.join(keys, ["session_id", "unit_name"], "left_anti")
@@ -154,9 +128,6 @@ def align_spikes(spikes: DataFrame, trials: DataFrame, pre_us: int = 500_000,
     windows = onsets.withColumn(
         "bucket", F.explode(F.sequence(_floor_div(F.col("onset_us") - pre_us, width),
                                        _floor_div(F.col("onset_us") + post_us - 1, width))))
-    # At most two or three rows per trial: counted, then broadcast below the
-    # bound, so spikes are matched inside their scan tasks.
-    windows = broadcast_if_at_most(windows, MAX_BROADCAST_WINDOWS)
     points = (spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
               .withColumn("bucket", _floor_div(F.col("t_us"), width)))
     offset = F.col("t_us") - F.col("onset_us")
@@ -254,21 +225,16 @@ def opto_trial_letters(opto: DataFrame, half_even: bool = True) -> DataFrame:
             .where(F.col("letter") != ""))
 
 
-def _unit_trial_windows(units: DataFrame, opto: DataFrame, lo: Column, hi: Column,
-                        width: float, half_even: bool) -> tuple[DataFrame, DataFrame]:
-    """``(windows, trial_buckets)`` for the opto range joins.
+def opto_windows(opto: DataFrame, lo: Column, hi: Column, width: float, half_even: bool) -> DataFrame:
+    """One row per trial, probe letter in its location, and bucket that its window touches."""
+    return (opto_trial_letters(opto, half_even).withColumn("lo", lo).withColumn("hi", hi)
+            .withColumn("bucket", F.explode(F.sequence(_floor_div(F.col("lo"), width),
+                                                       _floor_div(F.col("hi"), width)))))
 
-    ``windows`` has one (unit, trial, bucket) row per QC unit, trial aimed at
-    its probe, and bucket the trial's window touches: joining the small unit
-    and trial tables first means spikes are shuffled only once, on
-    ``(session, unit, bucket)``.  ``trial_buckets`` holds the same buckets
-    per trial before the unit join (a few rows per trial), the cheap source
-    of the ``(session, bucket)`` keys that pre-filter spikes.
-    """
-    trials = (opto_trial_letters(opto, half_even).withColumn("lo", lo).withColumn("hi", hi)
-              .withColumn("bucket", F.explode(F.sequence(_floor_div(F.col("lo"), width),
-                                                         _floor_div(F.col("hi"), width)))))
-    return qc_unit_letters(units).join(trials, ["session_id", "letter"]), trials
+
+def on_probes(spikes: DataFrame, units: DataFrame) -> DataFrame:
+    """Spikes of QC-passing units with their probe's letter, to meet the trials aimed at that probe."""
+    return spikes.join(qc_unit_letters(units), ["session_id", "unit_name"])
 
 
 def opto_raster(units: DataFrame, spikes: DataFrame, opto: DataFrame,
@@ -281,10 +247,10 @@ def opto_raster(units: DataFrame, spikes: DataFrame, opto: DataFrame,
     """
     lo = F.col("start_time") - F.lit(pre_s)
     hi = F.col("stop_time") + F.lit(post_s) - F.col("duration")
-    windows, trial_buckets = _unit_trial_windows(units, opto, lo, hi, bucket_s, True)
-    points = keep_window_buckets(spikes.withColumn("bucket", _floor_div(F.col("spike_time"), bucket_s)),
-                                 trial_buckets)
-    return (points.join(windows, ["session_id", "unit_name", "bucket"])
+    windows = opto_windows(opto, lo, hi, bucket_s, True)
+    points = on_probes(spikes.withColumn("bucket", _floor_div(F.col("spike_time"), bucket_s)),
+                       units)
+    return (points.join(windows, ["session_id", "letter", "bucket"])
             .where((F.col("spike_time") >= F.col("lo")) & (F.col("spike_time") < F.col("hi")))
             .select("session_id", "unit_name", "block", "trial_index", "duration",
                     (F.col("spike_time") - F.col("start_time")).alias("rel_time")))
@@ -296,12 +262,12 @@ def opto_psth(units: DataFrame, spikes: DataFrame, opto: DataFrame, pre_us: int
     start_us = to_us("start_time")
     lo = start_us - F.lit(pre_us)
     hi = start_us + F.lit(post_us - 1)
-    windows, trial_buckets = _unit_trial_windows(units, opto, lo, hi, bucket_us, False)
+    windows = opto_windows(opto, lo, hi, bucket_us, False)
     windows = windows.withColumn("start_us", start_us)
-    points = keep_window_buckets(spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
-                                 .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), trial_buckets)
+    points = on_probes(spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
+                       .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), units)
     rel = F.col("t_us") - F.col("start_us")
-    counts = (points.join(windows, ["session_id", "unit_name", "bucket"])
+    counts = (points.join(windows, ["session_id", "letter", "bucket"])
               .where((rel >= -pre_us) & (rel < post_us))
               .groupBy("session_id", "unit_name", "block", "duration",
                        _floor_div(rel, bin_us).cast("int").alias("bin"))
@@ -333,13 +299,12 @@ def opto_tagged_units(units: DataFrame, spikes: DataFrame, opto: DataFrame, evok
     its evoked rate reaches ``factor`` times its overall ``firing_rate``.
     """
     start_us = to_us("start_time")
-    windows, trial_buckets = _unit_trial_windows(units, opto, start_us, start_us + F.lit(evoked_us - 1),
-                                                 bucket_us, False)
+    windows = opto_windows(opto, start_us, start_us + F.lit(evoked_us - 1), bucket_us, False)
     windows = windows.withColumn("start_us", start_us)
-    points = keep_window_buckets(spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
-                                 .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), trial_buckets)
+    points = on_probes(spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
+                       .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), units)
     rel = F.col("t_us") - F.col("start_us")
-    evoked = (points.join(windows, ["session_id", "unit_name", "bucket"])
+    evoked = (points.join(windows, ["session_id", "letter", "bucket"])
               .where((rel >= 0) & (rel < evoked_us))
               .groupBy("session_id", "unit_name", "block").agg(F.count(F.lit(1)).alias("evoked_spikes")))
     trials = (opto_trial_letters(opto, False).groupBy("session_id", "block", "letter")
@@ -374,13 +339,12 @@ def opto_first_spike_latency(units: DataFrame, spikes: DataFrame, opto: DataFram
     runs over one value per trial.
     """
     start_us = to_us("start_time")
-    windows, trial_buckets = _unit_trial_windows(units, opto, start_us, start_us + F.lit(window_us - 1),
-                                                 bucket_us, False)
+    windows = opto_windows(opto, start_us, start_us + F.lit(window_us - 1), bucket_us, False)
     windows = windows.withColumn("start_us", start_us)
-    points = keep_window_buckets(spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
-                                 .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), trial_buckets)
+    points = on_probes(spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
+                       .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us)), units)
     rel = F.col("t_us") - F.col("start_us")
-    first = (points.join(windows, ["session_id", "unit_name", "bucket"])
+    first = (points.join(windows, ["session_id", "letter", "bucket"])
              .where((rel >= 0) & (rel < window_us))
              .groupBy("session_id", "unit_name", "block", "trial_index").agg(F.min(rel).alias("first_us")))
     per_block = (first.groupBy("session_id", "unit_name", "block")
@@ -463,8 +427,7 @@ def spike_histogram(units: DataFrame, spikes: DataFrame, bin_s: float = 1.0,
     u = units
     if channels is not None:
         u = u.where(F.col("peak_channel").between(channels[0], channels[1]))
-    u = broadcast_if_at_most(u.select("session_id", "unit_name", probe_letter("device_name").alias("probe")),
-                             MAX_BROADCAST_UNITS)
+    u = u.select("session_id", "unit_name", probe_letter("device_name").alias("probe"))
     counts = (spikes.join(u, ["session_id", "unit_name"])
               .groupBy("session_id", "probe", F.floor(F.col("spike_time") / F.lit(bin_s)).alias("bin"))
               .agg(F.count(F.lit(1)).alias("n_spikes"))
@@ -483,6 +446,54 @@ def spike_histogram(units: DataFrame, spikes: DataFrame, bin_s: float = 1.0,
                          .cast("long").alias("n_spikes"))
 
 
+def structure_psth(units: DataFrame, spikes: DataFrame, trials: DataFrame, half_us: int = 500_000,
+                   bin_us: int = 50_000) -> DataFrame:
+    """Spike counts and rates per brain structure around visual stimulus onset, over all sessions.
+
+    Spikes are counted per unit and bin before they meet the structures, so
+    few rows are shuffled.  Units without a structure are a group of their own.
+    """
+    shown = trials.where("is_vis_stim")
+    n_onsets = trial_onsets(shown).groupBy("session_id").agg(F.count(F.lit(1)).alias("n_onsets"))
+    placed = units.select("session_id", "unit_name", "structure_acronym").join(n_onsets, "session_id")
+    counts = (align_spikes(spikes, shown, half_us, half_us)
+              .groupBy("session_id", "unit_name", _floor_div(F.col("offset_us"), bin_us).cast("int").alias("bin"))
+              .agg(F.count(F.lit(1)).alias("spike_count")).join(placed, ["session_id", "unit_name"])
+              .select("structure_acronym", "bin", "spike_count", F.lit(0).alias("n_units"), F.lit(0).alias("n_trials")))
+    bins = F.sequence(F.lit(-half_us // bin_us), F.lit(half_us // bin_us - 1))
+    silent = (placed.groupBy("structure_acronym")
+              .agg(F.count(F.lit(1)).alias("n_units"), F.sum("n_onsets").alias("n_trials"))
+              .select("structure_acronym", F.explode(bins).alias("bin"), F.lit(0).alias("spike_count"), "n_units",
+                      "n_trials"))
+    total = {c: F.sum(c).cast("long") for c in ("n_units", "n_trials", "spike_count")}
+    return (counts.unionByName(silent).groupBy("structure_acronym", "bin")
+            .agg(total["n_units"].alias("n_units"), total["n_trials"].alias("n_unit_trials"),
+                 total["spike_count"].alias("spike_count"))
+            .withColumn("rate", F.col("spike_count") / (F.col("n_unit_trials") * F.lit(bin_us / US_PER_S))))
+
+
+def unit_presence_by_epoch(units: DataFrame, spikes: DataFrame, epochs: DataFrame,
+                           bucket_us: int = 60_000_000) -> DataFrame:
+    """Per unit and stimulus epoch of its session, spike count and rate.
+
+    Silent units count 0.  Both are null for an epoch without a stop after its start.
+    """
+    start, stop = to_us("start_time"), to_us("stop_time")
+    spans = epochs.select("session_id", "epoch", "script_name", start.alias("lo"), stop.alias("hi"),
+                          (F.col("stop_time") - F.col("start_time")).alias("length"))
+    timed = spans.where("hi > lo").select("session_id", "epoch", "lo", "hi", F.explode(F.sequence(
+        _floor_div(F.col("lo"), bucket_us), _floor_div(F.col("hi") - 1, bucket_us))).alias("bucket"))
+    counts = (spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
+              .withColumn("bucket", _floor_div(F.col("t_us"), bucket_us))
+              .join(timed, ["session_id", "bucket"]).where("t_us >= lo and t_us < hi")
+              .groupBy("session_id", "unit_name", "epoch").agg(F.count(F.lit(1)).alias("n")))
+    count = F.when(F.col("hi") > F.col("lo"), F.coalesce("n", F.lit(0))).cast("long")
+    return (units.select("unit_id", "session_id", "unit_name").join(spans, "session_id")
+            .join(counts, ["session_id", "unit_name", "epoch"], "left")
+            .select("unit_id", "session_id", "unit_name", "epoch", "script_name", count.alias("spike_count"),
+                    (count / F.when(F.col("length") > 0, F.col("length"))).alias("rate")))
+
+
 METRICS = ("drift_ptp", "isi_violations_ratio", "amplitude", "amplitude_cutoff", "presence_ratio")
 
 

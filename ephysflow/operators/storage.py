@@ -88,42 +88,28 @@ def merge_manifests(expected: DataFrame) -> DataFrame:
                     F.col("w.type").alias("type")))
 
 
-# The expected-files template lists a few dozen items per manifest kind.  It
-# is broadcast, so its size is checked first; a template far beyond this is
-# not a template and is refused rather than copied to every task.
-MAX_TEMPLATE_ITEMS = 10_000
-
-
-def checked_template(items: DataFrame, limit: int = MAX_TEMPLATE_ITEMS) -> DataFrame:
-    """``items`` unchanged, after checking it has at most ``limit`` rows."""
-    n = items.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"expected-files template has more than {limit} items; "
-                         "it is broadcast and must stay a short fixed list")
-    return items
-
-
 def match_expected(entries: DataFrame, items: DataFrame) -> DataFrame:
     """Entries that match an expected item: glob matched in full, dir-ness equal to type.
 
-    ``*`` and ``?`` never cross ``/``, so a match needs equal path depth: the
-    depth (and dir-ness) make an equi-join key against the broadcast template,
-    and only the glob's regex is tested per candidate pair.
+    ``*`` and ``?`` never cross ``/``, so a match needs equal path depth: depth
+    and dir-ness make an equi-join key.  A glob's literal start and end are
+    compared first, so the regular expression sees few pairs.
     """
-    tpl = (checked_template(items).withColumn("pattern", glob_regex("glob"))
+    tpl = (items.withColumn("pattern", glob_regex("glob"))
            .withColumn("depth", depth("glob"))
-           .withColumn("is_dir", F.col("type") == "dir"))
+           .withColumn("is_dir", F.col("type") == "dir")
+           .withColumn("head", F.regexp_extract("glob", r"^[^*?]*", 0))
+           .withColumn("tail", F.regexp_extract("glob", r"[^*?]*\z", 0)))
     ent = entries.withColumn("depth", depth("rel_path"))
-    return (ent.join(F.broadcast(tpl), ["depth", "is_dir"])
-            .where(F.expr("rel_path RLIKE pattern"))
-            .drop("depth", "pattern"))
+    return (ent.join(tpl, ["depth", "is_dir"])
+            .where(F.col("rel_path").startswith(F.col("head")) & F.col("rel_path").endswith(F.col("tail"))
+                   & F.expr("rel_path RLIKE pattern"))
+            .drop("depth", "pattern", "head", "tail"))
 
 
 def _session_entries(files: DataFrame) -> DataFrame:
-    sessions = npexp_sessions(files, whole=True)
-    entries = (files.where(F.col("store") == "npexp")
-               .select("folder", "rel_path", "is_dir", "size").distinct())
-    return entries.join(sessions, "folder", "left_semi")
+    return (files.where((F.col("store") == "npexp") & names.is_session_name("folder"))
+            .select("folder", "rel_path", "is_dir", "size").distinct())
 
 
 def missing_files(files: DataFrame, expected: DataFrame) -> DataFrame:
@@ -131,11 +117,8 @@ def missing_files(files: DataFrame, expected: DataFrame) -> DataFrame:
     items = expected.select("manifest", "name", "glob", "type").distinct()
     matches = (match_expected(_session_entries(files), items)
                .groupBy("folder", "manifest", "name").agg(F.count(F.lit(1)).alias("n")))
-    # The session x item grid is the answer itself (one row per session and
-    # item).  The template is a short fixed list, checked by size before it
-    # is broadcast to every task holding session folders.
-    template = checked_template(items.select("manifest", "name"))
-    grid = npexp_sessions(files, whole=True).join(F.broadcast(template), how="cross")
+    # The answer itself is this grid: one row per session and item.
+    grid = npexp_sessions(files, whole=True).crossJoin(items.select("manifest", "name"))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return (grid.join(matches, ["folder", "manifest", "name"], "left")
             .select("folder", "manifest", "name", n.alias("n_matches"), (n == 0).alias("missing")))

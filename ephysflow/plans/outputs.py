@@ -153,7 +153,11 @@ def run_session_registration(spark: SparkSession, root: str, registry_table: str
     """Append an accepted batch to the registry table; write nothing when it is rejected."""
     forms, docs = read_table(spark, root, "session_forms"), read_table(spark, root, "share_docs")
     verdict = catalog.session_registration(forms, docs)
-    if verdict.where(~F.col("accepted")).limit(1).count() > 0:
+    if not verdict.where(~F.col("accepted")).isEmpty():
+        return False
+    # Earlier batches may have registered a folder that no document names yet.
+    if exists(spark, registry_table) and not verdict.join(
+            spark.read.parquet(registry_table), "folder", "left_semi").isEmpty():
         return False
     entries = catalog.registry_entries(forms).join(verdict.select("folder"), "folder", "left_semi")
     append_new(spark, entries, registry_table, ["folder"])

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ephysflow.functions.names import trimmed
 from ephysflow.operators import rig as ops
 from ephysflow.sources.tables import read_table
 
@@ -17,5 +17,5 @@ def canonical_name(spark: SparkSession, root: str) -> DataFrame:
 def script_params(spark: SparkSession, root: str) -> DataFrame:
     """Per-script parameter overlays of every session (and pretest) in the rig milestone records."""
     ev = read_table(spark, root, "rig_events")
-    sessions = ev.select(F.trim("subject").alias("subject"), "session_id", "workflow").distinct()
+    sessions = ev.select(trimmed("subject").alias("subject"), "session_id", "workflow").distinct()
     return ops.script_params(sessions)

@@ -132,3 +132,20 @@ def structure_unit_summary(spark: SparkSession, root: str) -> DataFrame:
 def unit_isi_violations(spark: SparkSession, root: str) -> DataFrame:
     """Per unit, refractory-period violations recomputed from spikes, beside the stored ratio."""
     return ops.unit_isi_violations(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"))
+
+
+def structure_psth(spark: SparkSession, root: str) -> DataFrame:
+    """Population response per brain structure around visual stimulus onset."""
+    return ops.structure_psth(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"),
+                              _t(spark, root, "task_trials"))
+
+
+def channel_range_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Population spike counts per probe and second for the units on channels 0..200."""
+    return ops.spike_histogram(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"), channels=(0, 200))
+
+
+def unit_presence_by_epoch(spark: SparkSession, root: str) -> DataFrame:
+    """Per unit and stimulus epoch, spike count and rate."""
+    return ops.unit_presence_by_epoch(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"),
+                                      _t(spark, root, "stim_epochs"))

@@ -35,3 +35,13 @@ def stimulus_intervals(spark: SparkSession, root: str) -> DataFrame:
 def stimulus_epochs(spark: SparkSession, root: str) -> DataFrame:
     """A session's stimuli laid end to end in frames."""
     return ops.stimulus_epochs(_stim(spark, root))
+
+
+def sweep_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every single grating of the wide-field grating runs."""
+    runs = read_table(spark, root, "grating_runs").selectExpr(
+        "grating_id AS stim_id", "positions AS pos", "temporal_freqs AS tf", "spatial_freqs AS sf", "contrasts AS contrast",
+        "orientation_step AS ori_step", "runs")
+    return ops.sweep_grid(runs).selectExpr(
+        "stim_id AS grating_id", "run", "pos AS position", "tf AS temporal_freq", "sf AS spatial_freq", "contrast",
+        "ori AS orientation")

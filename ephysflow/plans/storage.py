@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ephysflow.operators import originals
 from ephysflow.operators import storage as ops
 from ephysflow.sources.tables import read_table
 
@@ -149,3 +150,9 @@ def folder_completeness(spark: SparkSession, root: str) -> DataFrame:
 def session_storage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per store and session folder: files and bytes, and the share already archived."""
     return ops.session_storage_summary(_files(spark, root))
+
+
+def missing_file_originals(spark: SparkSession, root: str) -> DataFrame:
+    """Rig files that could fill the gaps of each session's working-store folder."""
+    return originals.missing_file_originals(*(read_table(spark, root, t) for t in (
+        "rig_events", "expected_files", "file_inventory", "rig_files")))

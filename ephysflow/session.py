@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Unit, trial and template tables are small beside the spikes and listings
+    # they meet.  Up to this size Spark copies them to every task by itself.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.ui.enabled": "false",
     # Streaming state (dedupe keys, running counts) lives in RocksDB, off-heap
     # and spilled to local disk, so it can outgrow executor memory.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 LAB_TABLES = (
     "probe_units", "spike_events", "task_trials", "opto_trials", "sync_frames",
     "stim_blocks", "file_inventory", "share_docs", "session_forms",
-    "expected_files", "rig_events", "rig_logs",
+    "expected_files", "rig_events", "rig_logs", "stim_epochs", "mouse_records",
+    "grating_runs", "rig_files",
 )
 
 # Schemas of the tables read as streams (a stream source needs its schema up front).

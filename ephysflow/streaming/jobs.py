@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ephysflow.functions import names
-from ephysflow.operators import history
+from ephysflow.operators import history, storage
 from ephysflow.session import exists
 from ephysflow.sources.tables import read_stream, read_table
 
@@ -19,8 +19,10 @@ def _run(stream: DataFrame, write_batch, checkpoint: str, output_mode: str = "up
         raise query.exception()
 
 
-def _append_versioned(batch: DataFrame, batch_id: int, path: str) -> None:
-    batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+def _write_batch_rows(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch as its own partition, which a replay of the batch replaces."""
+    (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
 # --------------------------------------------------------------------------- rig events
@@ -77,11 +79,9 @@ def track_transfers(spark: SparkSession, root: str, status: str, triggers: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _append_versioned(batch, batch_id, status)
+        _write_batch_rows(batch, batch_id, status)
         done = batch.join(n_expected, "folder").where(F.col("n_arrived") == F.col("n_expected"))
-        text = F.concat(F.lit("sessionid: "), F.col("folder"), F.lit("\nlocation: 'incoming'"))
-        _append_versioned(done.select("folder", F.concat(F.col("folder"), F.lit(".ecp")).alias("file_name"),
-                                      text.alias("text")), batch_id, triggers)
+        _write_batch_rows(storage.trigger_record(done), batch_id, triggers)
         batch.unpersist()
 
     _run(counts, write_batch, checkpoint)
@@ -110,7 +110,7 @@ def track_subjects(spark: SparkSession, root: str, table: str, checkpoint: str)
     ev = history.clean_events(ev).where(F.col("session_id").isNotNull() & (F.col("workflow") != "pretest")
                                         & (F.col("subject") != names.TEST_MOUSE))
     times = ev.groupBy("subject", "project", "session_id", "workflow").agg(F.max("ts").alias("t"))
-    _run(times, lambda b, i: _append_versioned(b, i, table), checkpoint)
+    _run(times, lambda b, i: _write_batch_rows(b, i, table), checkpoint)
 
 
 def subject_state_stream(spark: SparkSession, root: str, work: str) -> DataFrame:

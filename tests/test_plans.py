@@ -32,29 +32,11 @@ def test_population_histogram_scans_spikes_once(spark):
     assert "SortMergeJoin" not in plan
 
 
-def test_opto_spikes_filtered_before_the_shuffle(spark):
+def test_opto_trials_meet_spikes_by_probe(spark):
     plan = _plan(spikes.opto_psth(spark, data_root("sf0.01")))
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    joins = [line for line in plan.splitlines() if "Join" in line and "bucket" in line]
+    assert joins and all("letter" in line for line in joins)
 
 
-def test_prefilter_skipped_above_the_key_limit(spark):
-    from ephysflow.operators.spikes import keep_window_buckets
-
-    points = spark.createDataFrame([("s", 1, 1)], "session_id string, bucket long, t_us long")
-    windows = spark.createDataFrame([("s", 2)], "session_id string, bucket long")
-    assert keep_window_buckets(points, windows, limit=0) is points
-    assert keep_window_buckets(points, windows).count() == 0
-
-
-def test_unit_side_broadcast_behind_a_count(spark):
-    from ephysflow.operators.broadcasts import broadcast_if_at_most
-
-    units = spark.createDataFrame([("s", "A-1"), ("s", "A-2")], "session_id string, unit_name string")
-    assert broadcast_if_at_most(units, 1) is units
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = _plan(spikes.spike_ingest(spark, data_root("sf0.01")))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+def test_small_sides_are_left_to_spark_to_broadcast(spark):
+    assert "BroadcastHashJoin" in _plan(spikes.spike_ingest(spark, data_root("sf0.01")))
