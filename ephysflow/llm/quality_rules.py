@@ -60,6 +60,8 @@ def votes() -> dict[str, Column]:
         "short": vote(-F.col("n_words"), -100, -50),
         "symbols": vote(F.col("n_symbols") / words, 0.05, 0.2),
         "exclaims": vote(F.col("n_exclaims") / words, 0.05, 0.3),
+        # Marks of any sort; it seconds the two rules before it, which each know one sort only.
+        "marks": vote((F.col("n_symbols") + F.col("n_exclaims")) / words, 0.1, 0.4),
         "repeats": vote(F.col("n_repeat_words") / words, 0.2, 0.5),
         "lines": vote(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), 0.1, 0.5),
         "word_length": vote(F.abs(F.col("word_chars") / words - 6), 3, 6),
@@ -71,11 +73,12 @@ def fit_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50
 
     Expectation-maximisation over (votes, number of documents).  Each rule has
     one accuracy for good and one for bad documents, and its silence says
-    nothing.  The start takes every rule as mostly right; accuracies stay at
-    0.5 or more, so that the two classes can't change places.
+    nothing.  The start says that good documents pass nearly every rule, while
+    each rule knows only some kinds of bad ones.  Accuracy for good documents
+    stays at 0.5 or more, so that the two classes can't change places.
     """
     n_rules = len(patterns[0][0]) if patterns else 0
-    prior, right = 0.8, [[0.8, 0.8] for _ in range(n_rules)]  # right[rule][class]
+    prior, right = 0.8, [[0.3, 0.97] for _ in range(n_rules)]  # right[rule][class]
     posterior: dict[tuple[int, ...], float] = {}
     for _ in range(rounds):
         for pattern, _ in patterns:
@@ -90,7 +93,7 @@ def fit_accuracies(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50
                 weight = [(p[rule], n * (posterior[p] if kind else 1 - posterior[p])) for p, n in patterns]
                 agree = sum(w for v, w in weight if v == kind)
                 voted = sum(w for v, w in weight if v >= 0)
-                right[rule][kind] = min(0.99, max(0.5, (agree + 0.8) / (voted + 1)))
+                right[rule][kind] = min(0.995, max(0.5 if kind else 0.05, (agree + 0.8) / (voted + 1)))
     return posterior
 
 
@@ -99,7 +102,7 @@ def weigh_quality(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     Rules vote or abstain.  How far each is right is estimated from how they
     agree over all documents, without labels.  Votes have at most 3 to the
-    power of 6 patterns, so only their counts leave the executors.
+    power of 7 patterns, so only their counts leave the executors.
 
     Returns the columns of :func:`text_statistics`, probability (0 to 1),
     base_failed (under 50 words, or over half of them repeated) and kept, one
