@@ -8,9 +8,7 @@ Scale notes.  All joins between stores are equi-joins on
 ``(folder, rel_path)`` (sort-merge or, when one side is small at run time, a
 broadcast chosen by adaptive execution).  Prefix relations ("every file below
 this directory") are turned into equi-joins by exploding each file into its
-ancestor directories.  The expected-files template is a fixed list of a few
-dozen items that does not grow with the data; it is the only side broadcast
-explicitly.  Per-folder aggregates run with map-side partial aggregation, so a
+ancestor directories.  The expected-files template may have any length.  Per-folder aggregates run with map-side partial aggregation, so a
 folder holding a large share of all rows costs one partial row per task.
 """
 
