@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -32,6 +33,16 @@ class PieceTable(NamedTuple):
     size: int
 
 
+def merge_score(score: float) -> float:
+    """A score that can be added up along a path, from the rank of a merge.
+
+    Models trained by merging pairs number their merges 0, -1, -2 and so on.
+    As frequencies fall about inversely with rank, its logarithm stands in for
+    that of a probability.  The constant makes fewer pieces win over more.
+    """
+    return -math.log(2 - score) - 8
+
+
 def read_pieces(model_file: str) -> PieceTable:
     """Read a SentencePiece model that keeps texts as they are and falls back to bytes."""
     model = sentencepiece_model_pb2.ModelProto()
@@ -41,7 +52,9 @@ def read_pieces(model_file: str) -> PieceTable:
     if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix:
         raise ValueError("only models that keep all characters and begin with a space are supported")
     kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
-    pieces = [(p.piece, i, p.score) for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL]
+    merges = model.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.BPE
+    pieces = [(p.piece, i, merge_score(p.score) if merges else p.score)
+              for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL]
     if any("\n" in p or SPACE in p.lstrip(SPACE) for p, _, _ in pieces):
         raise ValueError("the model has pieces that reach over a space or a line break")
     first_byte = next(i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE)
@@ -103,8 +116,8 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_0
     the whole corpus, and a frequent word is one row for each bucket.
 
     Ids are those of the path with the highest total score.  For models
-    trained by merging pairs, it can differ from the merges' own result, but
-    decodes to the same text.  Null and empty texts have no ids.  Every row and
+    trained by merging pairs, it sometimes differs from the merges' own result,
+    but decodes to the same text.  Null and empty texts have no ids.  Every row and
     column stays; ``pieces`` is replaced if there.
     """
     documents = documents.drop("pieces")

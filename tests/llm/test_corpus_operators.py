@@ -177,6 +177,14 @@ def test_best_pieces_match_all_segmentations(spark):
         assert row.ids in best(row.unit.replace(" ", "▁"))[1]
 
 
+def test_ordinary_words_get_the_pieces_of_the_model(spark):
+    text = ("The quick analysis of neural recordings shows that many neurons respond strongly to visual stimulation, "
+            "although responses differ considerably between individual animals and recording sessions.")
+    known = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    row = encode(table(spark, [text]), read_pieces(default_model())).first()
+    assert len(set(row.pieces) & set(known.encode(text))) >= 0.9 * len(set(known.encode(text)))
+
+
 def test_encoding_decodes_to_the_same_text(spark, data_dir):
     pieces = read_pieces(default_model())
     texts = [r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(40).collect()]
