@@ -2,45 +2,39 @@
 
 from __future__ import annotations
 
-import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from ephysflow.llm.text import stored
 from ephysflow.sources.tables import read_table
 
 SPACE = "▁"
-# No piece reaches from one unit into the next.  Units are a word with the
-# spaces before it, a line break, or spaces at the end.  Longer words are cut.
-UNITS = re.compile(r" *[^ \n]{1,500}| *\n| +")
+# No piece reaches from one unit into the next.  Units are letters, a digit, other
+# characters or a line break, each with the spaces before it, or spaces at the end.
+# A raised 2 counts among the others, as models have a piece of it and a dot.
+UNITS = re.compile(r" *[^\W\d_²]{1,500}| *\d| *(?:[^\w \n]|[_²]){1,500}| *\n| +")
+AFTER_SPACE = re.compile(" ( *[^ ]*)")
 
 
 class PieceTable(NamedTuple):
-    """The pieces of a model: (piece, id, score), and the id of the first of 256 byte pieces."""
+    """The pieces of a model: (piece, id, score), and the id of the first of 256 byte pieces.
+
+    With ``merges``, a score is the rank of a merge: the highest comes first.
+    Otherwise it is a log-probability, and those of a path add up.
+    """
 
     pieces: list[tuple[str, int, float]]
     first_byte: int
     longest: int
     size: int
-
-
-def merge_score(score: float) -> float:
-    """A score that can be added up along a path, from the rank of a merge.
-
-    Models trained by merging pairs number their merges 0, -1, -2 and so on.
-    As frequencies fall about inversely with rank, its logarithm stands in for
-    that of a probability.  The constant makes fewer pieces win over more.
-    """
-    return -math.log(2 - score) - 8
+    merges: bool = False
 
 
 def read_pieces(model_file: str) -> PieceTable:
@@ -53,71 +47,116 @@ def read_pieces(model_file: str) -> PieceTable:
         raise ValueError("only models that keep all characters and begin with a space are supported")
     kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
     merges = model.trainer_spec.model_type == sentencepiece_model_pb2.TrainerSpec.BPE
-    pieces = [(p.piece, i, merge_score(p.score) if merges else p.score)
-              for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL]
-    if any("\n" in p or SPACE in p.lstrip(SPACE) for p, _, _ in pieces):
-        raise ValueError("the model has pieces that reach over a space or a line break")
+    pieces = [(p.piece, i, p.score) for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL]
+    if not all(UNITS.fullmatch(p.replace(SPACE, " ")) for p, _, _ in pieces):
+        raise ValueError("the model has pieces that join letters with other characters")
     first_byte = next(i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE)
-    return PieceTable(pieces, first_byte, max(len(p) for p, _, _ in pieces), len(model.pieces))
+    return PieceTable(pieces, first_byte, max(len(p) for p, _, _ in pieces), len(model.pieces), merges)
 
 
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def units(text: str | None) -> list[str]:
-    return UNITS.findall(" " + text) if text else []
+def words(text: str | None) -> list[str]:
+    """The text between spaces; of several spaces, all but the first stay before their word."""
+    if not text:
+        return []
+    text = text.replace(SPACE, " ")
+    return AFTER_SPACE.findall(" " + text) if text[0] == " " or "  " in text else text.split(" ")
+
+
+def units(word: str) -> list[str]:
+    return UNITS.findall(" " + word)
+
+
+class Worked(dict):
+    """A dictionary that works out each missing value once."""
+
+    def __init__(self, work_out: Callable[[str], bytes], known: dict[str, bytes] | None = None) -> None:
+        super().__init__(known or {})
+        self.work_out = work_out
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.work_out(key)
+        return value
 
 
-def best_pieces(words: DataFrame, table: PieceTable) -> DataFrame:
-    """The best-scoring ids of each distinct ``unit``.
+def merge_cuts(edges: Column, length: Column) -> Column:
+    """Where pieces begin after all merges, best first; the end of the unit comes last.
 
-    The lattice of a unit has an edge for each substring that is a piece.
-    Characters that are none become their bytes, at a score below all pieces.
-    Edges are folded from left to right, keeping the best path to each place.
+    An edge is a merge if exactly two pieces lie between its ends.
     """
-    spark = words.sparkSession
-    known = spark.createDataFrame(table.pieces, "piece string, id int, score double")
-    worst = min(score for _, _, score in table.pieces) - 10
-    spaced = F.translate("unit", " ", SPACE)
-    spots = F.flatten(F.transform(F.sequence(F.lit(1), F.length(spaced)), lambda start: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(table.longest), F.length(spaced) - start + 1)),
-        lambda n: F.struct((start + n - 1).alias("end"), start.alias("start"), spaced.substr(start, n).alias("piece")))))
-    # The bytes of a character, as ids, from its hexadecimal form.
-    byte_ids = F.transform(F.sequence(F.lit(1), F.octet_length("piece")), lambda i: (
-        F.conv(F.hex("piece").substr(2 * i - 1, F.lit(2)), 16, 10).cast("int") + table.first_byte))
-    edges = (words.select("unit", F.explode(spots).alias("s")).select("unit", "s.*")
-             # The table is as large as the model's vocabulary, whatever the texts.
-             .join(F.broadcast(known), "piece", "left").where("id is not null or start = end")
-             .select("unit", F.struct(
-                 "end", "start", F.coalesce("score", F.lit(worst)).alias("score"),
-                 F.when(F.col("id").isNull(), byte_ids).otherwise(F.array("id")).alias("ids")).alias("edge")))
+    def merge(cuts: Column, edge: Column) -> Column:
+        at = F.array_position(cuts, edge.start).cast("int")
+        return F.when((at > 0) & (F.get(cuts, at + 1) == edge.end), F.array_remove(cuts, F.get(cuts, at))).otherwise(cuts)
+
+    return F.aggregate(edges, F.sequence(F.lit(1), length + 1), merge)
+
 
+def best_path_cuts(edges: Column) -> Column:
+    """Where the pieces of the path with the highest total score begin; the end comes last.
+
+    Viterbi: edges come in the order of their ends, and the best path to each place is kept.
+    """
     def step(paths: Column, edge: Column) -> Column:
         before = F.element_at(paths, edge.start)
-        path = F.struct((before.score + edge.score).alias("score"), F.concat(before.ids, edge.ids).alias("ids"))
-        return (F.when(F.size(paths) == edge.end, F.concat(paths, F.array(path)))
+        path = F.struct((before.score + edge.score).alias("score"), F.concat(before.cuts, F.array(edge.end)).alias("cuts"))
+        return (F.when(F.size(paths) < edge.end, F.concat(paths, F.array(path)))
                 .when(F.element_at(paths, -1).score < before.score + edge.score,
                       F.concat(F.slice(paths, 1, F.size(paths) - 1), F.array(path)))
                 .otherwise(paths))
 
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    return (edges.groupBy("unit").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-            .select("unit", F.aggregate("edges", start, step, lambda paths: F.element_at(paths, -1).ids).alias("ids")))
+    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array(F.lit(1)).alias("cuts")))
+    return F.aggregate(edges, start, step, lambda paths: F.element_at(paths, -1).cuts)
+
+
+def cut_units(distinct: DataFrame, table: PieceTable) -> DataFrame:
+    """Each distinct ``unit`` cut into the pieces of the model.
+
+    The lattice of a unit has an edge for each substring that is a piece, and
+    one for each character.  Edges are gathered by unit and folded into one path.
+
+    ``distinct`` has unit and buckets.  Returns buckets and cut, the unit with a
+    mark between its pieces.  Characters that are no piece stand alone.
+    """
+    # The table is as large as the model's vocabulary, whatever the texts.
+    known = F.broadcast(distinct.sparkSession.createDataFrame(
+        [(piece.replace(SPACE, " "), score) for piece, _, score in table.pieces], "piece string, score double"))
+    worst = min(score for _, _, score in table.pieces) - 10
+    length, chars = F.length("unit"), F.col("end") - F.col("start")
+    edge = (F.when(chars > 1, F.struct((-F.col("score")).alias("rank"), "start", "end")) if table.merges
+            else F.struct("end", "start", F.coalesce("score", F.lit(worst)).alias("score")))
+    first = (F.col("start") == 1) & (chars == 1)
+    lattice = (distinct.select("unit", "buckets", F.explode(F.sequence(F.lit(1), length)).alias("start"))
+               .select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + table.longest, length + 1)))
+                       .alias("end"))
+               .withColumn("piece", F.col("unit").substr(F.col("start"), chars))
+               .join(known, "piece", "left")
+               .where(first | (F.col("score").isNotNull() & (chars > 1) if table.merges
+                               else F.col("score").isNotNull() | (chars == 1)))
+               # One edge of each unit carries its buckets.
+               .select("unit", F.when(first, F.col("buckets")).alias("buckets"), edge.alias("edge")))
+    edges = F.sort_array(F.collect_list("edge"))
+    cuts = merge_cuts(F.col("edges"), length) if table.merges else best_path_cuts(F.col("edges"))
+    pieces = F.transform(F.slice("cuts", 1, F.size("cuts") - 1),
+                         lambda cut, i: F.col("unit").substr(cut, F.get("cuts", i + 1) - cut))
+    return (lattice.groupBy("unit").agg(F.first("buckets", ignorenulls=True).alias("buckets"), edges.alias("edges"))
+            .select("unit", "buckets", cuts.alias("cuts"))
+            .select("buckets", F.array_join(pieces, SPACE).alias("cut")))
 
 
 def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_000,
            lattice_chars: int = 2_000_000) -> DataFrame:
     """``documents`` with ``pieces``, the ids of each whole text.
 
-    Each distinct word is encoded once, however often it occurs.  Documents are
+    Each distinct unit is cut once, however often it occurs.  Documents are
     dealt into buckets of about ``bucket_chars`` characters, and each bucket
-    meets the ids of its own words only.  So no task needs the vocabulary of
-    the whole corpus, and a frequent word is one row for each bucket.
+    meets its own units only.  So no task needs the vocabulary of the whole
+    corpus, and a frequent unit is one row for each bucket.
 
-    Ids are those of the path with the highest total score.  For models
-    trained by merging pairs, it sometimes differs from the merges' own result,
-    but decodes to the same text.  Null and empty texts have no ids.  Every row and
+    Ids are those that the model's own library gives, but for letters in a row
+    that are cut after 500.  Null and empty texts have no ids.  Every row and
     column stays; ``pieces`` is replaced if there.
     """
     documents = documents.drop("pieces")
@@ -131,7 +170,7 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_0
         seen: dict[int, set[str]] = {}
         for batch in batches:
             for bucket, text in zip(batch.column("bucket").to_pylist(), batch.column("text"), strict=True):
-                seen.setdefault(bucket, set()).update(units(text.as_py()))
+                seen.setdefault(bucket, set()).update(words(text.as_py()))
             if sum(map(len, seen.values())) > 1_000_000:
                 yield from as_batches(seen)
                 seen = {}
@@ -139,27 +178,31 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_0
 
     def as_batches(seen: dict[int, set[str]]) -> Iterator[pa.RecordBatch]:
         for bucket, found in seen.items():
-            yield pa.RecordBatch.from_arrays([pa.array([bucket] * len(found), pa.int32()),
-                                              pa.array(list(found), pa.string())], ["bucket", "unit"])
-
-    # Lattices hold many edges for each word, so words are dealt out finely.
-    found = stored(bucketed.select("bucket", "text").mapInArrow(distinct_units, "bucket int, unit string").distinct(),
-                   "distinct-words")
-    distinct = found.select("unit").distinct().repartition(chars // lattice_chars + 1, "unit")
-    encoded = found.join(best_pieces(distinct, table), "unit")
-
-    def look_up(texts: pa.Table, words: pa.Table) -> pa.Table:
-        flat = pc.list_flatten(words["ids"]).to_numpy().astype("<i4").tobytes()
-        ends = np.cumsum(pc.list_value_length(words["ids"]).to_numpy()) * 4
-        ids = {unit: flat[start:end] for unit, start, end in
-               zip(words["unit"].to_pylist(), [0, *ends[:-1].tolist()], ends.tolist(), strict=False)}
-        rows = [b"".join(map(ids.__getitem__, units(text.as_py()))) for text in texts["text"]]
-        offsets = np.concatenate([[0], np.cumsum([len(r) // 4 for r in rows])]).astype(np.int32)
-        pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+            of_words = list({unit for word in found for unit in units(word)})
+            yield pa.RecordBatch.from_arrays([pa.array([bucket] * len(of_words), pa.int32()),
+                                              pa.array(of_words, pa.string())], ["bucket", "unit"])
+
+    # Lattices hold many edges for each unit, so units are dealt out finely.
+    distinct = (bucketed.select("bucket", "text").mapInArrow(distinct_units, "bucket int, unit string")
+                .repartition(chars // lattice_chars + 1, "unit")
+                .groupBy("unit").agg(F.collect_set("bucket").alias("buckets")))
+    cut = cut_units(distinct, table).select(F.explode("buckets").alias("bucket"), "cut")
+
+    byte_ids = [np.int32(table.first_byte + byte).tobytes() for byte in range(256)]
+    known = {piece.replace(SPACE, " "): np.int32(i).tobytes() for piece, i, _ in table.pieces}
+
+    def look_up(texts: pa.Table, cut: pa.Table) -> pa.Table:
+        piece_ids = Worked(lambda character: b"".join(byte_ids[byte] for byte in character.encode()), known)
+        unit_ids = {unit.replace(SPACE, ""): b"".join(map(piece_ids.__getitem__, unit.split(SPACE)))
+                    for unit in cut["cut"].to_pylist()}
+        word_ids = Worked(lambda word: b"".join(map(unit_ids.__getitem__, units(word))))
+        ids = [b"".join(map(word_ids.__getitem__, words(text.as_py()))) for text in texts["text"]]
+        offsets = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
+        pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
         return texts.drop_columns(["bucket"]).append_column("pieces", pieces)
 
     schema = documents.withColumn("pieces", F.array().cast("array<int>")).schema
-    return (bucketed.groupBy("bucket").cogroup(encoded.select("bucket", "unit", "ids").groupBy("bucket"))
+    return (bucketed.groupBy("bucket").cogroup(cut.groupBy("bucket"))
             .applyInArrow(look_up, schema))
 
 

@@ -12,7 +12,7 @@ from test_text_filters import plain_words, table
 from ephysflow.llm.chat import chat_examples, read_replies
 from ephysflow.llm.components import components
 from ephysflow.llm.decontamination import benchmark_passages
-from ephysflow.llm.pieces import PieceTable, best_pieces, decode, default_model, encode, read_pieces
+from ephysflow.llm.pieces import PieceTable, cut_units, decode, default_model, encode, read_pieces
 from ephysflow.llm.quality_ranking import learn_ranking, rank_documents
 from ephysflow.llm.simhash import near_duplicates, near_links, simhash
 from ephysflow.llm.surrogates import replace_personal_data
@@ -167,22 +167,15 @@ def test_best_pieces_match_all_segmentations(spark):
         for cuts in product([0, 1], repeat=len(word) - 1):
             parts = "".join(c + "|" * cut for c, cut in zip(word, [*cuts, 0], strict=True)).split("|")
             if all(p in scores for p in parts):
-                ways.append((sum(scores[p][1] for p in parts), [scores[p][0] for p in parts]))
-        return max(ways)[0], [ids for s, ids in ways if s == max(ways)[0]]
+                ways.append((sum(scores[p][1] for p in parts), parts))
+        return [parts for s, parts in ways if s == max(ways)[0]]
 
     words = [" " + "".join(w) for n in range(1, 6) for w in product("ab", repeat=n)]
-    found = best_pieces(spark.createDataFrame([(w,) for w in words], "unit string"), pieces).collect()
+    found = cut_units(spark.createDataFrame([(w, [i]) for i, w in enumerate(words)], "unit string, buckets array<int>"),
+                      pieces).collect()
     assert len(found) == len(words)
     for row in found:
-        assert row.ids in best(row.unit.replace(" ", "▁"))[1]
-
-
-def test_ordinary_words_get_the_pieces_of_the_model(spark):
-    text = ("The quick analysis of neural recordings shows that many neurons respond strongly to visual stimulation, "
-            "although responses differ considerably between individual animals and recording sessions.")
-    known = sentencepiece.SentencePieceProcessor(model_file=default_model())
-    row = encode(table(spark, [text]), read_pieces(default_model())).first()
-    assert len(set(row.pieces) & set(known.encode(text))) >= 0.9 * len(set(known.encode(text)))
+        assert [p.replace(" ", "▁") for p in row.cut.split("▁")] in best(words[row.buckets[0]].replace(" ", "▁"))
 
 
 def test_encoding_decodes_to_the_same_text(spark, data_dir):
@@ -200,4 +193,6 @@ def test_encoding_decodes_to_the_same_text(spark, data_dir):
         want = (texts[row.doc_id] or "").replace("▁", " ")
         assert row.back == want
         assert known.decode(row.pieces) == want
+        if row.doc_id != texts.index("x" * 3000):  # letters in a row are cut after 500
+            assert row.pieces == known.encode(texts[row.doc_id] or "")
     assert encode(table(spark, []), pieces).count() == 0
