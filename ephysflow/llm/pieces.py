@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -146,6 +147,38 @@ def cut_units(distinct: DataFrame, table: PieceTable) -> DataFrame:
             .select("buckets", F.array_join(pieces, SPACE).alias("cut")))
 
 
+def packed(rows: DataFrame, pack: Callable[[pa.Array], bytes]) -> DataFrame:
+    """The values (second column) of each bucket (first) as compressed bytes, which take less room in a shuffle."""
+    def pack_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            order = np.argsort(batch.column(0).to_numpy(), kind="stable")
+            buckets = batch.column(0).to_numpy()[order]
+            values = batch.column(1).take(pa.array(order))
+            starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+            parts = [zstandard.compress(pack(values.slice(start, end - start)), 1)
+                     for start, end in zip(starts, [*starts[1:], len(order)], strict=False)]
+            yield pa.RecordBatch.from_arrays([pa.array(buckets[starts]), pa.array(parts, pa.binary())],
+                                             ["bucket", "packed"])
+
+    return rows.mapInArrow(pack_buckets, "bucket int, packed binary")
+
+
+def unpacked(parts: pa.Table) -> Iterator[bytes]:
+    return (zstandard.decompress(part.as_buffer()) for part in parts["packed"])
+
+
+def rows_to_bytes(rows: pa.StructArray) -> bytes:
+    batch, sink = pa.RecordBatch.from_struct_array(rows), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue()
+
+
+def cuts_to_bytes(cuts: pa.StringArray) -> bytes:
+    """Cut units with two marks between them, as no piece is empty."""
+    return (2 * SPACE).join(cuts.to_pylist()).encode()
+
+
 def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_000,
            lattice_chars: int = 2_000_000) -> DataFrame:
     """``documents`` with ``pieces``, the ids of each whole text.
@@ -164,7 +197,7 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_0
     buckets = chars // bucket_chars + 1
     # Neighbouring ids share a bucket, as they mostly share a file and so send its words once.
     near = F.coalesce(F.floor(F.col("doc_id") / (rows // buckets + 1)), F.xxhash64("text"))
-    bucketed = documents.withColumn("bucket", F.pmod(near, F.lit(buckets)).cast("int"))
+    bucket = F.pmod(near, F.lit(buckets)).cast("int").alias("bucket")
 
     def distinct_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, set[str]] = {}
@@ -183,7 +216,7 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_0
                                               pa.array(of_words, pa.string())], ["bucket", "unit"])
 
     # Lattices hold many edges for each unit, so units are dealt out finely.
-    distinct = (bucketed.select("bucket", "text").mapInArrow(distinct_units, "bucket int, unit string")
+    distinct = (documents.select(bucket, "text").mapInArrow(distinct_units, "bucket int, unit string")
                 .repartition(chars // lattice_chars + 1, "unit")
                 .groupBy("unit").agg(F.collect_set("bucket").alias("buckets")))
     cut = cut_units(distinct, table).select(F.explode("buckets").alias("bucket"), "cut")
@@ -191,18 +224,19 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_0
     byte_ids = [np.int32(table.first_byte + byte).tobytes() for byte in range(256)]
     known = {piece.replace(SPACE, " "): np.int32(i).tobytes() for piece, i, _ in table.pieces}
 
-    def look_up(texts: pa.Table, cut: pa.Table) -> pa.Table:
+    def look_up(packed_texts: pa.Table, packed_cuts: pa.Table) -> pa.Table:
+        texts = pa.concat_tables(pa.ipc.open_stream(part).read_all() for part in unpacked(packed_texts))
         piece_ids = Worked(lambda character: b"".join(byte_ids[byte] for byte in character.encode()), known)
         unit_ids = {unit.replace(SPACE, ""): b"".join(map(piece_ids.__getitem__, unit.split(SPACE)))
-                    for unit in cut["cut"].to_pylist()}
+                    for part in unpacked(packed_cuts) for unit in part.decode().split(2 * SPACE)}
         word_ids = Worked(lambda word: b"".join(map(unit_ids.__getitem__, units(word))))
         ids = [b"".join(map(word_ids.__getitem__, words(text.as_py()))) for text in texts["text"]]
         offsets = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
         pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-        return texts.drop_columns(["bucket"]).append_column("pieces", pieces)
+        return texts.append_column("pieces", pieces)
 
     schema = documents.withColumn("pieces", F.array().cast("array<int>")).schema
-    return (bucketed.groupBy("bucket").cogroup(cut.groupBy("bucket"))
+    return (packed(documents.select(bucket, F.struct("*").alias("row")), rows_to_bytes).groupBy("bucket").cogroup(packed(cut, cuts_to_bytes).groupBy("bucket"))
             .applyInArrow(look_up, schema))
 
 

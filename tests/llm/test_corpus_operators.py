@@ -182,12 +182,13 @@ def test_encoding_decodes_to_the_same_text(spark, data_dir):
     pieces = read_pieces(default_model())
     texts = [r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(40).collect()]
     texts += [None, "", " ", "  two  spaces ", "\n\n a\tb\r\n", "\U0001F600 中文 ▁x é é", "x" * 3000, "<s> </s> <0x0A>"]
-    docs = table(spark, texts)
-    encoded = encode(docs, pieces)
+    docs = table(spark, texts).selectExpr("*", "'own' AS bucket", "named_struct('unit', doc_id) AS packed")
+    encoded = encode(docs, pieces, bucket_chars=20_000)
     assert encoded.columns == [*docs.columns, "pieces"]
     rows = encoded.select("doc_id", "pieces", decode(encoded["pieces"], pieces).alias("back")).collect()
     known = sentencepiece.SentencePieceProcessor(model_file=default_model())
     assert len(rows) == len(texts)
+    assert encoded.where("bucket = 'own' AND packed.unit = doc_id").count() == len(texts)
     for row in rows:
         # The model writes spaces as this mark, so its own decoder turns both into spaces.
         want = (texts[row.doc_id] or "").replace("▁", " ")
