@@ -179,7 +179,7 @@ def cuts_to_bytes(cuts: pa.StringArray) -> bytes:
     return (2 * SPACE).join(cuts.to_pylist()).encode()
 
 
-def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 32_000_000,
+def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 20_000_000,
            lattice_chars: int = 2_000_000) -> DataFrame:
     """``documents`` with ``pieces``, the ids of each whole text.
 
