@@ -33,7 +33,6 @@ class PieceTable(NamedTuple):
 
     pieces: list[tuple[str, int, float]]
     first_byte: int
-    longest: int
     size: int
     merges: bool = False
 
@@ -52,7 +51,7 @@ def read_pieces(model_file: str) -> PieceTable:
     if not all(UNITS.fullmatch(p.replace(SPACE, " ")) for p, _, _ in pieces):
         raise ValueError("the model has pieces that join letters with other characters")
     first_byte = next(i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE)
-    return PieceTable(pieces, first_byte, max(len(p) for p, _, _ in pieces), len(model.pieces), merges)
+    return PieceTable(pieces, first_byte, len(model.pieces), merges)
 
 
 def default_model() -> str:
@@ -121,17 +120,21 @@ def cut_units(distinct: DataFrame, table: PieceTable) -> DataFrame:
     ``distinct`` has unit and buckets.  Returns buckets and cut, the unit with a
     mark between its pieces.  Characters that are no piece stand alone.
     """
-    # The table is as large as the model's vocabulary, whatever the texts.
-    known = F.broadcast(distinct.sparkSession.createDataFrame(
-        [(piece.replace(SPACE, " "), score) for piece, _, score in table.pieces], "piece string, score double"))
+    # Both tables are at most as large as the model's vocabulary, whatever the texts.
+    model = distinct.sparkSession.createDataFrame(
+        [(piece.replace(SPACE, " "), score) for piece, _, score in table.pieces], "piece string, score double")
+    known = F.broadcast(model)
+    # No longer substring needs a look than the longest piece with the same first four characters.
+    reach = F.broadcast(model.groupBy(F.substring("piece", 1, 4).alias("begin")).agg(F.max(F.length("piece")).alias("reach")))
     worst = min(score for _, _, score in table.pieces) - 10
     length, chars = F.length("unit"), F.col("end") - F.col("start")
     edge = (F.when(chars > 1, F.struct((-F.col("score")).alias("rank"), "start", "end")) if table.merges
             else F.struct("end", "start", F.coalesce("score", F.lit(worst)).alias("score")))
     first = (F.col("start") == 1) & (chars == 1)
     lattice = (distinct.select("unit", "buckets", F.explode(F.sequence(F.lit(1), length)).alias("start"))
-               .select("*", F.explode(F.sequence(F.col("start") + 1, F.least(F.col("start") + table.longest, length + 1)))
-                       .alias("end"))
+               .withColumn("begin", F.substring("unit", F.col("start"), F.lit(4))).join(reach, "begin", "left")
+               .withColumn("last", F.least(F.col("start") + F.coalesce("reach", F.lit(4)), length + 1))
+               .select("unit", "buckets", "start", F.explode(F.sequence(F.col("start") + 1, "last")).alias("end"))
                .withColumn("piece", F.col("unit").substr(F.col("start"), chars))
                .join(known, "piece", "left")
                .where(first | (F.col("score").isNotNull() & (chars > 1) if table.merges
