@@ -159,7 +159,7 @@ def test_chat_examples_read_back(spark):
 
 def test_best_pieces_match_all_segmentations(spark):
     pieces = PieceTable([("▁", 1, -5.0), ("a", 2, -3.0), ("b", 3, -3.0), ("ab", 4, -4.0), ("▁a", 5, -6.0), ("ba", 6, -3.5)],
-                        10, 2, 266)
+                        10, 266)
     scores = {p: (i, s) for p, i, s in pieces.pieces}
 
     def best(word):
