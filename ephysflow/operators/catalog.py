@@ -8,6 +8,8 @@ Windows run per subject over those per-session rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -267,6 +269,48 @@ def session_registration(forms: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(verdict), "k").select("folder", "tracked", "accepted")
 
 
+# --------------------------------------------------------------------------- reconciliation
+
+UPLOAD_REQUEST = r"^uploads/(?:main|legacy)/([^/]+)/upload\.(?:csv|json)\z"
+
+
+def session_reconciliation(events: DataFrame, files: DataFrame, forms: DataFrame, docs: DataFrame,
+                           mice: DataFrame, units: DataFrame) -> DataFrame:
+    """Every session that any place knows, with a flag for each place that holds it.
+
+    Names lose the white space around them; what is then no session name is left out.
+    """
+    places = {
+        "recorded": events.select("session_id"),
+        "on_working_store": files.where("store = 'npexp'").select("folder"),
+        "archived": files.where("store = 'archive'").select("folder"),
+        "configured": forms.select("folder"),
+        "upload_requested": docs.select(F.regexp_extract("doc_path", UPLOAD_REQUEST, 1)),
+        "tracked": sdocs.read_registry(docs).select("folder"),
+        "in_training_record": mice.select(F.explode("behavior_sessions.session_id")),
+        "has_units": units.select("session_id"),
+    }
+    known = [held.toDF("name").select(names.trimmed("name").alias("session_id"), F.lit(place).alias("place"))
+             for place, held in places.items()]
+    return (reduce(DataFrame.union, known).where(names.is_session_name("session_id"))
+            .groupBy("session_id").agg(*[F.bool_or(F.col("place") == place).alias(place) for place in places]))
+
+
+def ephys_session_check(mice: DataFrame, files: DataFrame) -> DataFrame:
+    """Whether each ephys recording of a training record has its folder, platform file and QC output."""
+    recordings = (mice.select("subject", F.explode("behavior_sessions").alias("run"))
+                  .select("subject", "run.session_id", "run.stimulus_name")
+                  .where(F.col("session_id").isNotNull() & F.col("stimulus_name").startswith("EPHYS_")).distinct())
+    path = F.col("rel_path")
+    platform_json = ~F.col("is_dir") & (path == F.concat("folder", F.lit("_platformD1.json")))
+    found = (files.where("store = 'npexp'").groupBy(F.col("folder").alias("session_id"))
+             .agg(F.lit(True).alias("on_store"), F.bool_or(platform_json).alias("has_platform_json"),
+                  F.bool_or((path == "qc") | path.startswith("qc/")).alias("has_qc")))
+    return (recordings.join(found, "session_id", "left")
+            .select("subject", "session_id", "stimulus_name",
+                    *[F.coalesce(flag, F.lit(False)).alias(flag) for flag in ("on_store", "has_platform_json", "has_qc")]))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables stating what each job returns; the
 # tests run both and compare.

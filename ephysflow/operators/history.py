@@ -191,6 +191,28 @@ def log_level_counts(logs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def session_log_issues(logs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per recorded session, the warnings and errors logged between its first and last event.
+
+    Logs name no session, so a record counts for every session that ran at its
+    time.  Records are counted by second first: a burst of errors is one row.
+    """
+    hour = 3600
+    error = F.col("level").isin("ERROR", "CRITICAL")
+    issues = (log_ingest(logs)[0].where(error | (F.col("level") == "WARNING"))
+              .groupBy("ts").agg(F.count_if(~error).alias("warnings"), F.count_if(error).alias("errors"))
+              .withColumn("hour", F.floor(F.unix_seconds("ts") / hour)))
+    spans = (events.where("session_id is not null").groupBy("session_id")
+             .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+             .withColumn("hour", F.explode(F.sequence(F.floor(F.unix_seconds("first") / hour),
+                                                      F.floor(F.unix_seconds("last") / hour)))))
+    meets = (spans["hour"] == issues["hour"]) & F.col("ts").between(F.col("first"), F.col("last"))
+    return (spans.join(issues, meets, "left").groupBy("session_id")
+            .agg(F.coalesce(F.sum("warnings"), F.lit(0)).alias("n_warnings"),
+                 F.coalesce(F.sum("errors"), F.lit(0)).alias("n_errors"),
+                 F.min(F.when(F.col("errors") > 0, F.col("ts"))).alias("first_error_at")))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables stating what each job returns.
 

@@ -97,3 +97,14 @@ def read_registry(spark: SparkSession, root: str) -> DataFrame:
 def session_registration(spark: SparkSession, root: str) -> DataFrame:
     """A batch of new configs checked against the registry."""
     return ops.session_registration(_t(spark, root, "session_forms"), _t(spark, root, "share_docs"))
+
+
+def session_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Every session known anywhere, and which places hold it."""
+    tables = ("rig_events", "file_inventory", "session_forms", "share_docs", "mouse_records", "probe_units")
+    return ops.session_reconciliation(*[_t(spark, root, name) for name in tables])
+
+
+def ephys_session_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the ephys recordings in training records have their files on the working store."""
+    return ops.ephys_session_check(_t(spark, root, "mouse_records"), _t(spark, root, "file_inventory"))

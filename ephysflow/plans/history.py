@@ -51,3 +51,8 @@ def log_level_counts(spark: SparkSession, root: str) -> DataFrame:
 def workflow_stage_durations(spark: SparkSession, root: str) -> DataFrame:
     """Per recorded session, the length of each stage between consecutive workflow milestones."""
     return ops.workflow_stage_durations(read_table(spark, root, "rig_events"))
+
+
+def session_log_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Per recorded session, the warnings and errors that the rig logged while it ran."""
+    return ops.session_log_issues(_t(spark, root, "rig_logs"), _t(spark, root, "rig_events"))

@@ -121,3 +121,40 @@ def test_originals_of_missing_files(spark):
     found = missing_file_originals(events, expected, listing, originals)
     assert {(r.name, r.rig, r.rel_path) for r in found.collect()} == {("sync", "r1", "x/a.h5"), ("video", None, None)}
     assert found.count() == 2
+
+
+def test_session_is_found_in_every_place_that_holds_it(spark):
+    other = "1000000001_500001_20240103"
+    row = catalog.session_reconciliation(
+        spark.createDataFrame([(S + "\n",), (None,)], "session_id string"),
+        files(spark, [("npexp", S, "", 0, True), ("archive", "_tmp", "", 0, True), ("archive", other, "", 0, True)]),
+        spark.createDataFrame([("\t" + other,), (other,)], "folder string"),
+        spark.createDataFrame([(f"uploads/main/{S}/upload.csv", ""), (f"uploads/main/{other}/upload.csv.tmp", ""),
+                               ("registry/a.yaml", f"ephys:\n  p:\n  - {other}\n")], "doc_path string, body string"),
+        spark.createDataFrame([([(S,), None],), (None,)], "behavior_sessions array<struct<session_id string>>"),
+        spark.createDataFrame([(S,), (S,)], "session_id string")).collect()
+    assert {r.session_id: [k for k, v in r.asDict().items() if v is True] for r in row} == {
+        S: ["recorded", "on_working_store", "upload_requested", "in_training_record", "has_units"],
+        other: ["archived", "configured", "tracked"]}
+
+
+def test_ephys_recordings_are_checked_on_the_working_store(spark):
+    runs = [(S, "EPHYS_1"), (S, "EPHYS_1"), (S, "ephys_2"), ("gone", "EPHYS_1"), (None, "EPHYS_1"), (S, None), None]
+    mice = spark.createDataFrame([("m", runs), ("n", None)], "subject string, behavior_sessions "
+                                 "array<struct<session_id string, stimulus_name string>>")
+    listed = files(spark, [("npexp", S, f"{S}_platformD1.json", 1, False), ("npexp", S, "qcs/a", 1, False),
+                           ("archive", "gone", "qc", 0, True)])
+    assert sorted(map(tuple, catalog.ephys_session_check(mice, listed).collect())) == [
+        ("m", S, "EPHYS_1", True, True, False), ("m", "gone", "EPHYS_1", False, False, False)]
+
+
+def test_log_issues_count_for_every_session_that_ran(spark):
+    lines = [("09:00:00", "WARNING"), ("10:30:00", "ERROR"), ("10:30:00", "ERROR"), ("10:10:00", "INFO"), ("12:00:01", "CRITICAL")]
+    logs = spark.createDataFrame([(f"2024-01-02 {t} | rig | {level} | a.py:1 f main | made up",) for t, level in lines]
+                                 + [("no record",)], "value string")
+    events = spark.createDataFrame([("a", "09:00:00"), ("a", "12:00:00"), ("b", "10:30:00"), ("c", "11:00:00"), (None, "12:00:01")],
+                                   "session_id string, at string")
+    events = events.selectExpr("session_id", "timestamp(concat('2024-01-02 ', at, '+00:00')) ts")
+    found = history.session_log_issues(logs, events).selectExpr("session_id", "n_warnings", "n_errors", "unix_seconds(first_error_at)")
+    at = 1704191400  # 10:30 UTC
+    assert sorted(map(tuple, found.collect())) == [("a", 1, 2, at), ("b", 0, 2, at), ("c", 0, 0, None)]
