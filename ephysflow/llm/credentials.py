@@ -16,7 +16,7 @@ CLEAR = {"assign": ASSIGNED, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,
 SHORTEST_VALUE = 6
 # Strings that are secret only together: an opaque key, the account it belongs
 # to, and the service it opens.
-WEAK = {"key": r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
+WEAK = {"key": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
         "account": r"(?i:user(?:name)?|login|client_id|account)\x20*[:=]\x20*[A-Za-z0-9@._-]{3,}",
         "endpoint": r"(?:https?|s3|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+"}
 KINDS = [*CLEAR, *WEAK]
