@@ -24,6 +24,8 @@ SYLLABLES = {"": ("ba", "del", "fi", "gor", "hal", "ken", "lo", "mar", "ne", "ro
                   "zan"),
              "_cyrillic": ("бар", "вел", "гор", "дан", "жел", "зор", "кам", "лес", "мар", "нов", "пол", "рог", "сол",
                            "тар", "фед", "чер")}
+# After so many attempts, a number's format counts as crowded.
+CROWDED = 4
 WORD = r"\p{Lu}[\p{L}'-]+"
 PERSON = rf"(?<!\p{{L}})(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.?\x20{WORD}(?:\x20{WORD})?"
 PATTERNS = {
@@ -52,6 +54,9 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     digits, letters letters of the same case.  An ip's numbers stay below 256,
     and the domain of an email becomes ``example.com``.  Given names keep gender
     and script, family names their script.
+
+    Later attempts draw from more: emails get a subdomain, names more syllables,
+    and numbers whose format is crowded more digits.
     """
     def redrawn(text: Column) -> Column:
         """Each letter and digit replaced by one of its kind."""
@@ -64,20 +69,26 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     number = keyed(key, kind, value, attempt)
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (
         F.pmod(keyed(key, value, attempt, i), F.lit(254)) + 1).cast("string")), ".")
-    # Names are long enough to be distinct: a family name has up to six syllables.
-    choices = F.when(kind == "email", F.concat(redrawn(F.substring_index(value, "@", 1)), F.lit("@example.com")))
+
+    def syllables_of(script: str) -> Column:
+        """Three syllables, and three more with each attempt, up to all 60 bits of the number."""
+        return F.concat(*(F.when(attempt >= i // 3, pick(SYLLABLES[script], F.shiftright(number, 4 * i))).otherwise("")
+                          for i in range(15)))
+
+    subdomain = F.when(attempt > 0, F.concat(syllables_of(""), F.lit("."))).otherwise("")
+    choices = F.when(kind == "email", F.concat(redrawn(F.substring_index(value, "@", 1)), F.lit("@"), subdomain,
+                                               F.lit("example.com")))
     choices = choices.when(kind == "ip", address)
-    for script, syllables in SYLLABLES.items():
-        family = F.initcap(F.concat(*(pick(syllables, F.shiftright(number, 4 * i)) for i in range(3)),
-                                    F.when(attempt > 0, F.concat(*(pick(syllables, F.shiftright(number, 4 * i))
-                                                                   for i in range(3, 6)))).otherwise("")))
+    for script in SYLLABLES:
+        family = F.initcap(syllables_of(script))
         choices = choices.when(kind == f"family{script}", family)
         for gender in TITLES:
             # A taken given name gets a second one.
             given = F.concat(pick(GIVEN[gender + script], number), F.when(attempt > 0, F.concat(
                 F.lit("-"), family)).otherwise(""))
             choices = choices.when(kind == f"given_{gender}{script}", given)
-    return choices.otherwise(redrawn(value))
+    more = F.when(attempt >= CROWDED, F.lpad(F.pmod(number, F.lit(10**9)).cast("string"), 9, "0")).otherwise("")
+    return choices.otherwise(F.concat(redrawn(value), more))
 
 
 def personal_data(documents: DataFrame) -> DataFrame:

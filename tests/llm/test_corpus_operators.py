@@ -15,7 +15,7 @@ from ephysflow.llm.decontamination import benchmark_passages
 from ephysflow.llm.pieces import PieceTable, cut_units, decode, default_model, encode, read_pieces
 from ephysflow.llm.quality_ranking import learn_ranking, rank_documents
 from ephysflow.llm.simhash import near_duplicates, near_links, simhash
-from ephysflow.llm.surrogates import replace_personal_data
+from ephysflow.llm.surrogates import distinct_surrogates, replace_personal_data
 
 
 def test_benchmark_passages_match_plain_search(spark, data_dir):
@@ -136,6 +136,17 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert {r.text for r in replace_personal_data(docs, "other").collect()} != set(rows.values())
 
 
+def test_surrogates_never_run_out(spark):
+    # Addresses made up for the test; each format has fewer surrogates than values.
+    emails = ["...@gmail.com", "...@yahoo.com", *(f"a@host{i}.org" for i in range(30))]
+    clean = replace_personal_data(table(spark, emails), "secret").toPandas().text
+    assert clean.nunique() == len(emails) and not set(clean) & set(emails)
+    assert clean.str.fullmatch(r"(\.\.\.|[a-z])@([a-z]+\.)?example\.com").all()
+    # More than the three digits can tell apart, as a kind of their own.
+    numbers = spark.range(1000).selectExpr("'phone' AS kind", "lpad(id, 3, '0') AS value")
+    assert distinct_surrogates(numbers, "secret").select("surrogate").distinct().count() == 1000
+
+
 def test_chat_examples_read_back(spark):
     # Chat turns made up for the test, control strings included.
     said = {
