@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 SPANS = "array<struct<start: int, end: int, text: string>>"
 
 
-def match_spans(text: Column, pattern: str) -> Column:
+def match_spans(text: Column, pattern: str | Column) -> Column:
     """Start, end and text of all leftmost matches of ``pattern``, in order.
 
     Splitting at the matches gives the text between them.  Its lengths and
     those of the matches add up to the places, in code points.  A text without
     a match is only searched once.
     """
+    pattern = F.lit(pattern)
     pieces = F.arrays_zip(F.split(text, pattern).alias("gap"),
-                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
     placed = F.aggregate(
         pieces, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
         lambda done, p: F.struct(
@@ -26,7 +27,7 @@ def match_spans(text: Column, pattern: str) -> Column:
                 (done.at + F.length(p.gap) + F.length(p.match)).alias("end"), p.match.alias("text")))))
             .alias("spans")),
         lambda done: done.spans)
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(SPANS))
+    return F.when(F.rlike(text, pattern), placed).otherwise(F.array().cast(SPANS))
 
 
 def replace_spans(text: Column, spans: Column) -> Column:

@@ -26,14 +26,14 @@ SYLLABLES = {"": ("ba", "del", "fi", "gor", "hal", "ken", "lo", "mar", "ne", "ro
                            "тар", "фед", "чер")}
 # After so many attempts, a number's format counts as crowded.
 CROWDED = 4
-WORD = r"\p{Lu}[\p{L}'-]+"
+# A name ends in a letter, and without the 's of its genitive.
+WORD = r"\p{Lu}[\p{L}'-]*\p{L}(?<!'s)"
 PERSON = rf"(?<!\p{{L}})(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.?\x20{WORD}(?:\x20{WORD})?"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{4}[\x20-]?){3}[0-9]{1,7}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z.+])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20.-][0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9A-Za-z])",
-    "person": PERSON,
 }
 
 
@@ -91,34 +91,49 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     return choices.otherwise(F.concat(redrawn(value), more))
 
 
+def name_parts(person: Column) -> Column:
+    """The given name, if there is one, and the family name in a match of ``PERSON``, as pieces of their own."""
+    words = F.split(person.text, " ")
+    script = F.when(person.text.rlike(r"\p{IsCyrillic}"), "_cyrillic").otherwise("")
+    gender = F.when(F.rtrim(F.get(words, 0), F.lit(".")).isin(*TITLES["f"]), "f").otherwise("m")
+    family = F.struct((person.end - F.length(F.element_at(words, -1))).alias("start"), person.end.alias("end"),
+                      F.concat(F.lit("family"), script).alias("kind"), F.element_at(words, -1).alias("value"))
+    first = person.start + F.length(F.get(words, 0)) + 1
+    given = F.struct(first.alias("start"), (first + F.length(F.get(words, 1))).alias("end"),
+                     F.concat(F.lit("given_"), gender, script).alias("kind"), F.get(words, 1).alias("value"))
+    return F.when(F.size(words) == 3, F.array(given, family)).otherwise(F.array(family))
+
+
+def mentions(text: Column, names: Column) -> Column:
+    """Where ``text`` has one of ``names`` again as a whole word, of the kind that the name had first."""
+    # Of two names that begin alike, the longer is tried first.
+    known = F.array_join(F.sort_array(F.array_distinct(names["value"]), asc=False), "|")
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?=\p{Lu})(?:"), known, F.lit(r")(?!\p{L})"))
+    again = F.filter(match_spans(text, pattern), lambda s: ~F.array_contains(names["start"], s.start))
+    return F.when(F.size(names) > 0, F.transform(again, lambda s: F.struct(
+        s.start.alias("start"), s.end.alias("end"),
+        F.get(names["kind"], F.array_position(names["value"], s.text).cast("int") - 1).alias("kind"),
+        s.text.alias("value")))).otherwise(F.array())
+
+
 def personal_data(documents: DataFrame) -> DataFrame:
     """Every piece of personal data: row_key (a hash of id and text), start, end, kind and value.
 
     The names after a form of address are pieces of their own, so that a family
-    name is the same person's with or without a given name.
+    name is the same person's with or without a given name.  Where a document
+    repeats such a name without a form of address, it is found too.
     """
-    text = F.coalesce("text", F.lit(""))
-
     def of_kind(kind: str) -> Column:
         return F.transform(match_spans(F.col("text"), PATTERNS[kind]), lambda s: F.struct(
-            s.start.alias("start"), s.end.alias("end"), F.lit(kind).alias("kind"), s.text.alias("text")))
+            s.start.alias("start"), s.end.alias("end"), F.lit(kind).alias("kind"),
+            (F.lower(s.text) if kind == "email" else s.text).alias("value")))
 
-    found = (documents.select(F.xxhash64("doc_id", "text").alias("row_key"), text.alias("text"))
-             .select("row_key", F.explode(F.concat(*map(of_kind, PATTERNS))).alias("s"))
-             .select("row_key", "s.*").distinct())
-    words = F.split("text", " ")
-    script = F.when(F.col("text").rlike(r"\p{IsCyrillic}"), "_cyrillic").otherwise("")
-    gender = F.when(F.rtrim(F.get(words, 0), F.lit(".")).isin(*TITLES["f"]), "f").otherwise("m")
-    family = F.struct((F.col("end") - F.length(F.element_at(words, -1))).alias("start"), F.col("end").alias("end"),
-                      F.concat(F.lit("family"), script).alias("kind"), F.element_at(words, -1).alias("value"))
-    first = F.col("start") + F.length(F.get(words, 0)) + 1
-    given = F.struct(first.alias("start"), (first + F.length(F.get(words, 1))).alias("end"),
-                     F.concat(F.lit("given_"), gender, script).alias("kind"), F.get(words, 1).alias("value"))
-    whole = F.struct("start", "end", "kind", F.when(F.col("kind") == "email", F.lower("text"))
-                     .otherwise(F.col("text")).alias("value"))
-    pieces = (F.when(F.col("kind") != "person", F.array(whole)).when(F.size(words) == 3, F.array(given, family))
-              .otherwise(F.array(family)))
-    return found.select("row_key", F.explode(pieces).alias("s")).select("row_key", "s.*")
+    names = F.flatten(F.transform(match_spans(F.col("text"), PERSON), name_parts))
+    return (documents.select(F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
+            .select("row_key", "text", names.alias("names"))
+            .select("row_key", F.explode(F.concat(*map(of_kind, PATTERNS), F.col("names"), mentions(
+                F.col("text"), F.col("names")))).alias("s"))
+            .select("row_key", "s.*").distinct())
 
 
 def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -145,7 +160,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with every piece of personal data replaced by a surrogate.
 
     Emails, ip addresses, card and phone numbers, and names after a form of
-    address are replaced.  One value has the same surrogate in all documents,
+    address are replaced, the latter wherever their document repeats them.  One value has the same surrogate in all documents,
     and two values never share one.  ``key`` is a secret: without it, surrogates
     can't be traced back by trying values.
 

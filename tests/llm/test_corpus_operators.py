@@ -136,6 +136,18 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert {r.text for r in replace_personal_data(docs, "other").collect()} != set(rows.values())
 
 
+def test_names_are_replaced_wherever_a_document_repeats_them(spark):
+    # People made up for the test.
+    texts = ["Frau Anna Schmidt called. Schmidt said: 'Anna Schmidt-Meyer, not Schmidtke.'", "Schmidt alone",
+             "Mr Smith's car. Smith and Smith's dog saw Mr Smith-Jones. Smith-Jones left."]
+    rows = {r.doc_id: r.text for r in replace_personal_data(table(spark, texts), "secret").collect()}
+    said = re.fullmatch(r"Frau (\w+) (\w+) called\. (\w+) said: '(\w+) (\w+)-Meyer, not Schmidtke\.'", rows[0])
+    assert said and said[1] == said[4] != "Anna" and said[2] == said[3] == said[5] != "Schmidt"
+    assert rows[1] == texts[1]
+    car = re.fullmatch(r"Mr (\w+)'s car\. (\w+) and (\w+)'s dog saw Mr (\w+)\. (\w+) left\.", rows[2])
+    assert car and car[1] == car[2] == car[3] != car[4] == car[5] and "Smith" not in rows[2]
+
+
 def test_surrogates_never_run_out(spark):
     # Addresses made up for the test; each format has fewer surrogates than values.
     emails = ["...@gmail.com", "...@yahoo.com", *(f"a@host{i}.org" for i in range(30))]
