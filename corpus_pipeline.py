@@ -25,9 +25,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Ids may repeat, so a document is known by its id and a hash of its text.
+    """
+    known = docs.withColumn("text_hash", F.xxhash64("text"))
+    copies = (near_duplicates(known.select(F.struct("doc_id", "text_hash").alias("doc_id"), "text"))
+              .where("doc_id <> component_id").select("doc_id.*"))
+    return (known.join(copies, ["doc_id", "text_hash"], "left_anti").dropDuplicates(["doc_id", "text_hash"])
+            .select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

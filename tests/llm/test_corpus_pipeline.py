@@ -5,6 +5,13 @@ import corpus_pipeline
 from ephysflow.llm.text import stored
 
 
+def test_one_document_of_each_group_stays_when_ids_repeat(spark):
+    a, b = " ".join(f"apple{i}" for i in range(50)), " ".join(f"stone{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, a), (1, a), (2, a), (2, b), (3, b), (1, "else")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_distinct(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, a), (2, b), (1, "else")])
+
+
 def test_stages_keep_columns_and_clean_documents(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet")
