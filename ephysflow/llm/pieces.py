@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,9 @@ SPACE = "▁"
 # No piece reaches from one unit into the next.  Units are letters, a digit, other
 # characters or a line break, each with the spaces before it, or spaces at the end.
 # A raised 2 counts among the others, as models have a piece of it and a dot.
-UNITS = re.compile(r" *[^\W\d_²]{1,500}| *\d| *(?:[^\w \n]|[_²]){1,500}| *\n| +")
+UNITS = re.compile(r" *[^\W\d_²]+| *\d| *(?:[^\w \n]|[_²])+| *\n| +")
+# A longer unit has too many edges for a lattice in one row.
+LONGEST_LATTICE = 500
 AFTER_SPACE = re.compile(" ( *[^ ]*)")
 
 
@@ -111,6 +114,45 @@ def best_path_cuts(edges: Column) -> Column:
     return F.aggregate(edges, start, step, lambda paths: F.element_at(paths, -1).cuts)
 
 
+def merge_long(unit: str, scores: dict[str, float]) -> list[str]:
+    """The pieces of a long unit after all merges, best first, then from the left."""
+    parts, n = list(unit), len(unit)
+    before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+    waiting: list[tuple[float, int, str]] = []
+
+    def offer(i: int) -> None:
+        if i >= 0 and after[i] < n and (piece := parts[i] + parts[after[i]]) in scores:
+            heappush(waiting, (-scores[piece], i, piece))
+
+    for i in range(n):
+        offer(i)
+    while waiting:
+        _, i, piece = heappop(waiting)
+        j = after[i]
+        if parts[i] and j < n and parts[i] + parts[j] == piece:
+            parts[i], parts[j], after[i] = piece, "", after[j]
+            if after[j] < n:
+                before[after[j]] = i
+            offer(before[i])
+            offer(i)
+    return [part for part in parts if part]
+
+
+def best_path_long(unit: str, scores: dict[str, float]) -> list[str]:
+    """The pieces of a long unit on the path with the highest total score."""
+    reach, worst = max(map(len, scores)), min(scores.values()) - 10
+    best = [(0.0, 0)]
+    for end in range(1, len(unit) + 1):
+        ways = ((best[start][0] + scores.get(unit[start:end], worst), start) for start in range(max(0, end - reach), end)
+                if end - start == 1 or unit[start:end] in scores)
+        best.append(max(ways, key=lambda way: way[0]))
+    pieces, end = [], len(unit)
+    while end:
+        pieces.append(unit[best[end][1]:end])
+        end = best[end][1]
+    return pieces[::-1]
+
+
 def cut_units(distinct: DataFrame, table: PieceTable) -> DataFrame:
     """Each distinct ``unit`` cut into the pieces of the model.
 
@@ -191,8 +233,8 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 20_000_0
     meets its own units only.  So no task needs the vocabulary of the whole
     corpus, and a frequent unit is one row for each bucket.
 
-    Ids are those that the model's own library gives, but for letters in a row
-    that are cut after 500.  Null and empty texts have no ids.  Every row and
+    Ids are those that the model's own library gives.  Units too long for a
+    lattice are cut where their text is encoded.  Null and empty texts have no ids.  Every row and
     column stays; ``pieces`` is replaced if there.
     """
     documents = documents.drop("pieces")
@@ -214,7 +256,7 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 20_000_0
 
     def as_batches(seen: dict[int, set[str]]) -> Iterator[pa.RecordBatch]:
         for bucket, found in seen.items():
-            of_words = list({unit for word in found for unit in units(word)})
+            of_words = list({unit for word in found for unit in units(word) if len(unit) <= LONGEST_LATTICE})
             yield pa.RecordBatch.from_arrays([pa.array([bucket] * len(of_words), pa.int32()),
                                               pa.array(of_words, pa.string())], ["bucket", "unit"])
 
@@ -227,11 +269,15 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 20_000_0
     byte_ids = [np.int32(table.first_byte + byte).tobytes() for byte in range(256)]
     known = {piece.replace(SPACE, " "): np.int32(i).tobytes() for piece, i, _ in table.pieces}
 
+    scores = {piece.replace(SPACE, " "): score for piece, _, score in table.pieces}
+    cut_long = merge_long if table.merges else best_path_long
+
     def look_up(packed_texts: pa.Table, packed_cuts: pa.Table) -> pa.Table:
         texts = pa.concat_tables(pa.ipc.open_stream(part).read_all() for part in unpacked(packed_texts))
         piece_ids = Worked(lambda character: b"".join(byte_ids[byte] for byte in character.encode()), known)
-        unit_ids = {unit.replace(SPACE, ""): b"".join(map(piece_ids.__getitem__, unit.split(SPACE)))
-                    for part in unpacked(packed_cuts) for unit in part.decode().split(2 * SPACE)}
+        short = {unit.replace(SPACE, ""): b"".join(map(piece_ids.__getitem__, unit.split(SPACE)))
+                 for part in unpacked(packed_cuts) for unit in part.decode().split(2 * SPACE)}
+        unit_ids = Worked(lambda unit: b"".join(map(piece_ids.__getitem__, cut_long(unit, scores))), short)
         word_ids = Worked(lambda word: b"".join(map(unit_ids.__getitem__, units(word))))
         ids = [b"".join(map(word_ids.__getitem__, words(text.as_py()))) for text in texts["text"]]
         offsets = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)

@@ -12,7 +12,7 @@ from test_text_filters import plain_words, table
 from ephysflow.llm.chat import chat_examples, read_replies
 from ephysflow.llm.components import components
 from ephysflow.llm.decontamination import benchmark_passages
-from ephysflow.llm.pieces import PieceTable, cut_units, decode, default_model, encode, read_pieces
+from ephysflow.llm.pieces import PieceTable, best_path_long, cut_units, decode, default_model, encode, read_pieces
 from ephysflow.llm.quality_ranking import learn_ranking, rank_documents
 from ephysflow.llm.simhash import near_duplicates, near_links, simhash
 from ephysflow.llm.surrogates import distinct_surrogates, replace_personal_data
@@ -194,6 +194,8 @@ def test_best_pieces_match_all_segmentations(spark):
         return [parts for s, parts in ways if s == max(ways)[0]]
 
     words = [" " + "".join(w) for n in range(1, 6) for w in product("ab", repeat=n)]
+    for word in (w.replace(" ", "▁") for w in words):
+        assert best_path_long(word, {p: s for p, _, s in pieces.pieces}) in best(word)
     found = cut_units(spark.createDataFrame([(w, [i]) for i, w in enumerate(words)], "unit string, buckets array<int>"),
                       pieces).collect()
     assert len(found) == len(words)
@@ -204,7 +206,7 @@ def test_best_pieces_match_all_segmentations(spark):
 def test_encoding_decodes_to_the_same_text(spark, data_dir):
     pieces = read_pieces(default_model())
     texts = [r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(40).collect()]
-    texts += [None, "", " ", "  two  spaces ", "\n\n a\tb\r\n", "\U0001F600 中文 ▁x é é", "x" * 3000, "<s> </s> <0x0A>"]
+    texts += [None, "", " ", "  two  spaces ", "\n\n a\tb\r\n", "\U0001F600 中文 ▁x é é", "x" * 3000, "=" * 1237 + "-" * 900, "Straßenbahn" * 200, "<s> </s> <0x0A>"]
     docs = table(spark, texts).selectExpr("*", "'own' AS bucket", "named_struct('unit', doc_id) AS packed")
     encoded = encode(docs, pieces, bucket_chars=20_000)
     assert encoded.columns == [*docs.columns, "pieces"]
@@ -217,6 +219,5 @@ def test_encoding_decodes_to_the_same_text(spark, data_dir):
         want = (texts[row.doc_id] or "").replace("▁", " ")
         assert row.back == want
         assert known.decode(row.pieces) == want
-        if row.doc_id != texts.index("x" * 3000):  # letters in a row are cut after 500
-            assert row.pieces == known.encode(texts[row.doc_id] or "")
+        assert row.pieces == known.encode(texts[row.doc_id] or "")
     assert encode(table(spark, []), pieces).count() == 0
