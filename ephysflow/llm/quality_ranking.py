@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ephysflow.llm.text import stored
 from ephysflow.sources.tables import read_table
 
 LETTERS = [b for b in range(256) if chr(b).isalpha() and b < 128]
@@ -69,14 +70,43 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2
 
 
+def good_from(ranks: DataFrame) -> float:
+    """The quantile of ``rank`` that has as many rows below it as there are bad ones, as numpy works it out.
+
+    Approximate quantiles close in on it, and only the values between them are gathered.
+    """
+    n, bad = ranks.agg(F.count("*"), F.count_if(F.col("quality") != 1)).first()
+    place = (n - 1) * bad / n
+    around = [max(place / n - 0.002, 0.0), min((place + 2) / n + 0.002, 1.0)]
+    low, high = ranks.agg(F.percentile_approx("rank", around, 10_000)).first()[0]
+    below = ranks.where(F.col("rank") < low).count()
+    near = ranks.where(F.col("rank").between(low, high)).groupBy("rank").count().toPandas().sort_values("rank")
+    upto = below + near["count"].to_numpy().cumsum()
+    first, second = near["rank"].to_numpy()[np.searchsorted(upto, [int(place), min(int(place) + 1, n - 1)], "right")]
+    return float(first + (second - first) * (place - int(place)))
+
+
 def train_quality(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> QualityModel:
-    """Learn from at most ``sample`` labelled documents, picked by a hash of their id."""
-    picked = (labels.select("doc_id", "quality").where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
-              .distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample))
+    """Learn weights from at most ``sample`` labelled documents, and the threshold from all.
+
+    The sample is picked by a hash of the id.
+    """
+    usable = (labels.select("doc_id", "quality").where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
+              .distinct())
+    picked = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
     describe = F.udf(features, "array<double>", useArrow=True)
     rows = (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
             .select(describe("text").alias("features"), "quality").limit(2 * sample).toPandas())
-    return learn_ranking(np.array(rows.features.tolist(), float), rows.quality.to_numpy() == 1)
+    model = learn_ranking(np.array(rows.features.tolist(), float), rows.quality.to_numpy() == 1)
+    if not any(model.weights):
+        return model
+
+    @F.pandas_udf("double")
+    def rank(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.dot(features(t), model.weights) for t in texts], dtype=float)
+
+    ranks = documents.select("doc_id", rank("text").alias("rank")).join(usable, "doc_id").select("rank", "quality")
+    return model._replace(threshold=good_from(stored(ranks, "label-ranks")))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -13,7 +13,7 @@ from ephysflow.llm.chat import chat_examples, read_replies
 from ephysflow.llm.components import components
 from ephysflow.llm.decontamination import benchmark_passages
 from ephysflow.llm.pieces import PieceTable, best_path_long, cut_units, decode, default_model, encode, read_pieces
-from ephysflow.llm.quality_ranking import learn_ranking, rank_documents
+from ephysflow.llm.quality_ranking import features, learn_ranking, rank_documents, train_quality
 from ephysflow.llm.simhash import near_duplicates, near_links, simhash
 from ephysflow.llm.surrogates import distinct_surrogates, replace_personal_data
 
@@ -104,6 +104,15 @@ def test_quality_ranking_on_held_out_labels(spark, data_dir):
     assert held_out.score.between(0, 1).all()
 
 
+def test_quality_threshold_comes_from_all_labels(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    model = train_quality(docs, labels, sample=60)
+    rows = docs.join(labels.where("quality IS NOT NULL AND crc32(cast(cast(doc_id as string) as binary)) % 4 <> 2")
+                     .select("doc_id", "quality").distinct(), "doc_id").toPandas()
+    ranks = [np.dot(features(t), model.weights) for t in rows.text]
+    assert len(rows) > 120 and model.threshold == pytest.approx(np.quantile(ranks, (rows.quality != 1).mean()))
+
+
 def test_quality_ranking_of_odd_documents(spark):
     docs = table(spark, [None, "", "plain words"])
     labels = spark.createDataFrame([(0, None), (2, 1)], "doc_id long, quality int")
