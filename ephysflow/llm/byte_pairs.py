@@ -26,7 +26,7 @@ APART, NO_ID = "\u0200", 2 ** 32 - 1
 # A text is always split at a space before other characters.
 BEFORE_WORD = re.compile(r" (?=\S)")
 # A worker forgets the words it has seen beyond so many, which bounds its memory.
-MOST_KNOWN = 1_000_000
+MOST_KNOWN = 500_000
 
 
 def read_ranks(rank_file: str) -> list[bytes]:
