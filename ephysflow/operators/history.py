@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ephysflow.functions.names import TEST_MOUSE, trimmed
 from ephysflow.functions.paths import is_top_level
+from ephysflow.operators.intervals import join_spans
 
 # The six workflow milestones in the order a session passes them, with the
 # output column each becomes.
@@ -25,7 +26,6 @@ MILESTONES = (
     ("workflow_complete_time", "workflow_complete_time"),
 )
 RECORDED_WORKFLOWS = ("ephys", "hab")
-DAY_US = 86_400 * 1_000_000
 
 
 def clean_events(events: DataFrame) -> DataFrame:
@@ -133,20 +133,12 @@ def files_created_between(events: DataFrame, files: DataFrame,
                           as_of: str = "2026-01-01 00:00:00") -> DataFrame:
     """Every listed file created inside a session's workflow span (closed bounds).
 
-    Interval join on day buckets: each span explodes into the days it covers,
-    each file falls into the day of its ctime, and an exact filter keeps the
-    true pairs.  Overlapping spans each get the file.
+    Overlapping spans each get the file.  Files and spans meet on blocks of
+    time (see :mod:`ephysflow.operators.intervals`).
     """
-    spans = workflow_spans(events, as_of)
-    first = F.floor(F.unix_micros("start") / F.lit(DAY_US))
-    last = F.floor(F.unix_micros("end") / F.lit(DAY_US))
-    spans = (spans.where(F.col("end") >= F.col("start"))
-             .withColumn("day", F.explode(F.sequence(first.cast("long"), last.cast("long")))))
     ents = (files.where(~F.col("is_dir") & F.col("ctime").isNotNull())
-            .select("store", "folder", "rel_path", "ctime").distinct()
-            .withColumn("day", F.floor(F.unix_micros("ctime") / F.lit(DAY_US)).cast("long")))
-    return (ents.join(spans, "day")
-            .where((F.col("ctime") >= F.col("start")) & (F.col("ctime") <= F.col("end")))
+            .select("store", "folder", "rel_path", "ctime").distinct())
+    return (join_spans(ents, "ctime", workflow_spans(events, as_of))
             .select("session_id", "store", "folder", "rel_path", "ctime"))
 
 

@@ -6,6 +6,8 @@
 * :func:`stage_day` - the ephys day read from a training-stage name.
 * :func:`script_params` - the per-script parameter overlay each workflow
   applies on top of the mouse's stage parameters.
+* :func:`session_script_params` - the full parameters: the mouse's training
+  stage beneath the workflow's changes.
 * :func:`ephys_scripts` - sessions of nested subject records whose stimulus
   script is an ephys script.
 
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ephysflow.functions.json import json_members, members, members_of, only, overlaid
+from ephysflow.functions.names import trimmed
 from ephysflow.functions.paths import is_top_level
 
 # Surface-image labels written by the rig cameras, and the suffix each image
@@ -97,6 +101,44 @@ def stage_day(stage_name: str | Column) -> Column:
                                                            F.coalesce(col, F.lit("null")))).alias("error"))
 
 
+def scripts_of(workflow: Column) -> Column:
+    """The scripts that a workflow runs."""
+    return F.when(workflow == "hab", F.array(*map(F.lit, WORKFLOW_SCRIPTS["hab"]))).otherwise(
+        F.array(*map(F.lit, DEFAULT_SCRIPTS)))
+
+
+def session_script_params(mice: DataFrame, events: DataFrame) -> DataFrame:
+    """The full parameters of each script, per mouse and workflow it ran, as JSON.
+
+    A script starts from the mouse's training stage: behavior and replay from
+    all of its parameters, mapping and optotagging from their own part.  The
+    workflow's changes come on top.  Keys that the stage lacks stay absent, and
+    its nulls stay null.  Mice without a valid JSON object of stage parameters
+    are left out.
+    """
+    stage, script, pretest = F.col("stage"), F.col("script"), F.col("workflow") == "pretest"
+    mapping, opto, task = script == "mapping", script == "optotagging", script.isin("behavior", "replay")
+
+    def part(key: str) -> Column:
+        return members_of(F.try_element_at(stage, F.lit(key)))
+
+    levels = members(level_list=F.array(*map(F.lit, DEFAULT_OPTO_LEVELS)))
+    below = (F.when(mapping, overlaid(only(part("mapping"), "gabor_path", "flash_path"), only(stage, "max_mapping_duration_min")))
+             .when(opto, overlaid(levels, F.coalesce(part("opto_params"), only(stage)))).otherwise(stage))
+    above = members(
+        mouseID=F.col("subject"), mouse_id=F.col("subject"),
+        task=F.when(~opto, F.struct(F.lit("replay").alias("id"), script.alias("sub_id"))),
+        regimen=F.when(mapping, F.col("regimen_name")), stage=F.when(mapping, F.col("stage_name")),
+        max_task_duration_min=F.when(pretest & task, F.lit(PRETEST_DURATION_MIN)),
+        max_mapping_duration_min=F.when(pretest & mapping, F.lit(PRETEST_DURATION_MIN)),
+        operation_mode=F.when(pretest & opto, F.lit("pretest")))
+    runs = events.select(trimmed("subject").alias("subject"), "workflow").distinct()
+    return (mice.select("subject", "regimen_name", "stage_name", json_members(F.col("stage_params")).alias("stage"))
+            .where("stage is not null").join(runs, "subject")
+            .withColumn("script", F.explode(scripts_of(F.col("workflow"))))
+            .select("subject", "workflow", "script", F.to_json(overlaid(below, above)).alias("params_json")))
+
+
 def script_params(sessions: DataFrame) -> DataFrame:
     """Per session and script, the parameter overlay of its workflow as JSON.
 
@@ -105,9 +147,7 @@ def script_params(sessions: DataFrame) -> DataFrame:
     mode; optotagging gets default levels; habituation has no optotagging.
     """
     wf = F.col("workflow")
-    scripts = F.when(wf == "hab", F.array(*[F.lit(s) for s in WORKFLOW_SCRIPTS["hab"]])) \
-        .otherwise(F.array(*[F.lit(s) for s in DEFAULT_SCRIPTS]))
-    x = sessions.select("subject", "session_id", "workflow", F.explode(scripts).alias("script"))
+    x = sessions.select("subject", "session_id", "workflow", F.explode(scripts_of(wf)).alias("script"))
     pretest = wf == "pretest"
     s = F.col("script")
     task = F.when(s.isin("behavior", "replay", "mapping"),

@@ -19,3 +19,8 @@ def script_params(spark: SparkSession, root: str) -> DataFrame:
     ev = read_table(spark, root, "rig_events")
     sessions = ev.select(trimmed("subject").alias("subject"), "session_id", "workflow").distinct()
     return ops.script_params(sessions)
+
+
+def session_script_params(spark: SparkSession, root: str) -> DataFrame:
+    """The full parameters each stimulus script runs with, per mouse and workflow."""
+    return ops.session_script_params(read_table(spark, root, "mouse_records"), read_table(spark, root, "rig_events"))

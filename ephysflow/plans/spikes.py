@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ephysflow.operators import correlations
 from ephysflow.operators import spikes as ops
-from ephysflow.sources.tables import read_table
+from ephysflow.sources.tables import interval_tables, read_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -149,3 +150,15 @@ def unit_presence_by_epoch(spark: SparkSession, root: str) -> DataFrame:
     """Per unit and stimulus epoch, spike count and rate."""
     return ops.unit_presence_by_epoch(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"),
                                       _t(spark, root, "stim_epochs"))
+
+
+def noise_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of QC units of a session, how they vary together while the stimulus stays the same."""
+    return correlations.noise_correlations(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"),
+                                           _t(spark, root, "task_trials"))
+
+
+def read_intervals(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
+    """All interval tables of every session whose name contains a text, as one long table."""
+    return interval_tables(_t(spark, root, "task_trials"), _t(spark, root, "opto_trials"), _t(spark, root, "stim_epochs"),
+                           pattern)

@@ -67,6 +67,31 @@ def spikes_from_trains(trains: DataFrame, times: str = "spike_times") -> DataFra
     return trains.select("session_id", "unit_name", F.explode(times).alias("spike_time"))
 
 
+def numbered_spikes(trains: DataFrame, times: str = "spike_times") -> DataFrame:
+    """Per-unit spike-time arrays to one row per spike: its place in the array from 0, and its time in microseconds.
+
+    All other columns of the unit stay.  Units without spikes have no rows.
+    """
+    others = [c for c in trains.columns if c != times]
+    return (trains.select(*others, F.posexplode(times).alias("spike_index", "seconds"))
+            .select(*others, F.col("spike_index").cast("long").alias("spike_index"),
+                    F.round(F.col("seconds") * 1_000_000).cast("long").alias("t_us")))
+
+
+def interval_tables(trials: DataFrame, opto: DataFrame, epochs: DataFrame, pattern: str = "") -> DataFrame:
+    """The interval tables of each session whose name contains ``pattern``, one row per interval.
+
+    The tables are ``trials``, one for each opto-tagging block, and ``epochs``.
+    The pattern is plain text, upper and lower case told apart.  A table whose
+    name can't match isn't read.
+    """
+    named = [(trials, F.lit("trials"), "trial_index"), (opto, F.col("block"), "trial_index"),
+             (epochs, F.lit("epochs"), "epoch")]
+    parts = [table.select("session_id", name.alias("table_name"), F.col(index).alias("interval_index"), "start_time", "stop_time")
+             .where(F.contains("table_name", F.lit(pattern))) for table, name, index in named]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ephysflow.functions import names
 from ephysflow.operators import history, storage
 from ephysflow.session import exists
-from ephysflow.sources.tables import read_stream, read_table
+from ephysflow.sources.tables import STREAM_SCHEMAS, read_stream, read_table
 
 
 def _run(stream: DataFrame, write_batch, checkpoint: str, output_mode: str = "update") -> None:
@@ -25,23 +25,30 @@ def _write_batch_rows(batch: DataFrame, batch_id: int, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def _read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What the micro-batches have written so far.
+
+    Before the first one, and where batches had nothing to write or were
+    killed while writing, there are no files to take a schema from.
+    """
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 # --------------------------------------------------------------------------- rig events
 
 def ingest_rig_events(spark: SparkSession, root: str, table: str, checkpoint: str) -> None:
     """Append the rig milestone stream to ``table``, each event id exactly once.
 
     Each micro-batch is deduplicated on ``event_id`` and anti-joined against
-    the ids already in the table (a pruned one-column scan), so replaying a
-    batch after a failure adds nothing, and no streaming state grows with the
-    number of events.  Late rows are never dropped.
+    the ids that other batches have written (a pruned scan), so no streaming
+    state grows with the number of events.  A batch replayed after a failure
+    replaces what it has written.  Late rows are never dropped.
     """
     stream = read_stream(spark, root, "rig_events")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = history.dedupe_events(batch)
-        if exists(spark, table):
-            rows = rows.join(spark.read.parquet(table).select("event_id"), "event_id", "left_anti")
-        rows.write.mode("append").parquet(table)
+        before = _read_written(spark, table, "event_id long, batch_id long").where(F.col("batch_id") != batch_id)
+        _write_batch_rows(history.dedupe_events(batch).join(before, "event_id", "left_anti"), batch_id, table)
 
     _run(stream, write_batch, checkpoint, "append")
 
@@ -50,7 +57,7 @@ def rig_event_ingest(spark: SparkSession, root: str, work: str) -> DataFrame:
     """Run the rig event ingest into ``work`` and return the event table."""
     table = f"{work}/rig_events"
     ingest_rig_events(spark, root, table, f"{work}/_checkpoints/rig_events")
-    return spark.read.parquet(table)
+    return _read_written(spark, table, STREAM_SCHEMAS["rig_events"]).drop("batch_id")
 
 
 # --------------------------------------------------------------------------- transfer status
@@ -93,11 +100,9 @@ def transfer_status_stream(spark: SparkSession, root: str, work: str) -> DataFra
     track_transfers(spark, root, status, triggers, f"{work}/_checkpoints/transfer_status")
     files = read_table(spark, root, "file_inventory")
     n_expected = expected_transfers(files).groupBy("folder").agg(F.count(F.lit(1)).alias("n_expected"))
-    if exists(spark, status):
-        arrived = spark.read.parquet(status).groupBy("folder").agg(F.max("n_arrived").alias("n_arrived"))
-        out = n_expected.join(arrived, "folder", "left")
-    else:
-        out = n_expected.withColumn("n_arrived", F.lit(None).cast("long"))
+    arrived = (_read_written(spark, status, "folder string, n_arrived long").groupBy("folder")
+               .agg(F.max("n_arrived").alias("n_arrived")))
+    out = n_expected.join(arrived, "folder", "left")
     n = F.coalesce(F.col("n_arrived"), F.lit(0)).cast("long")
     return out.select("folder", "n_expected", n.alias("n_arrived"), (n == F.col("n_expected")).alias("complete"))
 
@@ -117,7 +122,8 @@ def subject_state_stream(spark: SparkSession, root: str, work: str) -> DataFrame
     """Run the subject tracker into ``work`` and return the per-subject state."""
     table = f"{work}/session_times"
     track_subjects(spark, root, table, f"{work}/_checkpoints/subject_state")
-    times = (spark.read.parquet(table).groupBy("subject", "project", "session_id", "workflow")
+    written = "subject string, project string, session_id string, workflow string, t timestamp"
+    times = (_read_written(spark, table, written).groupBy("subject", "project", "session_id", "workflow")
              .agg(F.max("t").alias("t")))
     return history.summarize_subjects(times, with_list=False)
 
@@ -158,7 +164,8 @@ def track_spike_counts(spark: SparkSession, root: str, table: str, checkpoint: s
 
 def current_spike_counts(spark: SparkSession, table: str) -> DataFrame:
     """Counts per (session, probe, second) over every batch written so far."""
-    return (spark.read.parquet(table).groupBy("session_id", "probe", "second")
+    return (_read_written(spark, table, "session_id string, probe string, second long, n_spikes long")
+            .groupBy("session_id", "probe", "second")
             .agg(F.sum("n_spikes").cast("long").alias("n_spikes")))
 
 

@@ -21,7 +21,8 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
     for name in LAB_TABLES:
         path = table_path(root, name)
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con.execute(sql).df()
 
 

@@ -1,13 +1,20 @@
 """Jobs on small tables whose answers follow from the rows by hand."""
 
 import datetime as dt
+import itertools
+import json
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ephysflow.functions.names import trimmed
 from ephysflow.operators import catalog, history, rig, spikes, storage
+from ephysflow.operators.correlations import noise_correlations
+from ephysflow.operators.intervals import join_spans, span_keys
 from ephysflow.operators.originals import missing_file_originals
 from ephysflow.sources import docs
+from ephysflow.sources.tables import interval_tables
 
 DAY = dt.datetime(2024, 1, 2, 9)
 S = "DRpilot_500000_20240102"
@@ -45,6 +52,12 @@ def test_latest_form_of_a_folder_with_line_breaks(spark):
     ('name,acq-datetime\n"a,b",2024-01-01 09:00:00', "2024-01-01 09:00:00"),
     ('"acq-datetime",x\n"2024-01-01 ""a""",1', '2024-01-01 "a"'),
     ("x\ty, ACQ-Date\t,acq-time\n1,2024-01-01,09:00", "2024-01-01_09:00"),
+    ('acq-datetime,size\n2024-01-01 09:00,5" probe', "2024-01-01 09:00"),
+    ('note,acq-datetime\r\n"two\r\nlines, ""quoted""",2024-01-01 09:00\r\n', "2024-01-01 09:00"),
+    ('a,acq-datetime\n\n"never closed,2024-01-01 09:00\nx,2024-01-02', "2024-01-01 09:00"),
+    (",".join(['"a"'] * 9000) + ",acq-datetime\n" + ",".join(['"1,2"'] * 9000) + ",2024-01-01 09:00", "2024-01-01 09:00"),
+    ('"' + "long\n" * 60_000 + '",acq-datetime\n1,2024-01-01 09:00', "2024-01-01 09:00"),
+    ("acq-datetime", None), ("", None), ("\n\n", None), (None, None),
 ])
 def test_quoted_upload_csv(spark, body, time):
     assert spark.createDataFrame([(body,)], "b string").select(docs.csv_acq_datetime("b")).first()[0] == time
@@ -56,6 +69,13 @@ def test_upload_json_must_be_valid_as_a_whole(spark):
     assert [r[0] for r in found.collect()] == ["2024-01-01_09:00:00", None, None]
 
 
+@pytest.mark.parametrize("body", ["ephys: !!bool maybe", "ephys: {p: [a: {session_kwargs: &x {y: *x}}]}", "a: [", "!!timestamp x",
+                                  "ephys: {p: [{a: {session_kwargs: {? [1, 2] : 3}}}]}", "? {a: 1}\n: 2", "[" * 5000, "\x00", None])
+def test_odd_registry_documents_give_no_rows(body):
+    # Made-up documents, valid YAML or not, that no table can hold.
+    assert docs.registry_items("d", body, docs._registry_loader()) == []
+
+
 def test_impossible_yaml_dates_stay_text():
     rows = docs.registry_items("d", f"ephys:\n  p:\n    - {S}:\n        session_kwargs: {{note: 2024-13-45}}\n",
                                docs._registry_loader())
@@ -116,8 +136,10 @@ def test_originals_of_missing_files(spark):
                                       ("D2", "here", "*.json", "file")],
                                      "manifest string, name string, glob string, type string")
     listing = files(spark, [("npexp", S, "a.json", 1, False), ("archive", S, "a.sync", 1, False)])
-    made = [("r1", "Sync", "x/a.h5", 5, utc(10)), ("r1", "Sync", "x/a.h5", 5, utc(10)), ("r2", "Sync", "b.h5", 5, utc(12))]
-    originals = spark.createDataFrame(made, "rig string, program string, rel_path string, size long, ctime timestamp")
+    made = [("r1", "Sync", "x/a.h5", 5, utc(10), False), ("r1", "Sync", "x/a.h5", 5, utc(10), False),
+            ("r2", "Sync", "b.h5", 5, utc(12), False), ("r1", "Sync", "folder.sync", 0, utc(10), True)]
+    originals = spark.createDataFrame(made, "rig string, program string, rel_path string, size long, ctime timestamp, "
+                                            "is_dir boolean")
     found = missing_file_originals(events, expected, listing, originals)
     assert {(r.name, r.rig, r.rel_path) for r in found.collect()} == {("sync", "r1", "x/a.h5"), ("video", None, None)}
     assert found.count() == 2
@@ -158,3 +180,79 @@ def test_log_issues_count_for_every_session_that_ran(spark):
     found = history.session_log_issues(logs, events).selectExpr("session_id", "n_warnings", "n_errors", "unix_seconds(first_error_at)")
     at = 1704191400  # 10:30 UTC
     assert sorted(map(tuple, found.collect())) == [("a", 1, 2, at), ("b", 0, 2, at), ("c", 0, 0, None)]
+
+
+def test_script_parameters_lie_over_those_of_the_training_stage(spark):
+    stage = {"a": None, "max_task_duration_min": 60, "max_mapping_duration_min": None, "nested": {"x": [1, 2.5]},
+             "mapping": {"gabor_path": "g", "other": 1}, "opto_params": {"level_list": [9], "operation_mode": "x"}, "task": "old"}
+    mice = spark.createDataFrame(
+        [("1", "r", "s", json.dumps(stage)), ("2", "r", "s", '{"opto_params": null}'), ("3", "r", "s", '{"cut": '), ("4", "r", "s", None),
+         ("5", "r", "s", "[1]"), ("6", "r", "s", "{} {}")],
+        "subject string, regimen_name string, stage_name string, stage_params string")
+    events = spark.createDataFrame([("1\n", "pretest"), ("1", "pretest"), ("1", "hab"), ("2", "ephys"), *((str(i), "hab") for i in (3, 4, 5, 6))],
+                                   "subject string, workflow string")
+    found = {(r.subject, r.workflow, r.script): json.loads(r.params_json) for r in rig.session_script_params(mice, events).collect()}
+    assert len(found) == 4 + 3 + 4
+
+    def own(mouse, script):
+        return {"mouseID": mouse, "mouse_id": mouse} | ({"task": {"id": "replay", "sub_id": script}} if script != "optotagging" else {})
+
+    assert found["1", "pretest", "behavior"] == stage | own("1", "behavior") | {"max_task_duration_min": 1}
+    assert found["1", "hab", "replay"] == stage | own("1", "replay")
+    place = {"regimen": "r", "stage": "s"}
+    assert found["1", "hab", "mapping"] == {"gabor_path": "g", "max_mapping_duration_min": None} | own("1", "mapping") | place
+    assert found["1", "pretest", "mapping"] == {"gabor_path": "g", "max_mapping_duration_min": 1} | own("1", "mapping") | place
+    assert found["1", "pretest", "optotagging"] == {"level_list": [9], "operation_mode": "pretest"} | own("1", "optotagging")
+    assert found["2", "ephys", "optotagging"] == {"level_list": [1.0, 1.2, 1.3]} | own("2", "optotagging")
+    assert found["2", "ephys", "mapping"] == own("2", "mapping") | place
+
+
+def test_noise_correlations_match_numpy(spark):
+    random = np.random.default_rng(2)
+    n_trials, n_units = 30, 9
+    trials = [(s, t, t * 2.0 if t else None, bool(t % 2), bool(t % 3 == 0), None if t == 4 else False)
+              for s in ("s1", "s2") for t in range(n_trials)]
+    units = [(f"{s}_A-{u}", s, f"A-{u}", u != 3) for s in ("s1", "s2", "s3") for u in range(n_units)]
+    counts = random.poisson(2, (2, n_units, n_trials))
+    counts[:, 5] = 0
+    spikes_ = [(s, f"A-{u}", t * 2.0 + 0.5 * k / 40) for i, s in enumerate(("s1", "s2")) for u in range(n_units)
+               for t in range(1, n_trials) for k in range(counts[i, u, t])] + [("s1", "A-0", 2.5), ("s1", "A-0", 1.999999)]
+    found = noise_correlations(
+        spark.createDataFrame(units, "unit_id string, session_id string, unit_name string, default_qc boolean"),
+        spark.createDataFrame(spikes_, "session_id string, unit_name string, spike_time double"),
+        spark.createDataFrame(trials + trials[:5], "session_id string, trial_index long, stim_start_time double, is_vis_stim boolean, "
+                              "is_aud_stim boolean, is_vis_target boolean"), block=3).collect()
+    want = {}
+    groups = [str(t[3:]) for t in trials[1:n_trials]]
+    for i, s in enumerate(("s1", "s2")):
+        left = counts[i, :, 1:].astype(float)
+        for g in set(groups):
+            at = [k for k, x in enumerate(groups) if x == g]
+            left[:, at] -= left[:, at].mean(axis=1, keepdims=True)
+        for a, b in itertools.combinations([u for u in range(n_units) if u != 3], 2):
+            want[f"{s}_A-{a}", f"{s}_A-{b}"] = None if 5 in (a, b) else np.corrcoef(left[a], left[b])[0, 1]
+    assert len(found) == len(want) and {(r.unit_a, r.unit_b) for r in found} == set(want)
+    for r in found:
+        assert r.n_trials == n_trials - 1
+        assert r.correlation == (None if want[r.unit_a, r.unit_b] is None else pytest.approx(want[r.unit_a, r.unit_b], abs=1e-6))
+
+
+def test_interval_tables_are_chosen_by_name(spark):
+    trials = spark.createDataFrame([(S, 0, 1.0, 2.0)], "session_id string, trial_index long, start_time double, stop_time double")
+    opto = spark.createDataFrame([(S, "OptoTagging_1", 5, 1.0, 2.0), (S, "100%", 6, 3.0, 4.0)],
+                                 "session_id string, block string, trial_index long, start_time double, stop_time double")
+    epochs = spark.createDataFrame([(S, 3, 1.0, None)], "session_id string, epoch long, start_time double, stop_time double")
+    for pattern, indexes in (("", {0, 5, 6, 3}), ("Opto", {5}), ("opto", set()), ("%", {6}), ("s", {0, 3}), ("epochs", {3})):
+        assert {r.interval_index for r in interval_tables(trials, opto, epochs, pattern).collect()} == indexes
+
+
+def test_long_spans_take_few_blocks(spark):
+    spans = spark.sql("""SELECT timestamp'2023-01-02 09:00:00' AS start, start + make_interval(0, 0, 0, 0, 0, 0, s) AS end, s
+                         FROM VALUES (0), (1), (4000), (90000), (40000000), (400000000) AS t(s)""")
+    sizes = spans.select(F.size(span_keys(F.col("start"), F.col("end"))).alias("n")).collect()
+    assert all(1 <= r.n <= 100 for r in sizes)
+    points = spark.sql("SELECT explode(sequence(timestamp'2022-12-30', timestamp'2036-01-01', interval 37 hours)) AS at")
+    points = points.union(spans.select("start")).union(spans.select("end"))
+    want = points.crossJoin(spans).where("at between start and end")
+    got = join_spans(points, "at", spans)
+    assert sorted(map(tuple, got.select("at", "s").collect())) == sorted(map(tuple, want.select("at", "s").collect()))

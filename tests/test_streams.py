@@ -79,3 +79,38 @@ def test_spike_counts_survive_restart_and_replay(spark):
         assert_same(got, want)
     finally:
         shutil.rmtree(work)
+
+
+@pytest.mark.parametrize("name", ["rig_event_ingest", "transfer_status_stream", "subject_state_stream", "spike_histogram_stream"])
+def test_streams_start_from_nothing(spark, tmp_path, name):
+    """No rows at all, a first batch killed while writing, and tables whose rows the stream leaves out."""
+    source, empty, useless = data_root("sf0.001"), tmp_path / "empty", tmp_path / "useless"
+    nothing = {"rig_events": "session_id IS NULL", "spike_events": "false", "file_inventory": "store = 'npexp'"}
+    for table, condition in nothing.items():
+        rows = spark.read.parquet(f"{source}/{table}.parquet")
+        rows.limit(0).write.parquet(f"{empty}/{table}.parquet")
+        rows.where(condition).write.parquet(f"{useless}/{table}.parquet")
+    for root in (empty, useless):
+        want = duckdb_frame(str(root), getattr(jobs, f"{name.upper()}_SQL"))
+        for written in ("rig_events", "transfer_status", "session_times", "spike_counts"):
+            (tmp_path / root.name / "work" / written / "_temporary" / "0").mkdir(parents=True)
+        assert_same(getattr(jobs, name)(spark, str(root), f"{tmp_path}/{root.name}/work"), want)
+
+
+def test_transfer_triggers_are_sent_once(spark, tmp_path):
+    """Archive copies arrive in two files, with a restart between and after them."""
+    rows = spark.read.parquet(f"{data_root('sf0.001')}/file_inventory.parquet")
+    expected = jobs.expected_transfers(rows)
+    folder = expected.groupBy("folder").count().where("count > 1").orderBy("folder").first().folder
+    own = rows.where(F.col("folder") == folder).where("store = 'npexp'").dropDuplicates(["rel_path"])
+    copies = own.withColumn("store", F.lit("archive"))
+    half = F.xxhash64("rel_path") % 2 == 0
+    table, work = f"{tmp_path}/in/file_inventory.parquet", f"{tmp_path}/work"
+    own.union(copies.where(half)).coalesce(1).write.parquet(table)
+    first = jobs.transfer_status_stream(spark, f"{tmp_path}/in", work).first()
+    assert not first.complete and 0 <= first.n_arrived < first.n_expected
+    copies.where(~half).union(copies.where(half)).coalesce(1).write.mode("append").parquet(table)
+    for _ in range(2):
+        last = jobs.transfer_status_stream(spark, f"{tmp_path}/in", work).first()
+        assert last.complete and last.n_arrived == first.n_expected
+    assert spark.read.parquet(f"{work}/transfer_triggers").count() == 1
