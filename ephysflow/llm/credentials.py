@@ -15,14 +15,17 @@ ASSIGNED_VALUE = ASSIGNED.replace("[A-Za-z0-9+/_.=-]+", "([A-Za-z0-9+/_.=-]+)")
 CLEAR = {"assign": ASSIGNED, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
 SHORTEST_VALUE = 6
 # Strings that are secret only together: an opaque key, the account it belongs
-# to, and the service it opens.
-WEAK = {"key": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
+# to, and the service it opens.  A key has small and capital letters, which
+# checksums don't.
+WEAK = {"key": r"(?<![A-Za-z0-9+/_-])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])",
         "account": r"(?i:user(?:name)?|login|client_id|account)\x20*[:=]\x20*[A-Za-z0-9@._-]{3,}",
         "endpoint": r"(?:https?|s3|ftp|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+"}
 KINDS = [*CLEAR, *WEAK]
 # What each kind is a part of: secret, identifier or endpoint.
 PARTS = {"assign": "secret", "hex": "secret", "key": "secret", "access": "identifier", "account": "identifier",
          "endpoint": "endpoint"}
+# Accounts and endpoints are secret only beside one of these.  A bare checksum is none.
+OPENS = ("assign", "key")
 
 
 def of_kind(spans: Column, kind: int) -> Column:
@@ -47,7 +50,10 @@ def secret_parts(documents: DataFrame) -> DataFrame:
 
 
 def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
-    """The weak parts that have a part of another role at most ``scope`` characters away.
+    """The weak parts that have a part completing them at most ``scope`` characters away.
+
+    A key is completed by an identifier or an endpoint, and both of these by a
+    key or a secret with a name.
 
     An interval join: every part is sent to its stretch of ``scope``
     characters, and every weak part to its own and the next stretches on both
@@ -64,7 +70,8 @@ def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
     right = each.select("row_key", F.col("part").alias("other"), F.col("role").alias("other_role"),
                         F.explode(F.sequence(first, last)).alias("stretch"))
     near = ((F.col("other.start") - F.col("part.end") <= scope) & (F.col("part.start") - F.col("other.end") <= scope)
-            & (F.col("role") != F.col("other_role")))
+            & (F.col("role") != F.col("other_role"))
+            & ((F.col("role") == "secret") | F.col("other.kind").isin([KINDS.index(k) for k in OPENS])))
     return (left.join(right, ["row_key", "stretch"]).where(near)
             .groupBy("row_key").agg(F.collect_set("part").alias("linked")))
 
@@ -73,9 +80,10 @@ def find_secrets(documents: DataFrame, scope: int = 200) -> DataFrame:
     """The secrets of each document, one row for each row of ``documents``.
 
     Passwords and tokens given by name, access ids and long hexadecimal strings
-    are always reported.  An opaque key, an account name or an address is
-    reported only if a part of another role stands at most ``scope`` characters
-    away, as both together give access.
+    are always reported.  An opaque key is reported only if an account name, an
+    access id or an address stands at most ``scope`` characters away, as both
+    together give access.  Account names and addresses are reported only that
+    near to such a key or a named secret.
 
     Returns doc_id, row_key (a hash of id and text) and spans (start, kind as a
     place in ``KINDS``, end), by start, then kind.  Places are code points.

@@ -9,14 +9,17 @@ from ephysflow.llm.spans import match_spans, replace_in_texts
 from ephysflow.llm.text import UPPER, stored, strings
 from ephysflow.sources.tables import read_table
 
-# Forms of address that tell the gender of the name after them, in Latin and Cyrillic script.
+# Forms of address before names, in Latin and Cyrillic script: for women, for men, and those that tell no gender.
 TITLES = {"f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа", "госпожа"),
-          "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господин")}
+          "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господин"),
+          "n": ("Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Professeur", "Profesor", "доктор", "профессор")}
 GIVEN = {
     "f": ("Alma", "Clara", "Dora", "Edith", "Elena", "Greta", "Helga", "Ines", "Julia", "Lena", "Maria", "Nora",
           "Olga", "Paula", "Rosa", "Vera"),
     "m": ("Adam", "Anton", "Bruno", "Carl", "David", "Emil", "Felix", "Georg", "Hugo", "Ivan", "Jonas", "Karl",
           "Leon", "Martin", "Oskar", "Viktor"),
+    "n": ("Alex", "Charlie", "Dominique", "Kim", "Luca", "Robin", "Sascha", "Toni"),
+    "n_cyrillic": ("Валя", "Женя", "Саша", "Шура"),
     "f_cyrillic": ("Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"),
     "m_cyrillic": ("Антон", "Борис", "Виктор", "Иван", "Олег", "Павел", "Пётр", "Юрий"),
 }
@@ -28,12 +31,28 @@ SYLLABLES = {"": ("ba", "del", "fi", "gor", "hal", "ken", "lo", "mar", "ne", "ro
 CROWDED = 4
 # A name ends in a letter, and without the 's of its genitive.
 WORD = r"\p{Lu}[\p{L}'-]*\p{L}(?<!'s)"
-PERSON = rf"(?<!\p{{L}})(?:{'|'.join(t for titles in TITLES.values() for t in titles)})\.?\x20{WORD}(?:\x20{WORD})?"
+# Words with a capital letter that often follow a name but aren't part of it.
+CALENDAR = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday", "January", "February", "March", "April", "May",
+            "June", "July", "August", "September", "October", "November", "December", "Montag", "Dienstag", "Mittwoch",
+            "Donnerstag", "Freitag", "Samstag", "Sonntag", "Januar", "Februar", "März", "Mai", "Juni", "Juli", "Oktober", "Dezember")
+
+
+def one_of(words: tuple[str, ...]) -> str:
+    return f"(?:{'|'.join(words)})"
+
+
+ANY_TITLE = one_of(tuple(t for titles in TITLES.values() for t in titles))
+TITLED = rf"(?<!\p{{L}})(?:{ANY_TITLE}\.?\x20)+"
+PERSON = rf"{TITLED}(?!{ANY_TITLE}\.?\x20){WORD}(?:\x20(?!{one_of(CALENDAR)}(?!\p{{L}})){WORD})?"
+# Repetitions that give nothing back (++) take no more room for a long text than for a short one.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
-    "card": r"(?<![0-9A-Za-z])(?:[0-9]{4}[\x20-]?){3}[0-9]{1,7}(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z.+])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20.-][0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9A-Za-z])",
+    # Card numbers begin with 2 to 6.
+    "card": r"(?<![0-9A-Za-z]|[0-9]-)(?=[2-6])(?:[0-9]{4}[\x20-]?){3}[0-9]{1,7}(?![0-9A-Za-z]|-[0-9])",
+    # Groups of three digits between points are one large number.
+    "phone": r"(?<![0-9A-Za-z.+]|[0-9]-)(?![0-9]{1,3}(?:\.[0-9]{3})++(?![0-9A-Za-z]))(?:\+[0-9]{1,3}[\x20.-]?)?"
+             r"(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20.-][0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9A-Za-z]|-[0-9])",
 }
 
 
@@ -91,17 +110,29 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     return choices.otherwise(F.concat(redrawn(value), more))
 
 
+def checks_out(number: Column) -> Column:
+    """Whether the last digit of a card number fits the others, as it does for one number in ten by chance."""
+    doubled = F.transform(F.reverse(F.regexp_extract_all(number, F.lit("[0-9]"), F.lit(0))),
+                          lambda digit, i: digit.cast("int") * (1 + i % 2))
+    return F.aggregate(doubled, F.lit(0), lambda total, d: total + d - F.when(d > 9, 9).otherwise(0)) % 10 == 0
+
+
 def name_parts(person: Column) -> Column:
     """The given name, if there is one, and the family name in a match of ``PERSON``, as pieces of their own."""
-    words = F.split(person.text, " ")
+    name = F.regexp_replace(person.text, f"^{TITLED}", "")
+    words = F.split(name, " ")
     script = F.when(person.text.rlike(r"\p{IsCyrillic}"), "_cyrillic").otherwise("")
-    gender = F.when(F.rtrim(F.get(words, 0), F.lit(".")).isin(*TITLES["f"]), "f").otherwise("m")
+
+    def titled(gender: str) -> Column:
+        return person.text.rlike(rf"(?:^|\x20){one_of(TITLES[gender])}\.?\x20")
+
+    gender = F.when(titled("f"), "f").when(titled("m"), "m").otherwise("n")
     family = F.struct((person.end - F.length(F.element_at(words, -1))).alias("start"), person.end.alias("end"),
                       F.concat(F.lit("family"), script).alias("kind"), F.element_at(words, -1).alias("value"))
-    first = person.start + F.length(F.get(words, 0)) + 1
-    given = F.struct(first.alias("start"), (first + F.length(F.get(words, 1))).alias("end"),
-                     F.concat(F.lit("given_"), gender, script).alias("kind"), F.get(words, 1).alias("value"))
-    return F.when(F.size(words) == 3, F.array(given, family)).otherwise(F.array(family))
+    first = person.end - F.length(name)
+    given = F.struct(first.alias("start"), (first + F.length(F.get(words, 0))).alias("end"),
+                     F.concat(F.lit("given_"), gender, script).alias("kind"), F.get(words, 0).alias("value"))
+    return F.when(F.size(words) == 2, F.array(given, family)).otherwise(F.array(family))
 
 
 def mentions(text: Column, names: Column) -> Column:
@@ -124,7 +155,10 @@ def personal_data(documents: DataFrame) -> DataFrame:
     repeats such a name without a form of address, it is found too.
     """
     def of_kind(kind: str) -> Column:
-        return F.transform(match_spans(F.col("text"), PATTERNS[kind]), lambda s: F.struct(
+        matches = match_spans(F.col("text"), PATTERNS[kind])
+        if kind == "card":
+            matches = F.filter(matches, lambda s: checks_out(s.text))
+        return F.transform(matches, lambda s: F.struct(
             s.start.alias("start"), s.end.alias("end"), F.lit(kind).alias("kind"),
             (F.lower(s.text) if kind == "email" else s.text).alias("value")))
 
@@ -160,8 +194,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with every piece of personal data replaced by a surrogate.
 
     Emails, ip addresses, card and phone numbers, and names after a form of
-    address are replaced, the latter wherever their document repeats them.  One value has the same surrogate in all documents,
-    and two values never share one.  ``key`` is a secret: without it, surrogates
+    address are replaced, the latter wherever their document repeats them.  One
+    value has the same surrogate in all documents, and two values never share one.  ``key`` is a secret: without it, surrogates
     can't be traced back by trying values.
 
     Every row and column stays, and a null text stays null.

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ephysflow.llm.text import UPPER
@@ -68,6 +68,10 @@ def term_hits(url: str, terms: ahocorasick.Automaton) -> tuple[set[str], set[str
     return hits
 
 
+JUDGED = {"host": pa.string(), "path": pa.string(), "rule": pa.string(), "verdict": pa.string(),
+          "strict_terms": pa.list_(pa.string()), "soft_terms": pa.list_(pa.string())}
+
+
 def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, strict: tuple[str, ...] = STRICT_TERMS,
                 soft: tuple[str, ...] = SOFT_TERMS, soft_limit: int = 2) -> DataFrame:
     """Allow or block every page by its url.
@@ -84,24 +88,26 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, strict: tuple
     for rule in rules:
         by_host.setdefault(rule.host, []).append(rule)
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = ahocorasick.Automaton()
         for term in (*soft, *strict):
             terms.add_word(term, (term, term in strict))
         terms.make_automaton()
         for batch in batches:
-            rows = []
-            for page_id, url in zip(batch.page_id, batch.url, strict=True):
+            judged: dict[str, list] = {name: [] for name in JUDGED}
+            for url in batch.column("url").to_pylist():
                 host, path = split_url(url)
                 rule = longest_rule(host, path, by_host)
                 hard, mild = term_hits((url or "").translate(LOWER_CASE), terms)
                 verdict = rule.verdict if rule else "block" if hard or len(mild) >= soft_limit else "allow"
-                rows.append((page_id, host, path, rule and rule.host + rule.path, verdict, sorted(hard), sorted(mild)))
-            yield pd.DataFrame(rows, columns=["page_id", "host", "path", "rule", "verdict", "strict_terms",
-                                              "soft_terms"]).astype({"page_id": batch.page_id.dtype})
+                for name, value in zip(JUDGED, (host, path, rule and rule.host + rule.path, verdict, sorted(hard), sorted(mild)),
+                                       strict=True):
+                    judged[name].append(value)
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), *(pa.array(judged[n], kind) for n, kind in JUDGED.items())],
+                                             ["page_id", *JUDGED])
 
     key = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", "url").mapInPandas(
+    return pages.select("page_id", "url").mapInArrow(
         judge, f"page_id {key}, host string, path string, rule string, verdict string, "
                "strict_terms array<string>, soft_terms array<string>")
 

@@ -145,6 +145,24 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert {r.text for r in replace_personal_data(docs, "other").collect()} != set(rows.values())
 
 
+def test_ordinary_text_stays_and_long_addresses_go(spark):
+    # People, addresses and numbers made up for the test.
+    plain = ["Mr Smith Monday is free. On Monday we meet.", "The number 12.345.678 is large.", "ISBN 978-3-16-148410-0, 9783161484100",
+             "at 1704191400000 ms", "order 4111111111111112", "Professor of nothing", "john@localhost", "a@b." + "c." * 3]
+    private = ["." * 70 + "john@x.org", "a@b" + ".c" * 5000, "x" * 100_000 + "@host.org", "Dr. Anna Schmidt", "Professor Lee spoke. Lee left.",
+               "Herr Prof. Dr. Schmidt", "a@" + "b" * 100_000 + ".org"]
+    rows = {r.doc_id: r.text for r in replace_personal_data(table(spark, plain + private + private), "secret").collect()}
+    assert re.fullmatch(r"Mr (?!Smith)\w+ Monday is free\. On Monday we meet\.", rows[0])
+    assert [rows[i] for i in range(1, 7)] == plain[1:7]
+    new = [rows[len(plain) + i] for i in range(len(private))]
+    assert new == [rows[len(plain) + len(private) + i] for i in range(len(private))]
+    assert new[0].endswith("example.com") and new[1].endswith("@example.com") and new[2].endswith("@example.com")
+    assert re.fullmatch(r"Dr\. (?!Anna)\w+ (?!Schmidt)\w+", new[3]) and new[5].startswith("Herr Prof. Dr. ")
+    assert (said := re.fullmatch(r"Professor (\w+) spoke\. (\w+) left\.", new[4])) and said[1] == said[2] != "Lee"
+    assert new[3].split()[-1] == new[5].split()[-1]
+    assert replace_personal_data(table(spark, []), "secret").count() == 0
+
+
 def test_names_are_replaced_wherever_a_document_repeats_them(spark):
     # People made up for the test.
     texts = ["Frau Anna Schmidt called. Schmidt said: 'Anna Schmidt-Meyer, not Schmidtke.'", "Schmidt alone",
