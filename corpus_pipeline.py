@@ -1,11 +1,14 @@
 """Turn raw documents into clean, encoded training data, stage by stage.
 
 Each stage takes the documents that the one before kept, and the folder of
-tables.  All but the last return documents with the same columns.
+tables.  All but the last return documents with the same columns.  Null and
+empty texts are texts without words, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +17,28 @@ from ephysflow.llm.decontamination import benchmark_passages
 from ephysflow.llm.pieces import default_model, encode, read_pieces
 from ephysflow.llm.quality_ranking import KEEP_SCORE, quality_score, train_quality
 from ephysflow.llm.simhash import near_duplicates
-from ephysflow.llm.text import stored
+from ephysflow.session import new_work_dir, scratch, temporary_dir
 from ephysflow.sources.tables import read_table
 
+# Ids may be missing or repeat, so a document is known by its id and a hash of its text.
+KNOWN_BY = ("doc_id", "text_hash")
+
+
+def with_hash(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text_hash", F.xxhash64("text"))
+
+
+def by_id_and_text(docs: DataFrame) -> DataFrame:
+    """The texts with both in place of the id."""
+    return with_hash(docs).select(F.struct(*KNOWN_BY).alias("doc_id"), "text")
+
+
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without those in ``found``, whose ids come from :func:`by_id_and_text`."""
+    known, found = with_hash(docs), found.select("doc_id.*").distinct()
+    same = known.doc_id.eqNullSafe(found.doc_id) & (known.text_hash == found.text_hash)
+    return known.join(found, same, "left_anti")
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
@@ -25,21 +47,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
-
-    Ids may repeat, so a document is known by its id and a hash of its text.
-    """
-    known = docs.withColumn("text_hash", F.xxhash64("text"))
-    copies = (near_duplicates(known.select(F.struct("doc_id", "text_hash").alias("doc_id"), "text"))
-              .where("doc_id <> component_id").select("doc_id.*"))
-    return (known.join(copies, ["doc_id", "text_hash"], "left_anti").dropDuplicates(["doc_id", "text_hash"])
-            .select(docs.columns))
+    """Keep one document of each group of near-duplicates, the one with the smallest id."""
+    copies = near_duplicates(by_id_and_text(docs)).where("doc_id <> component_id")
+    return without(docs, copies).dropDuplicates(KNOWN_BY).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).where(F.size("spans") > 0)
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = benchmark_passages(by_id_and_text(docs), read_table(spark, sf_dir, "benchmark")).where(F.size("spans") > 0)
+    return without(docs, found).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +79,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents, each result written before the next stage reads it."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    """Apply all stages to the documents, each result written before the next stage reads it.
+
+    What a stage leaves behind is deleted once the next has been written, so
+    only the last result stays in the shared folder.
+    """
+    docs, before = read_table(spark, sf_dir, "documents"), ExitStack()
+    try:
+        for i, (name, stage) in enumerate(STAGES, 1):
+            now, name = ExitStack(), name.replace(" ", "-")
+            folder = new_work_dir(spark, name) if i == len(STAGES) else now.enter_context(temporary_dir(spark, name))
+            with scratch(spark):
+                result = stage(spark, docs, sf_dir)
+                result.write.parquet(f"{folder}/documents")
+            before.close()
+            docs, before = spark.read.schema(result.schema).parquet(f"{folder}/documents"), now
+    finally:
+        before.close()
     return docs

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -70,12 +73,40 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below :func:`shared_root` for one job run."""
-    root = shared_root(spark).rstrip("/")
+    root = _scratch.get() or shared_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new work folder that is deleted at the end."""
+    folder = new_work_dir(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """All work folders made inside are deleted at the end.
+
+    Results that are needed later must be written elsewhere by then.
+    """
+    with temporary_dir(spark, "scratch") as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so local folders can be listed."""
     return path[len("file:"):] if path.startswith("file:") else path
