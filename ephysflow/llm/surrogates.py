@@ -79,11 +79,14 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """
     def redrawn(text: Column) -> Column:
         """Each letter and digit replaced by one of its kind."""
-        characters = F.split(text, "")
-        return F.array_join(F.transform(characters, lambda c, i: F.when(
-            c.rlike("[0-9]"), F.pmod(keyed(key, kind, value, attempt, i), F.lit(10)).cast("string"))
-            .when(c.rlike("[a-z]"), pick(tuple(UPPER.lower()), keyed(key, kind, value, attempt, i)))
-            .when(c.rlike("[A-Z]"), pick(tuple(UPPER), keyed(key, kind, value, attempt, i))).otherwise(c)), "")
+        def characters(number: Column) -> Column:
+            return F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(
+                c.rlike("[0-9]"), F.pmod(F.xxhash64(number, i), F.lit(10)).cast("string"))
+                .when(c.rlike("[a-z]"), pick(tuple(UPPER.lower()), F.xxhash64(number, i)))
+                .when(c.rlike("[A-Z]"), pick(tuple(UPPER), F.xxhash64(number, i))).otherwise(c)), "")
+
+        # As an element of an array, the keyed number is worked out once and not for each character.
+        return F.get(F.transform(F.array(keyed(key, kind, value, attempt)), characters), 0)
 
     number = keyed(key, kind, value, attempt)
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (
