@@ -31,16 +31,22 @@ def trial_responses(units: DataFrame, spikes: DataFrame, trials: DataFrame, wind
     return units.join(by_session, "session_id").join(by_unit, ["session_id", "unit_name"], "left")
 
 
-def residuals(units: pa.Table) -> np.ndarray:
-    """A row for each unit: its response in each trial, less its mean response in that trial's condition."""
+def response_matrix(units: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The response of each unit (a row) in each trial of its session, and the condition of each trial."""
     shown = units["trials"][0].values
     index = shown.field("trial_index").to_numpy()
-    _, condition = np.unique(shown.field("condition").to_numpy(zero_copy_only=False), return_inverse=True)
     counts = np.zeros((len(units), len(index)))
     for row, responses in enumerate(units["responses"]):
         if responses.is_valid:
             at = np.searchsorted(index, responses.values.field("trial_index").to_numpy())
             counts[row, at] = responses.values.field("n_spikes").to_numpy()
+    return counts, shown.field("condition").to_numpy(zero_copy_only=False)
+
+
+def residuals(units: pa.Table) -> np.ndarray:
+    """A row for each unit: its response in each trial, less its mean response in that trial's condition."""
+    counts, conditions = response_matrix(units)
+    _, condition = np.unique(conditions, return_inverse=True)
     belongs = np.eye(condition.max() + 1)[condition]
     return counts - (counts @ belongs / belongs.sum(axis=0))[:, condition]
 

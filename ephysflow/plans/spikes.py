@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ephysflow.operators import correlations
+from ephysflow.operators import correlations, responses, session_checks
 from ephysflow.operators import spikes as ops
 from ephysflow.sources.tables import interval_tables, read_table
 
@@ -162,3 +162,30 @@ def read_intervals(spark: SparkSession, root: str, pattern: str = "") -> DataFra
     """All interval tables of every session whose name contains a text, as one long table."""
     return interval_tables(_t(spark, root, "task_trials"), _t(spark, root, "opto_trials"), _t(spark, root, "stim_epochs"),
                            pattern)
+
+
+def responsive_units(spark: SparkSession, root: str) -> DataFrame:
+    """Per QC unit, whether its firing changes at visual stimulus onset."""
+    return responses.responsive_units(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"),
+                                      _t(spark, root, "task_trials"))
+
+
+def modality_decoding(spark: SparkSession, root: str) -> DataFrame:
+    """Per session and brain structure, how well its units tell visual from auditory trials."""
+    return responses.modality_decoding(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"),
+                                       _t(spark, root, "task_trials"))
+
+
+def duplicate_units(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of units on one probe that fire at the same moments."""
+    return responses.duplicate_units(_t(spark, root, "probe_units"), _t(spark, root, "spike_events"))
+
+
+def frame_clock_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per session, dropped display frames and light pulses that can't be aligned."""
+    return session_checks.frame_clock_check(_t(spark, root, "sync_frames"), _t(spark, root, "opto_trials"))
+
+
+def context_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per session, how well the mouse responds to the visual target in its context only."""
+    return session_checks.context_performance(_t(spark, root, "task_trials"))
