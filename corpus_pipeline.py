@@ -21,23 +21,22 @@ from ephysflow.session import new_work_dir, scratch, temporary_dir
 from ephysflow.sources.tables import read_table
 
 # Ids may be missing or repeat, so a document is known by its id and a hash of its text.
-KNOWN_BY = ("doc_id", "text_hash")
+# As fields of one column, missing ids equal each other in a join.
+KNOWN_BY = "_known_by"
 
 
-def with_hash(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("text_hash", F.xxhash64("text"))
+def keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(KNOWN_BY, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
 
 
-def by_id_and_text(docs: DataFrame) -> DataFrame:
-    """The texts with both in place of the id."""
-    return with_hash(docs).select(F.struct(*KNOWN_BY).alias("doc_id"), "text")
+def texts(docs: DataFrame) -> DataFrame:
+    """The texts, with the key in place of the id."""
+    return keyed(docs).select(F.col(KNOWN_BY).alias("doc_id"), "text")
 
 
 def without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` without those in ``found``, whose ids come from :func:`by_id_and_text`."""
-    known, found = with_hash(docs), found.select("doc_id.*").distinct()
-    same = known.doc_id.eqNullSafe(found.doc_id) & (known.text_hash == found.text_hash)
-    return known.join(found, same, "left_anti")
+    """``docs``, with their keys, but for those in ``found``, whose ids are such keys."""
+    return keyed(docs).join(found.select(F.col("doc_id").alias(KNOWN_BY)).distinct(), KNOWN_BY, "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,13 +47,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    copies = near_duplicates(by_id_and_text(docs)).where("doc_id <> component_id")
-    return without(docs, copies).dropDuplicates(KNOWN_BY).select(docs.columns)
+    copies = near_duplicates(texts(docs)).where("doc_id <> component_id")
+    return without(docs, copies).dropDuplicates([KNOWN_BY]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = benchmark_passages(by_id_and_text(docs), read_table(spark, sf_dir, "benchmark")).where(F.size("spans") > 0)
+    found = benchmark_passages(texts(docs), read_table(spark, sf_dir, "benchmark")).where(F.size("spans") > 0)
     return without(docs, found).select(docs.columns)
 
 
