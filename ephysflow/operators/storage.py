@@ -86,23 +86,37 @@ def merge_manifests(expected: DataFrame) -> DataFrame:
                     F.col("w.type").alias("type")))
 
 
+# Globs are looked up by so many of the characters before their first wildcard.
+GLOB_HEADS = (0, 3, 8)
+
+
 def match_expected(entries: DataFrame, items: DataFrame) -> DataFrame:
     """Entries that match an expected item: glob matched in full, dir-ness equal to type.
 
-    ``*`` and ``?`` never cross ``/``, so a match needs equal path depth: depth
-    and dir-ness make an equi-join key.  A glob's literal start and end are
-    compared first, so the regular expression sees few pairs.
+    ``*`` and ``?`` never cross ``/``, so a match needs equal path depth.  Depth,
+    dir-ness and the first characters, as far as a glob names them, make an
+    equi-join key, so an entry meets few items of a long template.  A glob's
+    literal start and end are compared next, and the regular expression sees
+    few pairs.
     """
+    def begin(text: str, length: int) -> Column:
+        return F.concat(F.lit(f"{length}:"), F.substring(text, 1, length))
+
+    known = begin("head", 0)
+    for length in GLOB_HEADS[1:]:
+        known = F.when(F.length("head") >= length, begin("head", length)).otherwise(known)
     tpl = (items.withColumn("pattern", glob_regex("glob"))
            .withColumn("depth", depth("glob"))
            .withColumn("is_dir", F.col("type") == "dir")
            .withColumn("head", F.regexp_extract("glob", r"^[^*?]*", 0))
-           .withColumn("tail", F.regexp_extract("glob", r"[^*?]*\z", 0)))
-    ent = entries.withColumn("depth", depth("rel_path"))
-    return (ent.join(tpl, ["depth", "is_dir"])
+           .withColumn("tail", F.regexp_extract("glob", r"[^*?]*\z", 0))
+           .withColumn("begin", known))
+    ent = (entries.withColumn("depth", depth("rel_path"))
+           .withColumn("begin", F.explode(F.array(*(begin("rel_path", length) for length in GLOB_HEADS)))))
+    return (ent.join(tpl, ["depth", "is_dir", "begin"])
             .where(F.col("rel_path").startswith(F.col("head")) & F.col("rel_path").endswith(F.col("tail"))
                    & F.expr("rel_path RLIKE pattern"))
-            .drop("depth", "pattern", "head", "tail"))
+            .drop("depth", "begin", "pattern", "head", "tail"))
 
 
 def _session_entries(files: DataFrame) -> DataFrame:
