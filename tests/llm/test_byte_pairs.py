@@ -1,4 +1,4 @@
-"""Byte-level BPE against the reference tokenizer library, and round trips."""
+"""Byte-level BPE against the ids of a tokenizer library, and round trips."""
 
 import hashlib
 import os
