@@ -119,13 +119,16 @@ def stale_outputs(events: DataFrame, files: DataFrame) -> DataFrame:
             .select("folder", "rel_path", "mtime", "run_start", (F.col("mtime") < F.col("run_start")).alias("stale")))
 
 
-def workflow_spans(events: DataFrame, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
-    """Per session: first workflow start to last completion (``as_of``, in UTC, when not complete)."""
-    ev = events.where(F.col("session_id").isNotNull())
-    spans = ev.groupBy("session_id").agg(
+def recorded_spans(events: DataFrame) -> DataFrame:
+    """Per session: first workflow start and last completion, null where it has none."""
+    return events.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
         F.min(F.when(F.col("event") == "workflow_start_time", F.col("ts"))).alias("start"),
         F.max(F.when(F.col("event") == "workflow_complete_time", F.col("ts"))).alias("end"))
-    return (spans.where(F.col("start").isNotNull())
+
+
+def workflow_spans(events: DataFrame, as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Per session: first workflow start to last completion (``as_of``, in UTC, when not complete)."""
+    return (recorded_spans(events).where(F.col("start").isNotNull())
             .withColumn("end", F.coalesce(F.col("end"), F.to_timestamp(F.lit(f"{as_of}+00:00")))))
 
 

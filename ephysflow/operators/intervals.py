@@ -44,12 +44,14 @@ def span_keys(start: Column, end: Column) -> Column:
     return F.concat(*parts)
 
 
-def join_spans(points: DataFrame, at: str, spans: DataFrame, start: str = "start", end: str = "end") -> DataFrame:
+def join_spans(points: DataFrame, at: str, spans: DataFrame, start: str = "start", end: str = "end",
+               also_on: tuple[str, ...] = ()) -> DataFrame:
     """Each row of ``points`` beside every row of ``spans`` that holds its time, both ends included.
 
+    Both rows also agree in the columns ``also_on``.
     Rows meet on blocks of time.  A busy day is many short blocks, and a span of
     years still is a few dozen rows.
     """
     dealt = spans.where(F.col(end) >= F.col(start)).withColumn("_block", F.explode(span_keys(F.col(start), F.col(end))))
-    return (points.withColumn("_block", F.explode(point_keys(F.col(at)))).join(dealt, "_block")
+    return (points.withColumn("_block", F.explode(point_keys(F.col(at)))).join(dealt, ["_block", *also_on])
             .where(F.col(at).between(F.col(start), F.col(end))).drop("_block"))

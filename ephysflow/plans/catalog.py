@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ephysflow.operators import catalog as ops
+from ephysflow.operators import registry_drift as drift
 from ephysflow.sources import docs as sdocs
 from ephysflow.sources.tables import read_table
 
@@ -108,3 +109,8 @@ def session_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def ephys_session_check(spark: SparkSession, root: str) -> DataFrame:
     """Whether the ephys recordings in training records have their files on the working store."""
     return ops.ephys_session_check(_t(spark, root, "mouse_records"), _t(spark, root, "file_inventory"))
+
+
+def registry_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked sessions whose settings in the registry and in their config document differ."""
+    return drift.registry_drift(_t(spark, root, "share_docs"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ephysflow.functions import paths
-from ephysflow.operators import catalog, history, spikes, stimuli, storage
+from ephysflow.operators import catalog, history, rig_copies, spikes, stimuli, storage
 from ephysflow.session import exists
 from ephysflow.sources.tables import read_table
 
@@ -257,3 +257,9 @@ def write_inventory_by_store(spark: SparkSession, root: str, out: str) -> None:
     keys = ["store", "folder", "rel_path"]
     write_table(inv.repartitionByRange(n, *keys).sortWithinPartitions(*keys),
                 f"{out}/file_inventory.parquet", partition_by="store")
+
+
+def run_rig_copy_plan(spark: SparkSession, root: str, out: str) -> None:
+    """Write the plan of what to copy from the rigs, by session."""
+    tables = (read_table(spark, root, name) for name in ("rig_events", "rig_files", "file_inventory"))
+    write_table(rig_copies.rig_copy_plan(*tables), f"{out}/rig_copy_plan", partition_by="session_id")

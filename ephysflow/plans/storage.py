@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ephysflow.operators import originals
+from ephysflow.operators import originals, rig_copies
 from ephysflow.operators import storage as ops
 from ephysflow.sources.tables import read_table
 
@@ -156,3 +156,8 @@ def missing_file_originals(spark: SparkSession, root: str) -> DataFrame:
     """Rig files that could fill the gaps of each session's working-store folder."""
     return originals.missing_file_originals(*(read_table(spark, root, t) for t in (
         "rig_events", "expected_files", "file_inventory", "rig_files")))
+
+
+def rig_copy_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What to copy from the rigs to the working store for every finished session, and under which name."""
+    return rig_copies.rig_copy_plan(*(read_table(spark, root, t) for t in ("rig_events", "rig_files", "file_inventory")))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ephysflow.functions import names
 from ephysflow.operators import history, storage
 from ephysflow.session import exists
-from ephysflow.sources.tables import STREAM_SCHEMAS, read_stream, read_table
+from ephysflow.sources.tables import STREAM_SCHEMAS, read_stream
 
 
 def _run(stream: DataFrame, write_batch, checkpoint: str, output_mode: str = "update") -> None:
@@ -62,49 +66,64 @@ def rig_event_ingest(spark: SparkSession, root: str, work: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- transfer status
 
-def expected_transfers(files: DataFrame) -> DataFrame:
-    """Distinct working-store files of whole-name session folders."""
-    return (files.where((F.col("store") == "npexp") & ~F.col("is_dir") & names.is_session_name("folder"))
-            .select("folder", "rel_path").distinct())
+STATUS = "folder string, n_expected long, n_arrived long"
 
 
-def track_transfers(spark: SparkSession, root: str, status: str, triggers: str, checkpoint: str) -> None:
-    """Count archive arrivals per session as they stream in.
+def new_transfers(files: DataFrame, parts: int = 32) -> DataFrame:
+    """How many files of each session each micro-batch adds to the expected and to the arrived ones.
 
-    Arrivals are joined to the (static) expected files, deduplicated on
-    ``(folder, rel_path)`` in the state store, and counted per folder; each
-    batch appends the updated counts.  Sessions whose count reaches the
-    expected total get a trigger record.
+    ``files`` is a streamed listing.  Files on the working store are expected,
+    and arrive when the archive lists the same path.  Each file counts once,
+    whichever listing comes first.  The state holds the paths seen so far, in
+    ``parts`` for each session, so a session with very many files is dealt out.
     """
-    files = read_table(spark, root, "file_inventory")
-    expected = expected_transfers(files)
-    n_expected = expected.groupBy("folder").agg(F.count(F.lit(1)).alias("n_expected"))
-    arrivals = (read_stream(spark, root, "file_inventory").where(F.col("store") == "archive")
-                .select("folder", "rel_path"))
-    counts = (arrivals.join(expected, ["folder", "rel_path"]).dropDuplicates(["folder", "rel_path"])
-              .groupBy("folder").agg(F.count(F.lit(1)).alias("n_arrived")))
+    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        expected, archived = map(set, state.get if state.exists else ([], []))
+        before = len(expected), len(expected & archived)
+        for batch in batches:
+            expected.update(batch.rel_path[~batch.archived])
+            archived.update(batch.rel_path[batch.archived])
+        state.update((list(expected), list(archived)))
+        yield pd.DataFrame({"folder": [key[0]], "n_expected": [len(expected) - before[0]],
+                            "n_arrived": [len(expected & archived) - before[1]]})
+
+    archived = F.col("store") == "archive"
+    listed = (files.where((archived | ((F.col("store") == "npexp") & ~F.col("is_dir"))) & names.is_session_name("folder"))
+              .select("folder", "rel_path", archived.alias("archived"),
+                      F.pmod(F.xxhash64("rel_path"), F.lit(parts)).alias("part")))
+    return listed.groupBy("folder", "part").applyInPandasWithState(
+        count, STATUS, "expected array<string>, archived array<string>", "update", GroupStateTimeout.NoTimeout)
+
+
+def transfer_totals(written: DataFrame) -> DataFrame:
+    """Expected and arrived files per session over all micro-batches."""
+    return (written.groupBy("folder").agg(F.sum("n_expected").alias("n_expected"), F.sum("n_arrived").alias("n_arrived"))
+            .where("n_expected > 0").withColumn("complete", F.col("n_arrived") == F.col("n_expected")))
+
 
+def track_transfers(spark: SparkSession, root: str, status: str, triggers: str, checkpoint: str) -> None:
+    """Follow the listings of working store and archive, and send a trigger for each complete session.
+
+    Each micro-batch reads new listings only, and writes what they add.  A
+    session gets its trigger once, when all its files listed so far have
+    arrived.  A batch replayed after a failure replaces what it has written.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _write_batch_rows(batch, batch_id, status)
-        done = batch.join(n_expected, "folder").where(F.col("n_arrived") == F.col("n_expected"))
+        _write_batch_rows(batch.groupBy("folder").agg(F.sum("n_expected").alias("n_expected"),
+                                                      F.sum("n_arrived").alias("n_arrived")), batch_id, status)
+        written = _read_written(spark, status, f"{STATUS}, batch_id long").where(F.col("batch_id") <= batch_id)
+        sent = _read_written(spark, triggers, "folder string, batch_id long").where(F.col("batch_id") < batch_id)
+        done = transfer_totals(written).where("complete").join(sent, "folder", "left_anti")
         _write_batch_rows(storage.trigger_record(done), batch_id, triggers)
-        batch.unpersist()
 
-    _run(counts, write_batch, checkpoint)
+    _run(new_transfers(read_stream(spark, root, "file_inventory")), write_batch, checkpoint)
 
 
 def transfer_status_stream(spark: SparkSession, root: str, work: str) -> DataFrame:
     """Run the transfer tracker into ``work`` and return the status per session."""
-    status, triggers = f"{work}/transfer_status", f"{work}/transfer_triggers"
-    track_transfers(spark, root, status, triggers, f"{work}/_checkpoints/transfer_status")
-    files = read_table(spark, root, "file_inventory")
-    n_expected = expected_transfers(files).groupBy("folder").agg(F.count(F.lit(1)).alias("n_expected"))
-    arrived = (_read_written(spark, status, "folder string, n_arrived long").groupBy("folder")
-               .agg(F.max("n_arrived").alias("n_arrived")))
-    out = n_expected.join(arrived, "folder", "left")
-    n = F.coalesce(F.col("n_arrived"), F.lit(0)).cast("long")
-    return out.select("folder", "n_expected", n.alias("n_arrived"), (n == F.col("n_expected")).alias("complete"))
+    status = f"{work}/transfer_status"
+    track_transfers(spark, root, status, f"{work}/transfer_triggers", f"{work}/_checkpoints/transfer_status")
+    return transfer_totals(_read_written(spark, status, STATUS))
 
 
 # --------------------------------------------------------------------------- subject state

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from ephysflow.functions.names import is_session_name
 from ephysflow.plans import streams
 from ephysflow.streaming import jobs
 from oracle import assert_same, data_root, duckdb_frame
@@ -100,7 +101,8 @@ def test_streams_start_from_nothing(spark, tmp_path, name):
 def test_transfer_triggers_are_sent_once(spark, tmp_path):
     """Archive copies arrive in two files, with a restart between and after them."""
     rows = spark.read.parquet(f"{data_root('sf0.001')}/file_inventory.parquet")
-    expected = jobs.expected_transfers(rows)
+    expected = (rows.where((F.col("store") == "npexp") & ~F.col("is_dir") & is_session_name("folder"))
+                .select("folder", "rel_path").distinct())
     folder = expected.groupBy("folder").count().where("count > 1").orderBy("folder").first().folder
     own = rows.where(F.col("folder") == folder).where("store = 'npexp'").dropDuplicates(["rel_path"])
     copies = own.withColumn("store", F.lit("archive"))
@@ -114,3 +116,27 @@ def test_transfer_triggers_are_sent_once(spark, tmp_path):
         last = jobs.transfer_status_stream(spark, f"{tmp_path}/in", work).first()
         assert last.complete and last.n_arrived == first.n_expected
     assert spark.read.parquet(f"{work}/transfer_triggers").count() == 1
+
+
+def test_archive_may_be_listed_first_and_sessions_may_grow(spark, tmp_path):
+    """Copies seen before their originals count once, and a session that grows again sends no second trigger."""
+    table, work = f"{tmp_path}/in/file_inventory.parquet", f"{tmp_path}/work"
+    session = "DRpilot_500001_20240101"
+
+    def listing(*files: tuple[str, str]) -> None:
+        rows = [(store, session, path, False) for store, path in files]
+        spark.createDataFrame(rows, "store string, folder string, rel_path string, is_dir boolean").coalesce(1).write.mode(
+            "append").parquet(table)
+
+    def status() -> tuple | None:
+        return jobs.transfer_status_stream(spark, f"{tmp_path}/in", work).first()
+
+    listing(("archive", "a"), ("archive", "a"), ("archive", "other"))
+    assert status() is None
+    listing(("npexp", "a"), ("npexp", "a"))
+    assert status() == (session, 1, 1, True)
+    listing(("npexp", "b"), ("archive", "a"))
+    assert status() == (session, 2, 1, False)
+    listing(("archive", "b"))
+    assert status() == (session, 2, 2, True)
+    assert spark.read.parquet(f"{work}/transfer_triggers").count() == 1
