@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ephysflow.llm.text import joined, strings, words
@@ -49,7 +49,8 @@ def scan_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
     """Every block of text that holds enough of a license template.
 
     A block is ``block`` words long and begins every half block, so notices of
-    up to half a block lie whole in one.  Template words are ordered from rare
+    up to half a block lie whole in one.  Longer templates meet blocks of twice,
+    four times, ... the length.  Template words are ordered from rare
     to frequent over all documents.  A template and a matching block then share
     one of the template's first ``n - need + 1`` words and one of the block's
     first words likewise, so only those prefixes are joined.  Length and
@@ -60,9 +61,7 @@ def scan_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
     text has no words.  Rows equal in doc_id and text count as one document.
     The template side is a fixed list, so broadcasting it is safe.
     """
-    step = block // 2
     templates = [(t, t.text.split()) for t in templates]
-    assert all(len(w) <= step + 1 for _, w in templates), "a template is longer than half a block"
     docs = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
 
     vocabulary = sorted({w for _, text in templates for w in text})
@@ -70,31 +69,38 @@ def scan_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
                   .groupBy("word").count().collect())
     by_rarity = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
-    index = []
+    index, least = [], {}
     for template, text in templates:
         terms = sorted(set(text), key=by_rarity.index)
         need = math.ceil(len(terms) * template.share - 1e-9)
-        index += [(word, place, terms, need, text, template.label, template.phrase)
+        step = block // 2
+        while len(text) > step + 1:
+            step *= 2
+        least[step] = min(need, least.get(step, need))
+        index += [(word, step, place, terms, need, text, template.label, template.phrase)
                   for place, word in enumerate(terms[:len(terms) - need + 1])]
-    least = min(row[3] for row in index)
     index = documents.sparkSession.createDataFrame(
-        index, "term string, place int, template_terms array<string>, need int, template_words array<string>, "
+        index, "term string, step int, place int, template_terms array<string>, need int, template_words array<string>, "
                "label string, phrase boolean")
 
-    blocks = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step)),
-                         lambda s: F.struct(s.alias("start"), F.slice("words", s + 1, block).alias("words")))
-    blocks = F.transform(blocks, lambda b: F.struct(
-        b.start.alias("start"), b.words.alias("words"),
-        F.array_intersect(strings(by_rarity), b.words).alias("terms")))
+    def blocks(step: int) -> Column:
+        """Blocks that hold the fewest template words any template of their length needs."""
+        cut = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step)),
+                          lambda s: F.struct(s.alias("start"), F.slice("words", s + 1, 2 * step).alias("words")))
+        cut = F.transform(cut, lambda b: F.struct(
+            F.lit(step).alias("step"), F.lit(least[step]).alias("least"), b.start.alias("start"), b.words.alias("words"),
+            F.array_intersect(strings(by_rarity), b.words).alias("terms")))
+        return F.filter(cut, lambda b: F.size(b.terms) >= least[step])
+
     candidates = (
         docs.select("doc_id", "text_hash", F.size("words").alias("n_words"),
-                    F.posexplode_outer(F.filter(blocks, lambda b: F.size(b.terms) >= least)).alias("nth", "block"))
+                    F.posexplode_outer(F.concat(*map(blocks, least))).alias("nth", "block"))
         .select("doc_id", "text_hash", "n_words", "nth", "block.*",
-                F.posexplode_outer(F.slice("block.terms", 1, F.size("block.terms") - (least - 1)))
+                F.posexplode_outer(F.slice("block.terms", 1, F.size("block.terms") - F.col("block.least") + 1))
                 .alias("at", "term")))
     shared = F.array_intersect("terms", "template_terms")
     matches = (
-        candidates.join(F.broadcast(index), "term", "left")
+        candidates.join(F.broadcast(index), ["term", "step"], "left")
         .withColumn("match", (F.size("terms") >= F.col("need"))
                     & (1 + F.least(F.size("template_terms") - F.col("place") - 1,
                                    F.size("terms") - F.col("at") - 1) >= F.col("need"))
@@ -105,7 +111,7 @@ def scan_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLA
 
     # A phrase belongs to the block in whose first half it begins.
     length = F.size("template_words")
-    places = F.filter(F.sequence(F.lit(0), F.least(F.size("words") - length, F.lit(step - 1))),
+    places = F.filter(F.sequence(F.lit(0), F.least(F.size("words") - length, F.col("step") - 1)),
                       lambda i: F.slice("words", i + 1, length) == F.col("template_words"))
     places = F.when(~F.col("phrase"), F.array(F.lit(0))).when(F.size("words") >= length, places)
     found = F.transform(places, lambda i: F.struct(

@@ -241,7 +241,9 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 20_000_0
     rows, chars = documents.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
     buckets = chars // bucket_chars + 1
     # Neighbouring ids share a bucket, as they mostly share a file and so send its words once.
-    near = F.coalesce(F.floor(F.col("doc_id") / (rows // buckets + 1)), F.xxhash64("text"))
+    # Texts far longer than the average are dealt out by themselves, or neighbours could fill a bucket many times over.
+    neighbours = F.floor(F.col("doc_id").try_cast("double") / (rows // buckets + 1))
+    near = F.coalesce(F.when(F.length("text") <= 4 * chars // max(rows, 1), neighbours), F.xxhash64("text"))
     bucket = F.pmod(near, F.lit(buckets)).cast("int").alias("bucket")
 
     def distinct_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

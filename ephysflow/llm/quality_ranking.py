@@ -70,19 +70,25 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2
 
 
-def good_from(ranks: DataFrame) -> float:
+def good_from(ranks: DataFrame, most: int = 10_000) -> float:
     """The quantile of ``rank`` that has as many rows below it as there are bad ones, as numpy works it out.
 
-    Approximate quantiles close in on it, and only the values between them are gathered.
+    Approximate quantiles close in on it until at most ``most`` different
+    values lie between them.  Only those are gathered.
     """
     n, bad = ranks.agg(F.count("*"), F.count_if(F.col("quality") != 1)).first()
     place = (n - 1) * bad / n
-    around = [max(place / n - 0.002, 0.0), min((place + 2) / n + 0.002, 1.0)]
-    low, high = ranks.agg(F.percentile_approx("rank", around, 10_000)).first()[0]
-    below = ranks.where(F.col("rank") < low).count()
-    near = ranks.where(F.col("rank").between(low, high)).groupBy("rank").count().toPandas().sort_values("rank")
-    upto = below + near["count"].to_numpy().cumsum()
-    first, second = near["rank"].to_numpy()[np.searchsorted(upto, [int(place), min(int(place) + 1, n - 1)], "right")]
+    near, inside, below = ranks, n, 0
+    while True:
+        around = [max((place - below) / inside - 0.002, 0.0), min((place - below + 2) / inside + 0.002, 1.0)]
+        low, high = near.agg(F.percentile_approx("rank", around, 10_000)).first()[0]
+        less, inside = near.agg(F.count_if(F.col("rank") < low), F.count_if(F.col("rank").between(low, high))).first()
+        below, near = below + less, near.where(F.col("rank").between(low, high))
+        values = near.groupBy("rank").count().limit(most + 1).toPandas().sort_values("rank")
+        if len(values) <= most:
+            break
+    upto = below + values["count"].to_numpy().cumsum()
+    first, second = values["rank"].to_numpy()[np.searchsorted(upto, [int(place), min(int(place) + 1, n - 1)], "right")]
     return float(first + (second - first) * (place - int(place)))
 
 

@@ -83,29 +83,38 @@ def link_lists(lists: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np
     return tuple(np.array(links, np.int64).reshape(-1, 2).T)
 
 
+def counted(postings: DataFrame) -> DataFrame:
+    """Postings with the ``length`` of their list; those alone in one are left out."""
+    return postings.join(postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1"), "key")
+
+
 def near_links(nodes: DataFrame, max_bits: int = 3, longest_list: int = 2048) -> DataFrame:
     """Links (a, b) that join all nodes whose fingerprints differ in at most ``max_bits`` bits.
 
     ``nodes`` has node and fingerprint, each fingerprint once.  An inverted
     index lists fingerprints under the bytes they have at certain positions.
     Four positions at a time keep its lists short, where a single byte's list
-    would hold 1/256 of all fingerprints.  A list longer than ``longest_list``
-    is split into parts, and every two parts are compared as a list of their
-    own, so that no task holds a long list.
+    would hold 1/256 of all fingerprints.  As near fingerprints share a fifth
+    byte too, a list longer than ``longest_list`` is split by each of its other
+    bytes.  Lists that stay long are split into parts, and every two parts are
+    compared as a list of their own, so that no task holds a long list.
     """
     assert max_bits <= 3, "the index finds pairs that differ in up to three bytes"
     masks = [sum(0xFF << 8 * i for i in at) for at in POSITIONS]
     keys = F.array(*(F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(mask - (mask >> 63 << 64))))
                      for i, mask in enumerate(masks)))
-    postings = nodes.select("node", "fingerprint", F.explode(keys).alias("key"))
-    lengths = postings.groupBy("key").count().where("count > 1")
-    parts = F.ceil(F.col("count") / longest_list)
+    postings = counted(nodes.select("node", "fingerprint", F.posexplode(keys).alias("positions", "key")))
+    others = F.array(*(F.array(*(F.lit(8 * p) for p in range(8) if p not in at)) for at in POSITIONS))
+    fifth = F.transform(F.get(others, "positions"), lambda bit: F.xxhash64(
+        "key", bit, F.call_function("shiftright", "fingerprint", bit).bitwiseAND(F.lit(0xFF))))
+    finer = counted(postings.where(F.col("length") > longest_list).select("node", "fingerprint", F.explode(fifth).alias("key")))
+    parts = F.ceil(F.col("length") / longest_list)
     own = F.pmod(F.xxhash64("fingerprint"), parts)
-    lists = (postings.join(lengths, "key")
-             .select("node", "fingerprint", "key", own.alias("own"),
-                     F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+    lists = (finer.select("node", "fingerprint", "key", own.alias("own"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
              .select("node", "fingerprint",
-                     F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("list")))
+                     F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("list"))
+             .union(postings.where(F.col("length") <= longest_list).select("node", "fingerprint", "key")))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -136,11 +145,17 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -
     one.  Null and empty texts have fingerprint 0 and are linked like others.
     """
     prints = stored(fingerprints(documents, shingle), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null")
+    nodes = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+             .where("node is not null"))
     found = components(near_links(nodes, max_bits))
-    groups = nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias(
+    groups = nodes.join(found, "node", "left").select("fingerprint", "copies", F.coalesce("component", "node").alias(
         "component_id"))
-    return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    # Fewer than a thousand fingerprints can have more than a thousandth of all documents each.
+    many = F.col("copies") > prints.count() / 1000
+    common = F.broadcast(groups.where(many).drop("copies"))
+    rare = prints.join(common, "fingerprint", "left_anti").join(groups.where(~many), "fingerprint", "left")
+    return (prints.join(common, "fingerprint").select("doc_id", "fingerprint", "component_id")
+            .union(rare.select("doc_id", "fingerprint", "component_id")))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

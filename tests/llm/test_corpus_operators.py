@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+from pyspark.sql import functions as F
 from test_text_filters import plain_words, table
 
 from ephysflow.llm.chat import chat_examples, read_replies
 from ephysflow.llm.components import components
 from ephysflow.llm.decontamination import benchmark_passages
 from ephysflow.llm.pieces import PieceTable, best_path_long, cut_units, decode, default_model, encode, read_pieces
-from ephysflow.llm.quality_ranking import features, learn_ranking, rank_documents, train_quality
+from ephysflow.llm.quality_ranking import features, good_from, learn_ranking, rank_documents, train_quality
 from ephysflow.llm.simhash import near_duplicates, near_links, simhash
 from ephysflow.llm.surrogates import distinct_surrogates, replace_personal_data
 
@@ -113,6 +114,14 @@ def test_quality_threshold_comes_from_all_labels(spark, data_dir):
     assert len(rows) > 120 and model.threshold == pytest.approx(np.quantile(ranks, (rows.quality != 1).mean()))
 
 
+def test_threshold_is_exact_however_few_values_are_gathered(spark):
+    values = np.round(np.random.default_rng(3).normal(size=4000), 3)
+    values[:1500] = 0.25
+    for bad in (1, 1900, 2600, 3999):
+        ranks = spark.createDataFrame([(float(v), int(i >= bad)) for i, v in enumerate(values)], "rank double, quality int")
+        assert good_from(ranks, most=8) == pytest.approx(np.quantile(values, bad / 4000))
+
+
 def test_quality_ranking_of_odd_documents(spark):
     docs = table(spark, [None, "", "plain words"])
     labels = spark.createDataFrame([(0, None), (2, 1)], "doc_id long, quality int")
@@ -248,3 +257,5 @@ def test_encoding_decodes_to_the_same_text(spark, data_dir):
         assert known.decode(row.pieces) == want
         assert row.pieces == known.encode(texts[row.doc_id] or "")
     assert encode(table(spark, []), pieces).count() == 0
+    named = encode(docs.withColumn("doc_id", F.concat(F.lit("a"), "doc_id")), pieces)
+    assert {r.doc_id: r.pieces for r in named.collect()} == {f"a{r.doc_id}": r.pieces for r in rows}
