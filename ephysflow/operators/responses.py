@@ -105,27 +105,54 @@ def modality_decoding(units: DataFrame, spikes: DataFrame, trials: DataFrame, wi
                 "session_id string, structure_acronym string, n_units long, n_trials long, accuracy double, majority double"))
 
 
-def duplicate_units(units: DataFrame, spikes: DataFrame, within_us: int = 500, bucket_us: int = 5_000) -> DataFrame:
+def count_shared(spikes: pa.Table, within_us: int, chunk_us: int) -> pa.Table:
+    """How many spikes each two units of a probe share in one stretch of time; a unit with itself: its own spikes.
+
+    A pair belongs to the stretch of its later spike.
+    """
+    names = spikes["unit_id"].combine_chunks().dictionary_encode()
+    order = np.argsort(np.argsort(np.array(names.dictionary.to_pylist(), object)))
+    ordered, n = sorted(names.dictionary.to_pylist()), len(names.dictionary)
+    # Sorted by time, then unit, each spike once.
+    t, unit = spikes["t_us"].to_numpy(), order[names.indices.to_numpy()]
+    by_time = np.lexsort((unit, t))
+    t, unit = t[by_time], unit[by_time]
+    new = np.append(True, (np.diff(t) != 0) | (np.diff(unit) != 0))
+    t, unit = t[new], unit[new]
+    here = t // chunk_us == spikes["chunk"][0].as_py()
+    shared = np.zeros(n * n, np.int64)
+    np.add.at(shared, unit[here] * (n + 1), 1)
+    first, step = np.arange(len(t)), 1
+    while len(first := first[first + step < len(t)]) and len(first := first[t[first + step] - t[first] <= within_us]):
+        a, b = unit[first], unit[first + step]
+        counted = here[first + step] & (a != b)
+        np.add.at(shared, (np.minimum(a, b) * n + np.maximum(a, b))[counted], 1)
+        step += 1
+    found = np.flatnonzero(shared)
+    ordered = pa.array(ordered, pa.string())
+    return pa.table({"session_id": pa.repeat(spikes["session_id"][0], len(found)), "device_name": pa.repeat(spikes["device_name"][0], len(found)),
+                     "unit_a": ordered.take(pa.array(found // n)), "unit_b": ordered.take(pa.array(found % n)), "n_shared": shared[found]})
+
+
+def duplicate_units(units: DataFrame, spikes: DataFrame, within_us: int = 500, chunk_us: int = 60_000_000) -> DataFrame:
     """Pairs of units on one probe with spikes at most ``within_us`` apart, and how many.
 
     ``share`` is their number over the spikes of the unit that has fewer.  Near
-    1 it means that one neuron was sorted as two.  Spikes meet within a few
-    milliseconds of their probe only, so the work grows with the coincidences.
+    1 it means that one neuron was sorted as two.  Spikes are shuffled once, by
+    probe and minute, and a task compares those of one minute in order of time.
     """
-    times = (spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us")).distinct()
-             .join(units.select("session_id", "unit_name", "unit_id", "device_name"), ["session_id", "unit_name"]))
-    totals = times.groupBy("unit_id").agg(F.count("*").alias("n_spikes"))
-
-    def bucket(at):
-        return F.floor(at / bucket_us)
-
     at = F.col("t_us")
-    left = times.select("session_id", "device_name", F.col("unit_id").alias("unit_a"), at.alias("t_a"),
-                        F.explode(F.sequence(bucket(at - within_us), bucket(at + within_us))).alias("bucket"))
-    right = times.select("session_id", "device_name", F.col("unit_id").alias("unit_b"), at.alias("t_b"), bucket(at).alias("bucket"))
-    shared = (left.join(right, ["session_id", "device_name", "bucket"])
-              .where((F.col("unit_a") < F.col("unit_b")) & (F.abs(F.col("t_a") - F.col("t_b")) <= within_us))
-              .groupBy("session_id", "device_name", "unit_a", "unit_b").agg(F.count("*").alias("n_shared")))
-    return (shared.join(totals.toDF("unit_a", "n_a"), "unit_a").join(totals.toDF("unit_b", "n_b"), "unit_b")
+    # A spike just before a minute ends also meets those of the next.
+    minutes = F.sequence(F.floor(at / chunk_us), F.floor((at + within_us) / chunk_us))
+    times = (spikes.select("session_id", "unit_name", to_us("spike_time").alias("t_us"))
+             .join(units.select("session_id", "unit_name", "unit_id", "device_name").dropna(), ["session_id", "unit_name"])
+             .select("session_id", "device_name", "unit_id", "t_us", F.explode(minutes).alias("chunk")))
+    counts = (times.groupBy("chunk", "session_id", "device_name")
+              .applyInArrow(lambda minute: count_shared(minute, within_us, chunk_us),
+                            "session_id string, device_name string, unit_a string, unit_b string, n_shared long")
+              .groupBy("session_id", "device_name", "unit_a", "unit_b").agg(F.sum("n_shared").alias("n_shared")))
+    own = F.when(F.col("unit_a") == F.col("unit_b"), F.col("n_shared"))
+    return (counts.withColumn("n_a", F.max(own).over(Window.partitionBy("unit_a")))
+            .withColumn("n_b", F.max(own).over(Window.partitionBy("unit_b"))).where("unit_a < unit_b")
             .select("session_id", "device_name", "unit_a", "unit_b", "n_shared",
                     (F.col("n_shared") / F.least("n_a", "n_b")).alias("share")))

@@ -32,6 +32,12 @@ def test_population_histogram_scans_spikes_once(spark):
     assert "SortMergeJoin" not in plan
 
 
+def test_double_units_compare_spikes_without_joining_them(spark):
+    plan = _plan(spikes.duplicate_units(spark, data_root("sf0.01")))
+    assert plan.count("spike_events.parquet") == 1
+    assert "SortMergeJoin" not in plan
+
+
 def test_opto_trials_meet_spikes_by_probe(spark):
     plan = _plan(spikes.opto_psth(spark, data_root("sf0.01")))
     joins = [line for line in plan.splitlines() if "Join" in line and "bucket" in line]
