@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,10 @@ UNITS = re.compile(r" *[^\W\d_²]+| *\d| *(?:[^\w \n]|[_²])+| *\n| +")
 # A longer unit has too many edges for a lattice in one row.
 LONGEST_LATTICE = 500
 AFTER_SPACE = re.compile(" ( *[^ ]*)")
+# Texts are packed, encoded and handed on in parts of about this size.
+PART_BYTES = 4_000_000
+# Ids are counted in so many ranges to deal documents out evenly.
+RANGES = 10_000
 
 
 class PieceTable(NamedTuple):
@@ -199,7 +204,8 @@ def packed(rows: DataFrame, pack: Callable[[pa.Array], bytes]) -> DataFrame:
             order = np.argsort(batch.column(0).to_numpy(), kind="stable")
             buckets = batch.column(0).to_numpy()[order]
             values = batch.column(1).take(pa.array(order))
-            starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+            most = max(1, len(order) * PART_BYTES // max(values.nbytes, 1))
+            starts = np.union1d(np.flatnonzero(np.diff(buckets, prepend=-1)), np.arange(0, len(order), most))
             parts = [zstandard.compress(pack(values.slice(start, end - start)), 1)
                      for start, end in zip(starts, [*starts[1:], len(order)], strict=False)]
             yield pa.RecordBatch.from_arrays([pa.array(buckets[starts]), pa.array(parts, pa.binary())],
@@ -208,10 +214,6 @@ def packed(rows: DataFrame, pack: Callable[[pa.Array], bytes]) -> DataFrame:
     return rows.mapInArrow(pack_buckets, "bucket int, packed binary")
 
 
-def unpacked(parts: pa.Table) -> Iterator[bytes]:
-    return (zstandard.decompress(part.as_buffer()) for part in parts["packed"])
-
-
 def rows_to_bytes(rows: pa.StructArray) -> bytes:
     batch, sink = pa.RecordBatch.from_struct_array(rows), pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema) as stream:
@@ -224,6 +226,24 @@ def cuts_to_bytes(cuts: pa.StringArray) -> bytes:
     return (2 * SPACE).join(cuts.to_pylist()).encode()
 
 
+def buckets_of(documents: DataFrame, bucket_chars: int) -> tuple[Column, int, int]:
+    """Deals documents into buckets of about ``bucket_chars`` characters.  Returns bucket, their number and all characters.
+
+    Neighbouring ids share a bucket, as they mostly share a file and so send its words once.
+    """
+    number = F.col("doc_id").try_cast("double")
+    low, high = (F.lit(end).cast("double") for end in documents.agg(F.min(number), F.max(number)).first())
+    near = F.coalesce(F.floor((number - low) / (high - low + 1) * (RANGES - 1)).cast("int"), F.lit(RANGES - 1))
+    # At most one row for each range, whatever the documents.
+    sizes = dict(documents.groupBy(near.alias("near")).agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).collect())
+    before = [0, *accumulate(sizes.get(i, 0) for i in range(RANGES))]
+    begins = F.split(F.lit(",".join(map(str, before))), ",").cast("array<long>")
+    # Within a range, documents are spread evenly over its characters.
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1000)) / 1000
+    begin, end = F.get(begins, near), F.get(begins, near + 1)
+    return F.floor((begin + (end - begin) * place) / bucket_chars).cast("int"), before[-1] // bucket_chars + 1, before[-1]
+
+
 def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 20_000_000,
            lattice_chars: int = 2_000_000) -> DataFrame:
     """``documents`` with ``pieces``, the ids of each whole text.
@@ -238,13 +258,8 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 20_000_0
     column stays; ``pieces`` is replaced if there.
     """
     documents = documents.drop("pieces")
-    rows, chars = documents.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
-    buckets = chars // bucket_chars + 1
-    # Neighbouring ids share a bucket, as they mostly share a file and so send its words once.
-    # Texts far longer than the average are dealt out by themselves, or neighbours could fill a bucket many times over.
-    neighbours = F.floor(F.col("doc_id").try_cast("double") / (rows // buckets + 1))
-    near = F.coalesce(F.when(F.length("text") <= 4 * chars // max(rows, 1), neighbours), F.xxhash64("text"))
-    bucket = F.pmod(near, F.lit(buckets)).cast("int").alias("bucket")
+    bucket, buckets, chars = buckets_of(documents, bucket_chars)
+    bucket = bucket.alias("bucket")
 
     def distinct_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, set[str]] = {}
@@ -270,25 +285,52 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 20_000_0
 
     byte_ids = [np.int32(table.first_byte + byte).tobytes() for byte in range(256)]
     known = {piece.replace(SPACE, " "): np.int32(i).tobytes() for piece, i, _ in table.pieces}
-
     scores = {piece.replace(SPACE, " "): score for piece, _, score in table.pieces}
     cut_long = merge_long if table.merges else best_path_long
 
-    def look_up(packed_texts: pa.Table, packed_cuts: pa.Table) -> pa.Table:
-        texts = pa.concat_tables(pa.ipc.open_stream(part).read_all() for part in unpacked(packed_texts))
-        piece_ids = Worked(lambda character: b"".join(byte_ids[byte] for byte in character.encode()), known)
-        short = {unit.replace(SPACE, ""): b"".join(map(piece_ids.__getitem__, unit.split(SPACE)))
-                 for part in unpacked(packed_cuts) for unit in part.decode().split(2 * SPACE)}
-        unit_ids = Worked(lambda unit: b"".join(map(piece_ids.__getitem__, cut_long(unit, scores))), short)
-        word_ids = Worked(lambda word: b"".join(map(unit_ids.__getitem__, units(word))))
+    def empty_ids(piece_ids: Worked) -> tuple[Worked, Worked]:
+        """Ids by word, and by unit for units within words.  A word's first unit is a word itself."""
+        def of_word(word: str) -> bytes:
+            first, *others = units(word)
+            return word_ids[first[1:]] + b"".join(map(unit_ids.__getitem__, others)) if others else of_long(first)
+
+        def of_long(unit: str) -> bytes:
+            return b"".join(map(piece_ids.__getitem__, cut_long(unit, scores)))
+
+        word_ids, unit_ids = Worked(of_word), Worked(of_long)
+        return word_ids, unit_ids
+
+    def with_ids(texts: pa.RecordBatch, word_ids: Worked) -> pa.RecordBatch:
         ids = [b"".join(map(word_ids.__getitem__, words(text.as_py()))) for text in texts["text"]]
         offsets = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
         pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
         return texts.append_column("pieces", pieces)
 
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece_ids = Worked(lambda character: b"".join(byte_ids[byte] for byte in character.encode()), known)
+        now = None
+        for batch in batches:
+            for bucket, has_texts, part in zip(*(column.to_pylist() for column in batch.columns[:2]), batch.column(2), strict=True):
+                if bucket != now:
+                    now, (word_ids, unit_ids) = bucket, empty_ids(piece_ids)
+                content = zstandard.decompress(part.as_buffer())
+                if has_texts:
+                    for texts in pa.ipc.open_stream(content):
+                        yield with_ids(texts, word_ids)
+                else:
+                    for cut in content.decode().split(2 * SPACE):
+                        unit, ids = cut.replace(SPACE, ""), b"".join(map(piece_ids.__getitem__, cut.split(SPACE)))
+                        if unit[0] == " ":
+                            word_ids[unit[1:]] = ids
+                        else:
+                            unit_ids[unit] = ids
+
     schema = documents.withColumn("pieces", F.array().cast("array<int>")).schema
-    return (packed(documents.select(bucket, F.struct("*").alias("row")), rows_to_bytes).groupBy("bucket").cogroup(packed(cut, cuts_to_bytes).groupBy("bucket"))
-            .applyInArrow(look_up, schema))
+    texts = packed(documents.select(bucket, F.struct("*").alias("row")), rows_to_bytes)
+    # A task reads the units of its bucket first, then one part of the texts after another.
+    return (packed(cut, cuts_to_bytes).select("bucket", F.lit(False).alias("has_texts"), "packed")
+            .union(texts.select("bucket", F.lit(True), "packed"))
+            .repartitionById(buckets, "bucket").sortWithinPartitions("bucket", "has_texts").mapInArrow(look_up, schema))
 
 
 def decode(pieces: Column, table: PieceTable) -> Column:

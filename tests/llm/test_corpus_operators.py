@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 import sentencepiece
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 from test_text_filters import plain_words, table
 
 from ephysflow.llm.chat import chat_examples, read_replies
 from ephysflow.llm.components import components
 from ephysflow.llm.decontamination import benchmark_passages
-from ephysflow.llm.pieces import PieceTable, best_path_long, cut_units, decode, default_model, encode, read_pieces
+from ephysflow.llm.pieces import PieceTable, best_path_long, cut_units, decode, default_model, encode, packed, read_pieces
 from ephysflow.llm.quality_ranking import features, good_from, learn_ranking, rank_documents, train_quality
 from ephysflow.llm.simhash import near_duplicates, near_links, simhash
 from ephysflow.llm.surrogates import distinct_surrogates, replace_personal_data
@@ -259,3 +260,18 @@ def test_encoding_decodes_to_the_same_text(spark, data_dir):
     assert encode(table(spark, []), pieces).count() == 0
     named = encode(docs.withColumn("doc_id", F.concat(F.lit("a"), "doc_id")), pieces)
     assert {r.doc_id: r.pieces for r in named.collect()} == {f"a{r.doc_id}": r.pieces for r in rows}
+
+
+def test_encoding_deals_out_documents_that_share_an_id(spark):
+    texts = [f"{i} " * 300 for i in range(100, 160)]
+    docs = spark.createDataFrame([(7, text) for text in texts], "doc_id long, text string")
+    encoded = encode(docs, read_pieces(default_model()), bucket_chars=12_000)
+    chars = encoded.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")).alias("chars")).collect()
+    assert sum(r.chars for r in chars) == sum(map(len, texts))
+    assert max(r.chars for r in chars) < 30_000
+
+
+def test_large_buckets_travel_in_parts(spark):
+    rows = spark.range(6, numPartitions=1).selectExpr("0 AS bucket", "repeat('a', 1900000) AS text")
+    sizes = [r.packed for r in packed(rows, lambda texts: str(len(texts)).encode()).collect()]
+    assert [zstandard.decompress(size) for size in sizes] == [b"2", b"2", b"2"]
