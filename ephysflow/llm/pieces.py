@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,6 +159,28 @@ def best_path_long(unit: str, scores: dict[str, float]) -> list[str]:
     return pieces[::-1]
 
 
+def substrings(distinct: DataFrame, model: DataFrame, merges: bool) -> DataFrame:
+    """The substrings of each ``unit`` that can be a ``piece`` of the model, with their ends.
+
+    Of four characters and more, only those as long as a piece with the same
+    first four are among them.  Single characters are all there, but with
+    ``merges``, which begin with them, only the first.
+    """
+    short, single = F.array(F.lit(2), F.lit(3)), F.array(F.lit(1))
+    # At most as large as the model's vocabulary, whatever the texts.
+    sizes = F.broadcast(model.where(F.length("piece") > 3).groupBy(F.substring("piece", 1, 4).alias("begin"))
+                        .agg(F.concat(short, F.collect_set(F.length("piece"))).alias("sizes")))
+    looks = F.coalesce("sizes", short)
+    looks = F.when((F.col("start") == 1) | F.lit(not merges), F.concat(single, looks)).otherwise(looks)
+    return (distinct.select("unit", "buckets", F.explode(F.sequence(F.lit(1), F.length("unit"))).alias("start"))
+            .select("unit", F.when(F.col("start") == 1, F.col("buckets")).alias("buckets"), "start",
+                    F.substring("unit", F.col("start"), F.lit(4)).alias("begin")).join(sizes, "begin", "left")
+            .select("unit", "buckets", "start", F.explode(looks).alias("chars"))
+            .select("unit", "buckets", "start", (F.col("start") + F.col("chars")).alias("end"))
+            .where(F.col("end") <= F.length("unit") + 1)
+            .withColumn("piece", F.col("unit").substr(F.col("start"), F.col("end") - F.col("start"))))
+
+
 def cut_units(distinct: DataFrame, table: PieceTable) -> DataFrame:
     """Each distinct ``unit`` cut into the pieces of the model.
 
@@ -167,23 +190,15 @@ def cut_units(distinct: DataFrame, table: PieceTable) -> DataFrame:
     ``distinct`` has unit and buckets.  Returns buckets and cut, the unit with a
     mark between its pieces.  Characters that are no piece stand alone.
     """
-    # Both tables are at most as large as the model's vocabulary, whatever the texts.
+    # At most as large as the model's vocabulary, whatever the texts.
     model = distinct.sparkSession.createDataFrame(
         [(piece.replace(SPACE, " "), score) for piece, _, score in table.pieces], "piece string, score double")
-    known = F.broadcast(model)
-    # No longer substring needs a look than the longest piece with the same first four characters.
-    reach = F.broadcast(model.groupBy(F.substring("piece", 1, 4).alias("begin")).agg(F.max(F.length("piece")).alias("reach")))
     worst = min(score for _, _, score in table.pieces) - 10
     length, chars = F.length("unit"), F.col("end") - F.col("start")
     edge = (F.when(chars > 1, F.struct((-F.col("score")).alias("rank"), "start", "end")) if table.merges
             else F.struct("end", "start", F.coalesce("score", F.lit(worst)).alias("score")))
     first = (F.col("start") == 1) & (chars == 1)
-    lattice = (distinct.select("unit", "buckets", F.explode(F.sequence(F.lit(1), length)).alias("start"))
-               .withColumn("begin", F.substring("unit", F.col("start"), F.lit(4))).join(reach, "begin", "left")
-               .withColumn("last", F.least(F.col("start") + F.coalesce("reach", F.lit(4)), length + 1))
-               .select("unit", "buckets", "start", F.explode(F.sequence(F.col("start") + 1, "last")).alias("end"))
-               .withColumn("piece", F.col("unit").substr(F.col("start"), chars))
-               .join(known, "piece", "left")
+    lattice = (substrings(distinct, model, table.merges).join(F.broadcast(model), "piece", "left")
                .where(first | (F.col("score").isNotNull() & (chars > 1) if table.merges
                                else F.col("score").isNotNull() | (chars == 1)))
                # One edge of each unit carries its buckets.
@@ -223,7 +238,8 @@ def rows_to_bytes(rows: pa.StructArray) -> bytes:
 
 def cuts_to_bytes(cuts: pa.StringArray) -> bytes:
     """Cut units with two marks between them, as no piece is empty."""
-    return (2 * SPACE).join(cuts.to_pylist()).encode()
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(cuts)], pa.int32()), cuts), 2 * SPACE)
+    return joined[0].as_buffer().to_pybytes()
 
 
 def buckets_of(documents: DataFrame, bucket_chars: int) -> tuple[Column, int, int]:
@@ -273,7 +289,10 @@ def encode(documents: DataFrame, table: PieceTable, bucket_chars: int = 20_000_0
 
     def as_batches(seen: dict[int, set[str]]) -> Iterator[pa.RecordBatch]:
         for bucket, found in seen.items():
-            of_words = list({unit for word in found for unit in units(word) if len(unit) <= LONGEST_LATTICE})
+            # A word of letters is one unit.
+            of_words = {" " + word for word in found if word.isalpha()}
+            of_words.update(unit for word in found if not word.isalpha() for unit in units(word))
+            of_words = [unit for unit in of_words if len(unit) <= LONGEST_LATTICE]
             yield pa.RecordBatch.from_arrays([pa.array([bucket] * len(of_words), pa.int32()),
                                               pa.array(of_words, pa.string())], ["bucket", "unit"])
 
@@ -341,8 +360,9 @@ def decode(pieces: Column, table: PieceTable) -> Column:
     for byte in range(256):
         written[table.first_byte + byte] = f"{byte:02x}"
     by_id = F.split(F.lit(",".join(written)), ",")
-    text = F.decode(F.unhex(F.array_join(F.transform(pieces, lambda i: F.get(by_id, i)), "")), "utf-8")
-    return text.substr(F.lit(2), F.length(text))
+    written_out = F.unhex(F.array_join(F.transform(pieces, lambda i: F.get(by_id, i)), ""))
+    # The text begins after the space that the model puts before it.
+    return F.validate_utf8(F.substring(written_out, 2, 2**31 - 1).cast("string"))
 
 
 def encoded_documents(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Decontamination, near-duplicates, quality ranking, surrogates, chat examples and piece encoding."""
 
 import re
-from itertools import combinations, product
+from itertools import combinations, groupby, product
 
 import numpy as np
 import pytest
@@ -14,7 +14,17 @@ from test_text_filters import plain_words, table
 from ephysflow.llm.chat import chat_examples, read_replies
 from ephysflow.llm.components import components
 from ephysflow.llm.decontamination import benchmark_passages
-from ephysflow.llm.pieces import PieceTable, best_path_long, cut_units, decode, default_model, encode, packed, read_pieces
+from ephysflow.llm.pieces import (
+    PieceTable,
+    best_path_long,
+    cut_units,
+    decode,
+    default_model,
+    encode,
+    packed,
+    read_pieces,
+    substrings,
+)
 from ephysflow.llm.quality_ranking import features, good_from, learn_ranking, rank_documents, train_quality
 from ephysflow.llm.simhash import near_duplicates, near_links, simhash
 from ephysflow.llm.surrogates import distinct_surrogates, replace_personal_data
@@ -240,6 +250,21 @@ def test_best_pieces_match_all_segmentations(spark):
         assert [p.replace(" ", "▁") for p in row.cut.split("▁")] in best(words[row.buckets[0]].replace(" ", "▁"))
 
 
+def test_lattice_looks_only_at_lengths_of_pieces(spark):
+    model = spark.createDataFrame([("ab", -1.0), ("abcd", -2.0), ("abcdefgh", -3.0)], "piece string, score double")
+    units = spark.createDataFrame([("xabcdefghi", [0])], "unit string, buckets array<int>")
+
+    def looks(merges):
+        return {start: sorted(row.piece for row in rows) for start, rows in groupby(
+            substrings(units, model, merges).orderBy("start").collect(), key=lambda r: r.start)}
+
+    assert looks(True)[1] == ["x", "xa", "xab"]
+    assert looks(True)[2] == ["ab", "abc", "abcd", "abcdefgh"]
+    assert looks(True)[9] == ["hi"]
+    assert looks(False)[2] == ["a", "ab", "abc", "abcd", "abcdefgh"]
+    assert looks(False)[10] == ["i"]
+
+
 def test_encoding_decodes_to_the_same_text(spark, data_dir):
     pieces = read_pieces(default_model())
     texts = [r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(40).collect()]
