op13_hard_negatives: complete products by matrix, rank by block of queries

Symptom: Searching rows similar to the queries took many times the CPU of the products it computes.
Evidence: In a profile, most of the time went into completing the products of pairs one by one. The width of the windows was worked out again for each query, and each block of queries ranked the results of all blocks again, so both grew with the square of the number of queries.
Fix: The threshold join keeps its index and bounds, but completes the products of the rows left over as one matrix product, in blocks that fit a CPU's cache. Results are ranked for each block of queries by itself, and the width is worked out once.
Effect: at 0.6 GB of input CPU 306 -> 170 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4622 -> 838 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 161 -> 22 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 191 -> 278 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -14,10 +14,8 @@ from ephysflow.llm.text import stored
 
 # How far into its windows a query looks in each pass, as a share of their width.
 DEPTHS = (0.25, 0.375, 0.5, 1.0)
-# Vectors and queries compared at once, and dimensions added up between two prunings.
-ROWS, QUERIES, STEP = 4096, 512, 16
-# Pairs whose products are completed at once.
-PAIRS = 1 << 16
+# Vectors and queries compared at once: few enough for their products to stay in a CPU's cache.
+ROWS, QUERIES = 1024, 512
 
 
 def whole_vectors(vectors: DataFrame, scale: int) -> DataFrame:
@@ -55,8 +53,8 @@ def similar_pairs(queries: np.ndarray, rows: np.ndarray, least: np.ndarray) -> t
 
     The first components of a row stay out of the index as long as their norm
     can't reach any query's threshold by itself.  Products are added up over
-    the indexed components, from the last one on.  A pair is dropped once its
-    sum and the norms of what is left can't reach the threshold, and the
+    the other components, but for the first quarter.  A row is dropped if the
+    norms of what is left can't lift any of its sums to the threshold, and the
     products of the others are completed.
     """
     size = queries.shape[1]
@@ -67,24 +65,14 @@ def similar_pairs(queries: np.ndarray, rows: np.ndarray, least: np.ndarray) -> t
     with np.errstate(divide="ignore", invalid="ignore"):
         reach = np.where(least[:, None] > 0, least[:, None] / query_norms, 0).min(axis=0)
     left_out = (row_norms[:, 1:] < reach[1:]).cumprod(axis=1).sum(axis=1)
-    order = np.argsort(left_out, kind="stable")
-    rows, row_norms, left_out = rows[order], row_norms[order], left_out[order]
-    sums, start = np.zeros((len(queries), len(rows)), rows.dtype), size
-    while start > size // 4:
-        start, end = max(start - STEP, 0), start
-        # The lists of these components hold the first rows, from where each is indexed.
-        listed = np.searchsorted(left_out, end)
-        indexed = np.arange(start, end) >= left_out[:listed, None]
-        sums[:, :listed] += queries[:, start:end] @ (rows[:listed, start:end] * indexed).T
-    left = np.maximum(start, left_out)
-    query, row = np.nonzero(sums + query_norms[:, left] * row_norms[np.arange(len(rows)), left] >= least[:, None])
-    products = sums[query, row]
-    for first in range(0, len(query), PAIRS):
-        q, r = query[first:first + PAIRS], row[first:first + PAIRS]
-        width = int(left[r].max())
-        products[first:first + PAIRS] += (queries[q, :width] * rows[r, :width] * (np.arange(width) < left[r, None])).sum(axis=1)
-    found = products >= least[query]
-    return query[found], order[row[found]], products[found].astype(np.int64)
+    left = np.maximum(size // 4, left_out)
+    indexed = np.arange(size) >= left[:, None]
+    sums = (rows * indexed) @ queries.T
+    most_left = row_norms[np.arange(len(rows)), left][:, None] * query_norms[:, left.max(initial=0)]
+    going_on = np.flatnonzero((left_out < size) & (sums + most_left >= least).any(axis=1))
+    products = sums[going_on] + (rows * ~indexed)[going_on] @ queries.T
+    row, query = np.nonzero(products >= least)
+    return query, going_on[row], products[row, query].astype(np.int64)
 
 
 def first_of_each(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -102,25 +90,27 @@ def search_rows(batches: Iterator[pa.RecordBatch], queries: pa.Table, k: int, sa
     vectors = as_matrix(queries["vector"].combine_chunks(), size)
     windows = queries["windows"].to_pylist()
     # A query without a window has one that nothing fits.
-    low, high = (np.array([[w[end] for w in some] + [none] * (max(map(len, windows)) - len(some)) for some in windows])
+    most = max(map(len, windows))
+    low, high = (np.array([[w[end] for w in some] + [none] * (most - len(some)) for some in windows])
                  for end, none in (("low", 1), ("high", 0)))
-    kept = groups, scores, ids = tuple(np.zeros(0, np.int64) for _ in range(3))
+    # The best so far, for each block of queries by itself.
+    kept = {first: tuple(np.zeros(0, np.int64) for _ in range(3)) for first in range(0, len(vectors), QUERIES)}
     for batch in batches:
         for start in range(0, len(batch), ROWS):
             part = batch.slice(start, ROWS)
             row_ids, labels = part.column("vec_id").to_numpy(), part.column("label").to_numpy()
             rows = as_matrix(part.column("vector"), size)
-            for first in range(0, len(vectors), QUERIES):
+            for first, best in kept.items():
                 query, row, score = similar_pairs(vectors[first:first + QUERIES], rows, least[first:first + QUERIES])
                 query += first
                 fits = ((query_labels[query] == labels[row]) == same_label) & (query_ids[query] != row_ids[row])
                 query, row, score = query[fits], row[fits], score[fits]
                 pair, window = np.nonzero((low[query] <= score[:, None]) & (score[:, None] <= high[query]))
-                groups = np.concatenate([kept[0], query[pair] * low.shape[1] + window])
-                scores, ids = np.concatenate([kept[1], score[pair]]), np.concatenate([kept[2], row_ids[row[pair]]])
-                best = first_of_each(groups, scores, ids, k)
-                kept = groups[best], scores[best], ids[best]
-    groups, scores, ids = kept
+                new = query[pair] * low.shape[1] + window, score[pair], row_ids[row[pair]]
+                groups, scores, ids = map(np.concatenate, zip(best, new, strict=True))
+                places = first_of_each(groups, scores, ids, k)
+                kept[first] = groups[places], scores[places], ids[places]
+    groups, scores, ids = map(np.concatenate, zip(*kept.values(), strict=True))
     yield pa.RecordBatch.from_arrays(
         [pa.array(query_ids[groups // low.shape[1]]), pa.array((groups % low.shape[1]).astype(np.int32)), pa.array(ids),
          pa.array(scores)], ["query_id", "window", "vec_id", "score"])

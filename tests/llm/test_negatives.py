@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ephysflow.llm.negatives import hard_negatives, similar_pairs
+from ephysflow.llm import negatives
+from ephysflow.llm.negatives import hard_negatives, search_rows, similar_pairs
 
 
 def plain_negatives(rows, step):
@@ -62,3 +64,25 @@ def test_threshold_join_finds_every_pair(size):
         assert set(zip(query.tolist(), row.tolist(), strict=True)) == set(zip(*map(np.ndarray.tolist, np.nonzero(
             products >= least[:, None])), strict=True))
         assert (products[query, row] == product).all()
+
+
+def test_results_are_ranked_by_block_of_queries(monkeypatch):
+    random = np.random.default_rng(6)
+    vectors = random.integers(-9, 9, (60, 8))
+    table = pa.table({"vec_id": np.arange(60), "label": np.zeros(60, np.int64), "vector": pa.array(vectors.tolist(), pa.list_(pa.int64()))})
+    queries = (table.slice(0, 20).append_column("least", pa.array([-10_000] * 20))
+               .append_column("windows", pa.array([[{"low": -10_000, "high": 10_000}] * (1 + i % 2) for i in range(20)])))
+    ranked = []
+
+    def first_of_each(groups, scores, ids, k, plain=negatives.first_of_each):
+        ranked.append(len(np.unique(groups)))
+        return plain(groups, scores, ids, k)
+
+    monkeypatch.setattr(negatives, "QUERIES", 4)
+    monkeypatch.setattr(negatives, "first_of_each", first_of_each)
+    found = {tuple(r.values()) for batch in search_rows(iter(table.to_batches(max_chunksize=25)), queries, 3, True) for r in batch.to_pylist()}
+    # Four queries have six windows, however many other queries there are.
+    assert max(ranked) == 6
+    products = vectors @ vectors.T
+    assert found == {(q, w, i, products[q, i]) for q in range(20) for w in range(1 + q % 2)
+                     for i in sorted(set(range(60)) - {q}, key=lambda i: (-products[q, i], i))[:3]}
