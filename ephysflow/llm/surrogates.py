@@ -29,6 +29,8 @@ SYLLABLES = {"": ("ba", "del", "fi", "gor", "hal", "ken", "lo", "mar", "ne", "ro
                            "тар", "фед", "чер")}
 # After so many attempts, a number's format counts as crowded.
 CROWDED = 4
+# Documents are marked in so many numbers of 64 bits, which go to all tasks.
+MARKS = 1 << 18
 # A name ends in a letter, and without the 's of its genitive.
 WORD = r"\p{Lu}[\p{L}'-]*\p{L}(?<!'s)"
 # Words with a capital letter that often follow a name but aren't part of it.
@@ -193,6 +195,24 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
         taken, attempt = taken.union(kept.select("kind", "surrogate")), attempt + 1
 
 
+def split_by_keys(documents: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``documents`` in two parts: all whose row_key is in ``keys`` with a few others, and the rest.
+
+    Each key sets one of a fixed number of bits, so what is sent to the tasks
+    stays small for any number of documents.  A document is in the first part
+    by chance if it shares its bit with a key.
+    """
+    def place(key: Column) -> tuple[Column, Column]:
+        return F.pmod(F.shiftright(key, 6), F.lit(MARKS)), F.pmod(key, F.lit(64)).cast("int")
+
+    number, bit = place(F.col("row_key"))
+    marks = keys.groupBy(number.alias("number")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    number, bit = place(F.xxhash64("d.doc_id", "d.text"))
+    marked = F.coalesce(F.getbit("m.bits", bit), F.lit(0)) == 1
+    both = documents.alias("d").join(F.broadcast(marks).alias("m"), number == F.col("m.number"), "left")
+    return both.where(marked).select("d.*"), both.where(~marked).select("d.*")
+
+
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with every piece of personal data replaced by a surrogate.
 
@@ -209,7 +229,9 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
              # Of two that begin at one place, the longer comes first and replaces both.
              .groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct(
                  "start", (-F.col("end")).alias("order"), "end", F.col("surrogate").alias("new")))).alias("spans")))
-    return replace_in_texts(documents, spans)
+    # Only texts to change are shuffled to meet their spans.
+    private, others = split_by_keys(documents, found)
+    return replace_in_texts(private, spans).union(others)
 
 
 def private_documents(spark: SparkSession, root: str, key: str = "documents") -> DataFrame:

@@ -11,6 +11,7 @@ import zstandard
 from pyspark.sql import functions as F
 from test_text_filters import plain_words, table
 
+from ephysflow.llm import surrogates
 from ephysflow.llm.chat import chat_examples, read_replies
 from ephysflow.llm.components import components
 from ephysflow.llm.decontamination import benchmark_passages
@@ -195,6 +196,25 @@ def test_names_are_replaced_wherever_a_document_repeats_them(spark):
     assert car and car[1] == car[2] == car[3] != car[4] == car[5] and "Smith" not in rows[2]
 
 
+def test_documents_without_personal_data_are_not_shuffled(spark, monkeypatch):
+    # Made-up addresses, in rows that come twice or lack an id or a text.
+    rows = [("a", "write to x@mail.org", 1), ("a", "write to x@mail.org", 1), (None, "or x@mail.org", 2), ("b", None, 3), (None, None, 4), ("c", "", 5)]
+    rows += [(f"d{i}", "nothing here", i) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, bits long")
+    clean = replace_personal_data(docs, "secret")
+    plan = clean._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    others = plan.children().apply(1).toString()
+    assert others.count("Join ") == 1 and "strategy=broadcast" in others
+    found = sorted(map(str, clean.collect()))
+    assert len(found) == len(rows) and not any("x@mail.org" in r for r in found)
+    assert sorted(str(r) for r in clean.where("text IS NULL OR text NOT LIKE '%@%'").collect()) == sorted(
+        str(r) for r in docs.where("text IS NULL OR text NOT LIKE '%@%'").collect())
+    # With few bits, most documents share one with personal data.
+    monkeypatch.setattr(surrogates, "MARKS", 1)
+    assert sorted(map(str, replace_personal_data(docs, "secret").collect())) == found
+
+
 def test_surrogates_never_run_out(spark):
     # Addresses made up for the test; each format has fewer surrogates than values.
     emails = ["...@gmail.com", "...@yahoo.com", *(f"a@host{i}.org" for i in range(30))]
